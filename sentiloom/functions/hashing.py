@@ -1,0 +1,110 @@
+"""Term hashing identical to ``pyspark.ml.feature.HashingTF``.
+
+HashingTF places a term in bucket ``murmur3_x86_32(utf8(term), seed=42) mod n``
+(made non-negative).  Spark SQL's ``hash()`` treats the trailing bytes of a
+string differently, so it cannot stand in; this module computes the same
+buckets in Arrow batches, memoising the vocabulary within each worker.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SEED = 42
+NUM_FEATURES = 10_000
+_M32 = 0xFFFFFFFF
+_C1, _C2 = 0xCC9E2D51, 0x1B873593
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def _mix_k(k: int) -> int:
+    k = (k * _C1) & _M32
+    k = _rotl(k, 15)
+    return (k * _C2) & _M32
+
+
+def murmur3_32(data: bytes, seed: int = SEED) -> int:
+    """Signed 32-bit MurmurHash3 (x86 variant) of ``data``."""
+    h = seed & _M32
+    n = len(data)
+    aligned = n - n % 4
+    for i in range(0, aligned, 4):
+        h ^= _mix_k(int.from_bytes(data[i:i + 4], "little"))
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _M32
+    k = 0
+    for shift, b in enumerate(data[aligned:]):
+        k ^= b << (8 * shift)
+    h ^= _mix_k(k)
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M32
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: str, num_features: int = NUM_FEATURES) -> int:
+    return murmur3_32(term.encode("utf-8")) % num_features
+
+
+def _make_bucketer(num_features: int):
+    """A self-contained memoising bucket function.
+
+    Built from locals only, so it is shipped to Python workers by value and
+    does not need this package installed on the executors.
+    """
+    m32, c1, c2 = 0xFFFFFFFF, 0xCC9E2D51, 0x1B873593
+    cache: dict[str, int] = {}
+
+    def mix(k):
+        k = (k * c1) & m32
+        k = ((k << 15) | (k >> 17)) & m32
+        return (k * c2) & m32
+
+    def bucket(term: str) -> int:
+        b = cache.get(term)
+        if b is not None:
+            return b
+        data = term.encode("utf-8")
+        h, n = 42, len(data)
+        aligned = n - n % 4
+        for i in range(0, aligned, 4):
+            h ^= mix(int.from_bytes(data[i:i + 4], "little"))
+            h = ((h << 13) | (h >> 19)) & m32
+            h = (h * 5 + 0xE6546B64) & m32
+        k = 0
+        for shift, byte in enumerate(data[aligned:]):
+            k ^= byte << (8 * shift)
+        h ^= mix(k)
+        h ^= n
+        h ^= h >> 16
+        h = (h * 0x85EBCA6B) & m32
+        h ^= h >> 13
+        h = (h * 0xC2B2AE35) & m32
+        h ^= h >> 16
+        signed = h - (1 << 32) if h & 0x80000000 else h
+        b = signed % num_features
+        if len(cache) >= 1_000_000:
+            cache.clear()
+        cache[term] = b
+        return b
+
+    return bucket
+
+
+def term_buckets(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
+    """Array of HashingTF buckets, one per token, in token order."""
+    bucket = _make_bucketer(num_features)
+
+    @F.pandas_udf("array<int>")
+    def _buckets(col: pd.Series) -> pd.Series:
+        return col.map(lambda arr: None if arr is None else [bucket(t) for t in arr])
+
+    return _buckets(F.col(tokens) if isinstance(tokens, str) else tokens)
