@@ -38,10 +38,10 @@ def resolve_date(c: Column | str, reference_date: str | _dt.date = REFERENCE_DAT
         .when(text.rlike("\\d+\\s+days?\\s+ago"), minus_days(1))
         .when(
             text.rlike("\\d{4}-\\d{2}-\\d{2}"),
-            F.when(text.rlike("^\\d{4}-\\d{2}-\\d{2}$"), F.try_to_date(text, "yyyy-MM-dd")),
+            F.when(text.rlike("^\\d{4}-\\d{2}-\\d{2}\\z"), F.try_to_date(text, "yyyy-MM-dd")),
         )
         .when(
-            text.rlike(f"^\\d{{1,2}} ({MONTHS}) \\d{{4}}$"),
+            text.rlike(f"^\\d{{1,2}} ({MONTHS}) \\d{{4}}\\z"),
             F.try_to_date(text, "d MMM yyyy"),
         )
         .otherwise(F.lit(None).cast("date"))

@@ -33,10 +33,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# On read, Spark turns any field equal to ``nullValue`` into null.  An unquoted
+# empty field is reported as ``nullValue`` and a quoted one as ``emptyValue``;
+# a marker that cannot occur in text keeps the two apart.
+_READ_NULL_MARKER = "\u0000\u0001null\u0001\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files (a folder, a file or a glob) with a declared schema."""
+    """Read CSV files (a folder, a file or a glob) with a declared schema.
+
+    Unquoted empty fields read as null and quoted empty fields as empty text.
+    """
     opts = dict(CSV_OPTIONS)
     opts["emptyValue"] = ""
+    opts["nullValue"] = _READ_NULL_MARKER
     return spark.read.options(**opts).option("mode", "FAILFAST").schema(schema).csv(path)
 
 

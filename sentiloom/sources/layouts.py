@@ -42,7 +42,7 @@ def kv_import(records: DataFrame, num_rows: int, prefix: str = "row", key: str =
     objects, or the record goes to quarantine.  Dates keep their leading
     ``yyyy-MM-dd`` (a time part may follow); StarCount must be a JSON integer.
     """
-    pattern = f"^{_regex_quote(prefix)}:(0|[1-9][0-9]*)$"
+    pattern = f"^{_regex_quote(prefix)}:(0|[1-9][0-9]*)\\z"
     idx = F.regexp_extract(F.col(key), pattern, 1).try_cast("bigint")
     selected = records.filter(F.col(key).rlike(pattern)).withColumn("idx", idx).filter(
         F.col("idx").isNotNull() & (F.col("idx") < F.lit(num_rows)))
