@@ -34,6 +34,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column | str, fn) -> Column:
+    """``fn(v)`` where ``v`` is ``value`` evaluated once.
+
+    Rules that use their input several times (a test and two branches, say)
+    would otherwise copy a large input expression into each use; binding it
+    to a lambda variable keeps one evaluation per row.
+    """
+    return F.element_at(F.transform(F.array(_col(value)), fn), 1)
+
+
 def lowercase(c: Column | str) -> Column:
     """Unicode lower-case mapping of every character."""
     return F.lower(_col(c))
@@ -109,20 +119,20 @@ def map_emoji(c: Column | str, ordered_pairs: Sequence[tuple[str, str]]) -> Colu
 
     Pure-ASCII text skips the replacement loop entirely.
     """
-    text = _col(c)
-    replaced = text
-    if ordered_pairs:
-        entries = F.array(
-            *[
-                F.struct(F.lit(e).alias("emoji"), F.lit(r).alias("replacement"))
-                for e, r in ordered_pairs
-            ]
-        )
-        replaced = F.aggregate(
-            entries, text, lambda acc, x: F.replace(acc, x["emoji"], x["replacement"])
-        )
+    entries = F.array(
+        *[F.struct(F.lit(e).alias("emoji"), F.lit(r).alias("replacement")) for e, r in ordered_pairs]
+    )
     non_ascii = "[^\\x00-\\x7F]"
-    return F.when(text.rlike(non_ascii), F.regexp_replace(replaced, non_ascii, "")).otherwise(text)
+
+    def apply(text: Column) -> Column:
+        replaced = text
+        if ordered_pairs:
+            replaced = F.aggregate(
+                entries, text, lambda acc, x: F.replace(acc, x["emoji"], x["replacement"])
+            )
+        return F.when(text.rlike(non_ascii), F.regexp_replace(replaced, non_ascii, "")).otherwise(text)
+
+    return bind(c, apply)
 
 
 def tokenize(c: Column | str) -> Column:
@@ -131,14 +141,16 @@ def tokenize(c: Column | str) -> Column:
     Leading and inner empty tokens are kept and trailing ones dropped; text
     without any separator (including ``''``) is one token.
     """
-    parts = F.split(F.lower(_col(c)), f"[{ASCII_SPACE_CLASS}]", -1)
-    from_end = F.array_position(F.transform(F.reverse(parts), lambda t: t != ""), True)
-    keep = F.size(parts) - from_end + 1
-    return (
-        F.when(F.size(parts) <= 1, parts)
-        .when(from_end == 0, F.array().cast("array<string>"))
-        .otherwise(F.slice(parts, 1, keep))
-    )
+    def trim_trailing(parts: Column) -> Column:
+        from_end = F.array_position(F.transform(F.reverse(parts), lambda t: t != ""), True)
+        keep = F.size(parts) - from_end + 1
+        return (
+            F.when(F.size(parts) <= 1, parts)
+            .when(from_end == 0, F.array().cast("array<string>"))
+            .otherwise(F.slice(parts, 1, keep))
+        )
+
+    return bind(F.split(F.lower(_col(c)), f"[{ASCII_SPACE_CLASS}]", -1), trim_trailing)
 
 
 def count_occurrences(c: Column | str, needle: str) -> Column:

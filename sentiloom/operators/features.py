@@ -35,10 +35,10 @@ def fit_category_index(df: DataFrame, column: str) -> DataFrame:
     Raises ``ValueError`` below two categories, where an encoding is useless.
     """
     freq = df.groupBy(category_of(column).alias("category")).agg(F.count("*").alias("frequency"))
-    if freq.limit(2).count() < 2:
-        raise ValueError(f"column {column!r} has fewer than two categories")
     order = [F.col("frequency").desc(), F.col("category").asc()]
     indexed = dense_index(freq, order, "index", start=0)
+    if indexed.limit(2).count() < 2:
+        raise ValueError(f"column {column!r} has fewer than two categories")
     return indexed.select("category", "frequency", F.col("index").cast("double").alias("index"))
 
 
@@ -151,15 +151,24 @@ def oversample(df: DataFrame, label: str = "Sentiment", majority=POSITIVE, minor
     whole.  The class counts come from one aggregate; copies are generated
     in place with ``explode(sequence(...))``, so no row crosses the network.
     """
+    out, _ = oversample_with_size(df, label, majority, minority, copy_col)
+    return out
+
+
+def oversample_with_size(df: DataFrame, label: str = "Sentiment", majority=POSITIVE, minority=NEGATIVE,
+                         copy_col: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`oversample` and the number of rows it yields (from the same aggregate)."""
     counts = df.agg(
         F.count_if(F.col(label) == majority).alias("maj"),
         F.count_if(F.col(label) == minority).alias("min"),
+        F.count("*").alias("all"),
     ).first()
     maj, mino = counts["maj"], counts["min"]
     ratio = maj // mino if mino else 0
     if mino == 0 or ratio <= 1:
-        return df.withColumn(copy_col, F.lit(1)) if copy_col else df
+        return (df.withColumn(copy_col, F.lit(1)) if copy_col else df), counts["all"]
     copies = F.when(F.col(label) == minority, F.sequence(F.lit(1), F.lit(ratio))).otherwise(F.array(F.lit(1)))
     kept = df.filter(F.col(label).isin(majority, minority))
     out = kept.withColumn("_copy", F.explode(copies))
-    return out.withColumnRenamed("_copy", copy_col) if copy_col else out.drop("_copy")
+    out = out.withColumnRenamed("_copy", copy_col) if copy_col else out.drop("_copy")
+    return out, maj + ratio * mino

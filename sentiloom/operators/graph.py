@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import format_date
-from sentiloom.session import ensure_checkpoint_dir
+from sentiloom.session import materialize
 
 
 def build_graph(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -59,17 +59,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Min-label propagation: every round each node takes the smallest label
     among itself and its neighbours.  Label messages are combined map-side
     (``min``), so hub nodes do not concentrate raw rows in one task.  Each
-    round's labels are checkpointed to keep the lineage short; the loop ends
+    round's labels are written out to keep the lineage short; the loop ends
     when no label changes, so the result is exact for any graph.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
         F.col("a").isNotNull() & F.col("b").isNotNull())
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
+    both = materialize(both, "component_edges")
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    labels = labels.checkpoint(eager=True)
     while True:
         msgs = both.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), F.col("component").alias("incoming"))
@@ -77,7 +74,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         updated = labels.join(best, "node", "left").select(
             "node", F.least(F.col("component"), F.coalesce(F.col("incoming"), F.col("component"))).alias("component"),
             (F.col("incoming") < F.col("component")).alias("_changed"),
-        ).checkpoint(eager=True)
+        )
+        updated = materialize(updated, "component_labels")
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

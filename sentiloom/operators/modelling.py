@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from sentiloom.functions.hashing import NUM_FEATURES
 
+# Rows per task for iterative fitting: every optimiser iteration is one job,
+# so tasks are sized by rows rather than fixed in number.
+ROWS_PER_FIT_TASK = 500_000
+
 # The three compared feature sets, in model order.
 FEATURE_SETS = {
     "Model1": ["features"],
@@ -42,6 +46,10 @@ def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str =
     ]).fit(train)
 
 
+def fit_partitions(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_FIT_TASK))
+
+
 def confusion_counts(scored: DataFrame, label: str, prediction: str, group: Sequence[str] = ()) -> DataFrame:
     """(group..., label, predicted, count) with the predicted class as an integer."""
     return scored.groupBy(*group, F.col(label).cast("int").alias("label"),

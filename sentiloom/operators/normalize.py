@@ -96,16 +96,15 @@ def normalize_text(
         T.strip_punctuation(T.expand_abbreviations(T.strip_numeric_words(T.lowercase("Review")), lookup)),
         emoji_pairs,
     )
-    staged = translated.withColumns(
-        {
-            "Name": T.trim_spaces("Name"),
-            "Review": T.trim_spaces(review),
-            "SkuInfo": T.trim_spaces(T.lowercase("SkuInfo")),
-        }
+    extra = ["translated"] if keep_translation_flag else []
+    # Empty texts are dropped by exploding a filtered one-element array: a
+    # plain filter would be pushed below the projection and the deduplication,
+    # evaluating the whole text pipeline again for every raw row.
+    kept = translated.select(
+        "review_id", T.trim_spaces("Name").alias("Name"),
+        F.explode(F.filter(F.array(T.trim_spaces(review)), lambda t: F.length(t) > 0)).alias("_text"),
+        T.trim_spaces(T.lowercase("SkuInfo")).alias("SkuInfo"), "Date", "StarCount", *extra,
     )
-    kept = staged.filter(F.length("Review") > 0).withColumn("Review", T.remove_stop_words("Review"))
     out = kept.filter(F.col("SkuInfo").isNotNull() & (F.col("SkuInfo") != F.lit(sentinel.lower())))
-    cols = ["review_id", "Name", "Review", "SkuInfo", "Date", "StarCount"]
-    if keep_translation_flag:
-        cols.append("translated")
-    return out.select(*cols)
+    return out.select("review_id", "Name", T.remove_stop_words("_text").alias("Review"), "SkuInfo", "Date",
+                      "StarCount", *extra)

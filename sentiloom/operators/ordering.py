@@ -2,8 +2,8 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Here rows are range-partitioned and sorted on the ordering keys, the sorted
-result is checkpointed (so recomputation after a lost executor cannot reorder
-it), each partition is counted, and each row gets its partition's offset plus
+result is written out once (so recomputation after a lost executor cannot
+reorder it), each partition is counted, and each row gets its partition's offset plus
 its place inside the partition.  Only one count per partition reaches the
 driver.
 """
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.session import ensure_checkpoint_dir
+from sentiloom.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id: partition id << 33 | row in partition
 
@@ -29,10 +29,9 @@ def dense_index(
     ``order`` must be a total order (end it with a unique key).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense_index")
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(pid, _LOCAL_BITS)
     counts = tagged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("_n")).collect()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.operators import cleaning, lookups, normalize
+from sentiloom.session import materialize as materialize_table
 from sentiloom.session import read_table
 
 RAW_REVIEW_COLUMNS = ("review_id", "source_file", "Name", "Review", "SkuInfo", "Date", "StarCount")
@@ -50,14 +51,20 @@ def lemma_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def normalized_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None,
-                       keep_translation_flag: bool = False) -> DataFrame:
-    return normalize.normalize_text(
+                       keep_translation_flag: bool = False, materialize: bool = True) -> DataFrame:
+    """Normalised reviews; by default written out once and read back, since
+    most jobs read them more than once (fitting and applying an index,
+    writing several tables)."""
+    out = normalize.normalize_text(
         cleaned if cleaned is not None else cleaned_reviews(spark, data_dir),
         translations(spark, data_dir),
         abbreviation_map(spark, data_dir),
         emoji_pairs(spark, data_dir),
         keep_translation_flag=keep_translation_flag,
     )
+    if materialize:
+        out = materialize_table(out, "normalized_reviews")
+    return out
 
 
 def distinct_column(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -126,14 +126,15 @@ def _fit_models(spark: SparkSession, data_dir: str):
     rows, index, base = _materialised_training_set(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    weights = features_pipeline = modelling.fit_term_weights(train)
-    balanced = features.oversample(weights.transform(train), "Sentiment", 2, 0).persist()
+    weights = modelling.fit_term_weights(train)
+    balanced, size = features.oversample_with_size(weights.transform(train), "Sentiment", 2, 0)
+    balanced = balanced.repartition(modelling.fit_partitions(size)).persist()
     try:
         models = {name: modelling.train_classifier(balanced, cols)
                   for name, cols in modelling.FEATURE_SETS.items()}
     finally:
         balanced.unpersist()
-    return features_pipeline, models, weights.transform(test), index, base
+    return weights, models, weights.transform(test), index, base
 
 
 def _metrics(models, vtest) -> DataFrame:
@@ -173,8 +174,9 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _, _ = _materialised_training_set(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     weights = modelling.fit_term_weights(train)
-    vtrain = features.oversample(weights.transform(train), "Sentiment", 2, 0)
-    model = modelling.train_classifier(vtrain, modelling.FEATURE_SETS["Model3"])
+    vtrain, size = features.oversample_with_size(weights.transform(train), "Sentiment", 2, 0)
+    model = modelling.train_classifier(vtrain.repartition(modelling.fit_partitions(size)),
+                                       modelling.FEATURE_SETS["Model3"])
     lr = model.stages[-1]
     matrix = lr.coefficientMatrix.toArray()
     intercepts = list(lr.interceptVector.toArray())

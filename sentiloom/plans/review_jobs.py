@@ -215,7 +215,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each preparation stage, from one aggregate per stage."""
     raw = inputs.raw_reviews(spark, data_dir)
     cleaned = cleaning.clean_reviews(raw)
-    normalised = inputs.normalized_reviews(spark, data_dir, cleaned)
+    normalised = inputs.normalized_reviews(spark, data_dir, cleaned, materialize=False)
     stages = [
         raw.agg(F.lit("raw").alias("stage"), F.count("*").alias("rows")),
         cleaned.agg(F.lit("cleaned").alias("stage"), F.count("*").alias("rows")),
@@ -278,7 +278,8 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str | None = None)
     cleaned = cleaning.clean_reviews(raw)
     raw.createOrReplaceTempView("review_rows")
     cleaned.createOrReplaceTempView("cleaned_reviews")
-    inputs.normalized_reviews(spark, data_dir, cleaned).createOrReplaceTempView("normalized_reviews")
+    inputs.normalized_reviews(spark, data_dir, cleaned, materialize=False).createOrReplaceTempView(
+        "normalized_reviews")
     text = query or (
         "SELECT StarCount, count(*) AS reviews FROM cleaned_reviews GROUP BY StarCount"
     )

@@ -56,3 +56,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder below the shared folder, for one run."""
     return f"{shared_dir(spark)}/sentiloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the input a
+    single time (a reliable RDD checkpoint evaluates it twice unless cached)
+    and keeps the columnar layout, so later scans prune columns and push
+    filters down.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
