@@ -153,6 +153,11 @@ def tokenize(c: Column | str) -> Column:
     return bind(F.split(F.lower(_col(c)), f"[{ASCII_SPACE_CLASS}]", -1), trim_trailing)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 hex digest of the columns' values; null and the text "null" differ."""
+    return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)
+
+
 def count_occurrences(c: Column | str, needle: str) -> Column:
     """Non-overlapping occurrences of a literal substring, left to right."""
     text = _col(c)

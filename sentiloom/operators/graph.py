@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """(node, component): each node labelled with the smallest node of its component.
 
     Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours.  Label messages are combined map-side
+    among itself and its neighbours, then the label of its label.  Label messages are combined map-side
     (``min``), so hub nodes do not concentrate raw rows in one task.  Each
     round's labels are written out to keep the lineage short; the loop ends
     when no label changes, so the result is exact for any graph.
@@ -71,11 +71,21 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         msgs = both.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), F.col("component").alias("incoming"))
         best = msgs.groupBy("node").agg(F.min("incoming").alias("incoming"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("incoming"), F.col("component"))).alias("component"),
-            (F.col("incoming") < F.col("component")).alias("_changed"),
+        stepped = labels.join(best, "node", "left").select(
+            "node", F.col("component").alias("_before"),
+            F.least(F.col("component"), F.coalesce(F.col("incoming"), F.col("component"))).alias("component"),
         )
-        updated = materialize(updated, "component_labels")
+        # Pointer jumping: a node's label is itself a node of the same
+        # component, so adopting that node's label is safe and halves the
+        # number of rounds on long paths.
+        hop = stepped.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        jumped = stepped.join(hop, "component", "left").select(
+            "node", F.least(F.col("component"), F.coalesce(F.col("_hop"), F.col("component"))).alias("component"),
+            "_before",
+        )
+        updated = materialize(
+            jumped.withColumn("_changed", F.col("component") < F.col("_before")).drop("_before"),
+            "component_labels")
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -8,6 +8,7 @@ aggregation, and per-class and weighted metrics are derived from it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -46,6 +47,19 @@ def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str =
     ]).fit(train)
 
 
+def train_classifiers(train: DataFrame, feature_sets: dict[str, Sequence[str]],
+                      label: str = "Sentiment") -> dict[str, PipelineModel]:
+    """Fit one model per feature set, concurrently.
+
+    Each optimiser iteration is a small job; submitting the fits from
+    separate driver threads lets their jobs share the cluster instead of
+    running one after another (as ``CrossValidator(parallelism=...)`` does).
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(feature_sets))) as pool:
+        futures = {name: pool.submit(train_classifier, train, cols, label) for name, cols in feature_sets.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def fit_partitions(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_FIT_TASK))
 

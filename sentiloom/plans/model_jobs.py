@@ -130,8 +130,7 @@ def _fit_models(spark: SparkSession, data_dir: str):
     balanced, size = features.oversample_with_size(weights.transform(train), "Sentiment", 2, 0)
     balanced = balanced.repartition(modelling.fit_partitions(size)).persist()
     try:
-        models = {name: modelling.train_classifier(balanced, cols)
-                  for name, cols in modelling.FEATURE_SETS.items()}
+        models = modelling.train_classifiers(balanced, modelling.FEATURE_SETS)
     finally:
         balanced.unpersist()
     return weights, models, weights.transform(test), index, base

@@ -284,3 +284,35 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str | None = None)
         "SELECT StarCount, count(*) AS reviews FROM cleaned_reviews GROUP BY StarCount"
     )
     return spark.sql(text)
+
+
+# --- further review reports ----------------------------------------------------
+
+def monthly_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month of the resolved review date: reviews per class and the positive share."""
+    dated = inputs.cleaned_reviews(spark, data_dir).filter(F.col("Date").isNotNull())
+    s = sentiment("StarCount")
+    return dated.groupBy(F.trunc("Date", "month").alias("month")).agg(
+        F.count_if(s == 0).alias("negative"),
+        F.count_if(s == 1).alias("neutral"),
+        F.count_if(s == 2).alias("positive"),
+        F.count("*").alias("total"),
+    ).withColumn("positive_share", F.col("positive") / F.col("total"))
+
+
+def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: rows, rows without text, repeated rows, and re-scraped rows.
+
+    ``repeated`` counts rows beyond the first with the same ``review_id`` in the
+    file (a file loaded twice); ``rescraped`` counts rows with text whose five
+    review columns also occur under a smaller id, so cleaning drops them.
+    """
+    raw = inputs.raw_reviews(spark, data_dir).withColumn("_k", T.row_digest(cleaning.REVIEW_COLUMNS))
+    survivors = raw.filter(F.col("Review").isNotNull()).groupBy("_k").agg(F.min("review_id").alias("_first"))
+    tagged = raw.join(survivors, "_k", "left")
+    return tagged.groupBy("source_file").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("Review").isNull()).alias("missing_text"),
+        (F.count("*") - F.count_distinct("review_id")).alias("repeated"),
+        F.count_if(F.col("Review").isNotNull() & (F.col("review_id") > F.col("_first"))).alias("rescraped"),
+    )

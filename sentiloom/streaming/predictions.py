@@ -55,16 +55,24 @@ def topic_messages(predictions: DataFrame) -> DataFrame:
     return routed.select(topic.alias("topic"), F.encode(value, "UTF-8").alias("value"))
 
 
-def run_prediction_counts(spark: SparkSession, source_dir: str, checkpoint: str, name: str):
+def run_prediction_counts(spark: SparkSession, source_dir: str, checkpoint: str, name: str,
+                          state_partitions: int = 4):
     """Complete-mode counts into an in-memory live table called ``name``.
 
     The state is checkpointed, so a restarted query rebuilds the full table
-    without reading any file twice.
+    without reading any file twice.  The state holds one row per class, so
+    it gets ``state_partitions`` partitions; the number is fixed by the first
+    run of a checkpoint and later runs keep it.
     """
     writer = (prediction_counts(prediction_stream(spark, source_dir)).writeStream
               .outputMode("complete").format("memory").queryName(name)
               .option("checkpointLocation", checkpoint))
-    return run_available(writer)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return run_available(writer)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_filtered_reviews(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,

@@ -30,8 +30,8 @@ def review_file_stream(spark: SparkSession, source_dir: str, files_per_trigger:
 
 
 def review_digest(columns=REVIEW_COLUMNS) -> Column:
-    """SHA-256 of the review columns; null and the text "null" stay distinct."""
-    return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)
+    """SHA-256 of the five review columns."""
+    return T.row_digest(columns)
 
 
 def clean_review_stream(raw: DataFrame, reference_date: str = REFERENCE_DATE) -> DataFrame:
