@@ -97,14 +97,17 @@ def normalize_text(
         emoji_pairs,
     )
     extra = ["translated"] if keep_translation_flag else []
-    # Empty texts are dropped by exploding a filtered one-element array: a
-    # plain filter would be pushed below the projection and the deduplication,
-    # evaluating the whole text pipeline again for every raw row.
+    # Empty texts are dropped after a generator, which filters cannot be
+    # pushed through: a plain filter would be pushed below the projection and
+    # the deduplication, evaluating the whole text pipeline again for every
+    # raw row.  The outer form also keeps the optimiser from inferring a
+    # "not empty" filter on the generator input.
     kept = translated.select(
         "review_id", T.trim_spaces("Name").alias("Name"),
-        F.explode(F.filter(F.array(T.trim_spaces(review)), lambda t: F.length(t) > 0)).alias("_text"),
+        F.explode_outer(F.array(T.trim_spaces(review))).alias("_text"),
         T.trim_spaces(T.lowercase("SkuInfo")).alias("SkuInfo"), "Date", "StarCount", *extra,
     )
-    out = kept.filter(F.col("SkuInfo").isNotNull() & (F.col("SkuInfo") != F.lit(sentinel.lower())))
+    out = kept.filter((F.length("_text") > 0) & F.col("SkuInfo").isNotNull()
+                      & (F.col("SkuInfo") != F.lit(sentinel.lower())))
     return out.select("review_id", "Name", T.remove_stop_words("_text").alias("Review"), "SkuInfo", "Date",
                       "StarCount", *extra)

@@ -222,7 +222,7 @@ def evaluated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = read_table(spark, data_dir, "review_predictions").select(
         "pred_id", "review_id", "model", "prediction")
     preds = preds.filter(F.col("review_id").isNotNull() & F.col("prediction").isNotNull())
-    preds = preds.dropDuplicates(["pred_id"])
+    preds = preds.distinct()  # rows sharing a pred_id are whole copies
     labels = inputs.raw_reviews(spark, data_dir).groupBy("review_id").agg(
         sentiment(F.max("StarCount")).alias("label"))
     return preds.join(labels, "review_id", "inner")
