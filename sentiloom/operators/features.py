@@ -16,6 +16,7 @@ from sentiloom.functions import text as T
 from sentiloom.functions.hashing import NUM_FEATURES, term_buckets
 from sentiloom.functions.labels import NEGATIVE, POSITIVE, sentiment
 from sentiloom.operators.lookups import MAX_INLINE_ENTRIES, is_small
+from sentiloom.operators.normalize import replace_tokens_by_join
 from sentiloom.operators.ordering import dense_index
 
 MISSING_CATEGORY = "(missing)"
@@ -81,7 +82,7 @@ def split_of(key: Column | str, seed: int = SPLIT_SEED, train_weight: float = TR
     return F.when(unit < train_weight, F.lit("train")).otherwise(F.lit("test"))
 
 
-def build_training_rows(normalised: DataFrame, lemmas: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+def build_training_rows(normalised: DataFrame, lemmas: Mapping[str, str] | DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled, non-neutral rows with tokens and split; and the fitted variant index.
 
     Returns ``(rows, category_index)`` where rows carry review_id, Review,
@@ -89,9 +90,8 @@ def build_training_rows(normalised: DataFrame, lemmas: Mapping[str, str]) -> tup
     """
     labelled = normalised.withColumn("Sentiment", sentiment("StarCount")).filter(F.col("Sentiment") != 1)
     index = fit_category_index(labelled, "SkuInfo")
-    lookup = T.map_literal(dict(lemmas))
     rows = apply_category_index(labelled, "SkuInfo", index, "SkuInfo_index")
-    rows = rows.withColumn("tokens", T.replace_tokens(T.tokenize("Review"), lookup))
+    rows = lemmatize(rows.withColumn("tokens", T.tokenize("Review")), "tokens", lemmas)
     rows = rows.select(
         "review_id", "Review", "Sentiment", "SkuInfo_index", "tokens",
         F.size("tokens").cast("int").alias("number_of_tokens"),
@@ -100,6 +100,15 @@ def build_training_rows(normalised: DataFrame, lemmas: Mapping[str, str]) -> tup
     return rows, index
 
 
+def lemmatize(rows: DataFrame, tokens: str, lemmas: Mapping[str, str] | DataFrame,
+              key: str = "review_id") -> DataFrame:
+    """Replace tokens by their lemmas: an inlined map for a small lexicon,
+    a join on the tokens (by unique ``key``) for a large one."""
+    if isinstance(lemmas, DataFrame):
+        return replace_tokens_by_join(rows, key, tokens, lemmas, "form", "lemma", tokens)
+    return rows.withColumn(tokens, T.replace_tokens(F.col(tokens), T.map_literal(dict(lemmas))))
+
+
 def hashed_term_frequency(rows: DataFrame, tokens: str = "tokens", key: str = "review_id",
                           num_features: int = NUM_FEATURES) -> DataFrame:
     """(key, bucket, tf): tokens of each row counted per hashed bucket."""

@@ -48,32 +48,27 @@ def replace_tokens_by_join(
 
     Tokens are exploded with their positions, joined to the lookup on the
     token, and reassembled in position order per ``key`` (which must be
-    unique).  Order and length are kept; unmatched tokens stay.
+    unique); each group holds one row's tokens only.  Order and length are
+    kept; unmatched tokens stay; a null array stays null.
     """
-    exploded = df.select(key, F.posexplode_outer(tokens).alias("_pos", "_tok"))
+    exploded = df.select(F.col(key).alias("_key"), F.posexplode_outer(tokens).alias("_pos", "_tok"))
     lk = lookup.select(F.col(lookup_key).alias("_tok"), F.col(lookup_value).alias("_rep"))
     rebuilt = (
         exploded.join(lk, "_tok", "left")
-        .groupBy(key)
-        .agg(
-            F.array_sort(
-                F.collect_list(
-                    F.when(F.col("_pos").isNotNull(),
-                           F.struct("_pos", F.coalesce("_rep", "_tok").alias("_v")))
-                )
-            ).alias("_arr")
-        )
-        .select(key, F.transform("_arr", lambda s: s["_v"]).alias(out))
+        .groupBy("_key")
+        .agg(F.array_sort(F.collect_list(
+            F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("_rep", "_tok").alias("_v")))
+        )).alias("_arr"))
+        .select("_key", F.transform("_arr", lambda s: s["_v"]).alias("_new"))
     )
-    base = df.drop(out) if out in df.columns and out != tokens else df
-    result = base.join(rebuilt, key, "left")
-    return result.withColumn(out, F.when(F.col(tokens).isNotNull(), F.col(out)))
+    joined = df.join(rebuilt, df[key] == rebuilt["_key"], "left")
+    return joined.withColumn(out, F.when(F.col(tokens).isNotNull(), F.col("_new"))).drop("_key", "_new")
 
 
 def normalize_text(
     cleaned: DataFrame,
     translations: DataFrame | None,
-    abbreviations: Mapping[str, str],
+    abbreviations: Mapping[str, str] | DataFrame,
     emoji_pairs: Sequence[tuple[str, str]],
     sentinel: str = TRANSLATION_ERROR,
     keep_translation_flag: bool = False,
@@ -86,16 +81,23 @@ def normalize_text(
     left empty are dropped; stop words go; finally rows whose variant is
     missing or the (lower-cased) translator error message are dropped.
     ``translations=None`` means the variant text is already translated.
+    ``abbreviations`` is a dict for a small table, or a DataFrame of
+    ``(original, translation)`` with one row per original for a large one.
     """
     if translations is not None:
         translated = translate_column(cleaned, translations, "SkuInfo", flag="translated")
     else:
         translated = cleaned
-    lookup = T.map_literal(dict(abbreviations))
-    review = T.map_emoji(
-        T.strip_punctuation(T.expand_abbreviations(T.strip_numeric_words(T.lowercase("Review")), lookup)),
-        emoji_pairs,
-    )
+    if isinstance(abbreviations, DataFrame):
+        # Too large to inline: expand shorthand through a join on the tokens.
+        tokens = translated.withColumn("_tokens", T.split_tokens(T.strip_numeric_words(T.lowercase("Review"))))
+        translated = replace_tokens_by_join(tokens, "review_id", "_tokens", abbreviations, "original",
+                                            "translation", "_tokens")
+        expanded = F.array_join("_tokens", " ")
+    else:
+        expanded = T.expand_abbreviations(T.strip_numeric_words(T.lowercase("Review")),
+                                          T.map_literal(dict(abbreviations)))
+    review = T.map_emoji(T.strip_punctuation(expanded), emoji_pairs)
     extra = ["translated"] if keep_translation_flag else []
     # Empty texts are dropped after a generator, which filters cannot be
     # pushed through: a plain filter would be pushed below the projection and

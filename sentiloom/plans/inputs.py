@@ -35,6 +35,19 @@ def abbreviation_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return lookups.collect_map(table, "original", "translation", order_by="line_no")
 
 
+def abbreviation_lookup(spark: SparkSession, data_dir: str) -> dict[str, str] | DataFrame:
+    """The shorthand table inlined when small, else as a table with one row per shorthand."""
+    table = read_table(spark, data_dir, "abbreviations")
+    if lookups.is_small(table):
+        return abbreviation_map(spark, data_dir)
+    return lookups.latest_per_key(table, "original", "translation", "line_no")
+
+
+def lemma_lookup(spark: SparkSession, data_dir: str) -> dict[str, str] | DataFrame:
+    table = read_table(spark, data_dir, "lemma_lexicon").select("form", "lemma")
+    return lemma_map(spark, data_dir) if lookups.is_small(table) else table
+
+
 def emoji_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     """(emoji, replacement) in ascending position order."""
     table = read_table(spark, data_dir, "emoji_map")
@@ -58,7 +71,7 @@ def normalized_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame |
     out = normalize.normalize_text(
         cleaned if cleaned is not None else cleaned_reviews(spark, data_dir),
         translations(spark, data_dir),
-        abbreviation_map(spark, data_dir),
+        abbreviation_lookup(spark, data_dir),
         emoji_pairs(spark, data_dir),
         keep_translation_flag=keep_translation_flag,
     )

@@ -31,7 +31,7 @@ _MODEL_DIRS: dict[str, str] = {}
 def training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(rows, variant index) of the training set, both lazy."""
     normalised = inputs.normalized_reviews(spark, data_dir)
-    return features.build_training_rows(normalised, inputs.lemma_map(spark, data_dir))
+    return features.build_training_rows(normalised, inputs.lemma_lookup(spark, data_dir))
 
 
 def _materialised_training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:

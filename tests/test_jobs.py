@@ -321,3 +321,27 @@ def test_category_index_ties(spark):
     df = spark.createDataFrame([("c",), ("c",), ("b",), ("a",), (None,), ("",)], "SkuInfo string")
     got = {r["category"]: r["index"] for r in features.fit_category_index(df, "SkuInfo").collect()}
     assert got == {"(missing)": 0.0, "c": 1.0, "a": 2.0, "b": 3.0}
+
+
+def test_large_lookup_join_path_matches_inline(spark, small_dir):
+    from sentiloom.operators import normalize
+    from sentiloom.plans import inputs
+
+    cleaned = review_jobs.clean_reviews(spark, small_dir)
+    table = read_table(spark, small_dir, "abbreviations")
+    as_table = table.groupBy("original").agg(F.max_by("translation", "line_no").alias("translation"))
+    args = (inputs.translations(spark, small_dir),)
+    pairs = inputs.emoji_pairs(spark, small_dir)
+    inline = normalize.normalize_text(cleaned, *args, inputs.abbreviation_map(spark, small_dir), pairs)
+    joined = normalize.normalize_text(cleaned, *args, as_table, pairs)
+    assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
+
+    normalised = inputs.normalized_reviews(spark, small_dir)
+    lex = read_table(spark, small_dir, "lemma_lexicon")
+    a, _ = features.build_training_rows(normalised, inputs.lemma_map(spark, small_dir))
+    b, _ = features.build_training_rows(normalised, lex)
+
+    def key(r):
+        return tuple(tuple(v) if isinstance(v, list) else v for v in r)
+
+    assert Counter(map(key, a.collect())) == Counter(map(key, b.collect()))
