@@ -40,6 +40,26 @@ def translation_misses(df: DataFrame, translations: DataFrame, column: str = "Sk
     return counts.join(keys, column, "left_anti")
 
 
+def translate_misses(misses: DataFrame, translate_batch, source: str = "source_text") -> DataFrame:
+    """(source_text, english) for distinct untranslated texts, via a batch translator.
+
+    ``translate_batch`` receives a list of texts and returns their English
+    texts in the same order (for example one call to a translation service
+    per batch).  It runs on the executors through ``mapInPandas``, one call
+    per Arrow batch, so no text list is gathered on the driver.  The result
+    can be appended to the translation table for the next run.
+    """
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            texts = pdf[source].tolist()
+            yield pd.DataFrame({"source_text": texts, "english": list(translate_batch(texts))})
+
+    distinct = misses.select(F.col(source)).filter(F.col(source).isNotNull()).distinct()
+    return distinct.mapInPandas(run, "source_text STRING, english STRING")
+
+
 def replace_tokens_by_join(
     df: DataFrame, key: str, tokens: str, lookup: DataFrame, lookup_key: str, lookup_value: str,
     out: str,

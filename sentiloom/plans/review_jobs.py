@@ -160,8 +160,14 @@ def translate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     translated = normalize.translate_column(
         values.withColumn("output", F.col("input")), inputs.translations(spark, data_dir),
         "output", flag="translated",
-    )
-    return translated.select("input", "output", "translated")
+    ).select("input", "output", "translated")
+    path = new_output_dir(spark, "translated_values")
+    translated.write.parquet(path)
+    result = spark.read.parquet(path)
+    # Distinct misses, kept for a later translation batch.
+    result.filter(~F.col("translated") & F.col("input").isNotNull()).select(
+        F.col("input").alias("source_text")).write.parquet(new_output_dir(spark, "translation_backlog"))
+    return result
 
 
 def translation_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,11 +274,14 @@ def abbreviation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.token_hits(tokens, "tokens", keys, "original")
 
 
-def sql_over_views(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
+def sql_over_views(spark: SparkSession, data_dir: str, query: str | None = None,
+                   args: dict | None = None) -> DataFrame:
     """Register preparation stages as temporary views and run SQL over them.
 
     Views: ``review_rows`` (raw), ``cleaned_reviews`` and ``normalized_reviews``.
-    The default query counts reviews per star value among cleaned reviews.
+    Values are passed as named parameters (``:name`` in the text, ``args``),
+    never pasted into the SQL.  The default query counts reviews per star
+    value among cleaned reviews.
     """
     raw = inputs.raw_reviews(spark, data_dir)
     cleaned = cleaning.clean_reviews(raw)
@@ -283,7 +292,7 @@ def sql_over_views(spark: SparkSession, data_dir: str, query: str | None = None)
     text = query or (
         "SELECT StarCount, count(*) AS reviews FROM cleaned_reviews GROUP BY StarCount"
     )
-    return spark.sql(text)
+    return spark.sql(text, args=args) if args else spark.sql(text)
 
 
 # --- further review reports ----------------------------------------------------

@@ -345,3 +345,23 @@ def test_large_lookup_join_path_matches_inline(spark, small_dir):
         return tuple(tuple(v) if isinstance(v, list) else v for v in r)
 
     assert Counter(map(key, a.collect())) == Counter(map(key, b.collect()))
+
+
+def test_translate_misses_batch_hook(spark):
+    from sentiloom.operators import normalize
+
+    misses = spark.createDataFrame([("Hitam",), ("Merah",), ("Hitam",), (None,)], "source_text string")
+
+    def fake_translator(texts):
+        # made up for the test: stands in for a translation service
+        return [f"en:{t}" for t in texts]
+
+    got = {r["source_text"]: r["english"] for r in normalize.translate_misses(misses, fake_translator).collect()}
+    assert got == {"Hitam": "en:Hitam", "Merah": "en:Merah"}
+
+
+def test_sql_over_views_with_parameters(spark, small_dir):
+    df = review_jobs.sql_over_views(spark, small_dir, "SELECT count(*) AS n FROM cleaned_reviews WHERE StarCount = :s",
+                                    args={"s": 5})
+    expect = review_jobs.clean_reviews(spark, small_dir).filter("StarCount = 5").count()
+    assert df.first()["n"] == expect
