@@ -14,47 +14,9 @@ from pyspark.sql import functions as F
 
 SEED = 42
 NUM_FEATURES = 10_000
-_M32 = 0xFFFFFFFF
-_C1, _C2 = 0xCC9E2D51, 0x1B873593
-
-
-def _rotl(x: int, r: int) -> int:
-    return ((x << r) | (x >> (32 - r))) & _M32
-
-
-def _mix_k(k: int) -> int:
-    k = (k * _C1) & _M32
-    k = _rotl(k, 15)
-    return (k * _C2) & _M32
-
-
-def murmur3_32(data: bytes, seed: int = SEED) -> int:
-    """Signed 32-bit MurmurHash3 (x86 variant) of ``data``."""
-    h = seed & _M32
-    n = len(data)
-    aligned = n - n % 4
-    for i in range(0, aligned, 4):
-        h ^= _mix_k(int.from_bytes(data[i:i + 4], "little"))
-        h = _rotl(h, 13)
-        h = (h * 5 + 0xE6546B64) & _M32
-    k = 0
-    for shift, b in enumerate(data[aligned:]):
-        k ^= b << (8 * shift)
-    h ^= _mix_k(k)
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & _M32
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & _M32
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
 
 
-def term_bucket(term: str, num_features: int = NUM_FEATURES) -> int:
-    return murmur3_32(term.encode("utf-8")) % num_features
-
-
-def _make_bucketer(num_features: int):
+def _make_bucketer(num_features: int, seed: int = SEED):
     """A self-contained memoising bucket function.
 
     Built from locals only, so it is shipped to Python workers by value and
@@ -73,7 +35,7 @@ def _make_bucketer(num_features: int):
         if b is not None:
             return b
         data = term.encode("utf-8")
-        h, n = 42, len(data)
+        h, n = seed, len(data)
         aligned = n - n % 4
         for i in range(0, aligned, 4):
             h ^= mix(int.from_bytes(data[i:i + 4], "little"))
@@ -99,6 +61,16 @@ def _make_bucketer(num_features: int):
     return bucket
 
 
+_BUCKETERS: dict[int, object] = {}
+
+
+def term_bucket(term: str, num_features: int = NUM_FEATURES) -> int:
+    """Bucket of one term, on the driver (for tests and small lookups)."""
+    if num_features not in _BUCKETERS:
+        _BUCKETERS[num_features] = _make_bucketer(num_features)
+    return _BUCKETERS[num_features](term)
+
+
 def term_buckets(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
     """Array of HashingTF buckets, one per token, in token order."""
     bucket = _make_bucketer(num_features)

@@ -249,3 +249,16 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     per = preds.groupBy("review_id").agg(
         F.count_distinct("model").alias("models"), F.count_distinct("prediction").alias("values"))
     return per.filter(F.col("models") >= 2).withColumn("agree", F.col("values") == 1)
+
+
+def variant_negative_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per normalised variant, the ``k`` most frequent lemmatised tokens of its negative reviews.
+
+    Token counts are combined per (variant, token) before the shuffle, and the
+    top-k limit is applied per partition before the final ranking.
+    """
+    normalised = inputs.normalized_reviews(spark, data_dir)
+    negative = normalised.filter(sentiment("StarCount") == 0)
+    rows = features.lemmatize(negative.withColumn("tokens", T.tokenize("Review")), "tokens",
+                              inputs.lemma_lookup(spark, data_dir))
+    return profiling.top_terms(rows, "SkuInfo", "tokens", k)

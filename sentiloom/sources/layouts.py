@@ -15,7 +15,6 @@ from sentiloom.functions.dates import format_date
 from sentiloom.functions.jsontext import json_number, json_object, json_string
 from sentiloom.operators.ordering import dense_index
 
-REVIEW_FIELDS = ("Name", "Review", "SkuInfo", "Date", "StarCount")
 DATE_PREFIX = "^(\\d{4}-\\d{2}-\\d{2})( .*)?$"
 
 # --- key-value records ------------------------------------------------------------

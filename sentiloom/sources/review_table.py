@@ -15,11 +15,11 @@ ever duplicated.  The result always equals cleaning all loaded rows at once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import REFERENCE_DATE, resolve_date
+from sentiloom.session import path_exists
 from sentiloom.streaming.reviews import review_digest
 
 TABLE_SCHEMA = ("_k STRING, review_id BIGINT, Name STRING, Review STRING, SkuInfo STRING, "
@@ -28,13 +28,9 @@ TABLE_SCHEMA = ("_k STRING, review_id BIGINT, Name STRING, Review STRING, SkuInf
 
 def _committed(spark: SparkSession, root: str) -> int:
     """Number of the last commit, -1 before the first."""
-    try:
-        loaded = spark.read.parquet(f"{root}/loaded")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return -1
-        raise
-    top = loaded.agg(F.max("v")).first()[0]
+    if not path_exists(spark, f"{root}/loaded"):
+        return -1
+    top = spark.read.parquet(f"{root}/loaded").agg(F.max("v")).first()[0]
     return -1 if top is None else int(top)
 
 
