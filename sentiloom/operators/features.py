@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from sentiloom.functions import text as T
 from sentiloom.functions.hashing import NUM_FEATURES, term_buckets
 from sentiloom.functions.labels import NEGATIVE, POSITIVE, sentiment
-from sentiloom.operators.lookups import MAX_INLINE_ENTRIES, is_small
 from sentiloom.operators.normalize import replace_tokens_by_join
 from sentiloom.operators.ordering import dense_index
 
@@ -50,16 +49,15 @@ def apply_category_index(df: DataFrame, column: str, index: DataFrame, out: str)
     past the largest fitted one.
     """
     lookup = index.select(F.col("category").alias("_cat"), F.col("index").alias("_idx"))
-    missing = lookup.filter(F.col("_cat") == MISSING_CATEGORY).select(F.col("_idx").alias("_miss"))
-    if is_small(lookup, MAX_INLINE_ENTRIES):
-        lookup = F.broadcast(lookup)
     joined = df.withColumn("_cat", category_of(column)).join(lookup, "_cat", "left")
-    miss_value = missing.first()
-    if miss_value is not None:
-        fallback_value = miss_value["_miss"]
+    known = index.agg(
+        F.max(F.when(F.col("category") == MISSING_CATEGORY, F.col("index"))).alias("miss"),
+        F.max("index").alias("top"),
+    ).first()
+    if known["miss"] is not None:
+        fallback_value = known["miss"]
     else:
-        top = index.agg(F.max("index").alias("m")).first()["m"]
-        fallback_value = (top + 1.0) if top is not None else 0.0
+        fallback_value = (known["top"] + 1.0) if known["top"] is not None else 0.0
     fallback = F.lit(fallback_value).cast("double")
     return joined.withColumn(out, F.coalesce(F.col("_idx"), fallback)).drop("_cat", "_idx")
 
@@ -88,16 +86,26 @@ def build_training_rows(normalised: DataFrame, lemmas: Mapping[str, str] | DataF
     Returns ``(rows, category_index)`` where rows carry review_id, Review,
     Sentiment, SkuInfo_index, tokens, number_of_tokens and split.
     """
-    labelled = normalised.withColumn("Sentiment", sentiment("StarCount")).filter(F.col("Sentiment") != 1)
+    labelled = labelled_tokens(normalised, lemmas)
     index = fit_category_index(labelled, "SkuInfo")
     rows = apply_category_index(labelled, "SkuInfo", index, "SkuInfo_index")
-    rows = lemmatize(rows.withColumn("tokens", T.tokenize("Review")), "tokens", lemmas)
-    rows = rows.select(
-        "review_id", "Review", "Sentiment", "SkuInfo_index", "tokens",
+    rows = rows.select("review_id", "Review", "Sentiment", "SkuInfo_index", "tokens", "number_of_tokens", "split")
+    return rows, index
+
+
+def labelled_tokens(normalised: DataFrame, lemmas: Mapping[str, str] | DataFrame) -> DataFrame:
+    """Non-neutral normalised reviews with label, lemmatised tokens, count and split.
+
+    This is the training set without the variant index, for reports that
+    only need tokens and labels.
+    """
+    labelled = normalised.withColumn("Sentiment", sentiment("StarCount")).filter(F.col("Sentiment") != 1)
+    rows = lemmatize(labelled.withColumn("tokens", T.tokenize("Review")), "tokens", lemmas)
+    return rows.select(
+        "review_id", "Review", "SkuInfo", "Sentiment", "tokens",
         F.size("tokens").cast("int").alias("number_of_tokens"),
         split_of("review_id").alias("split"),
     )
-    return rows, index
 
 
 def lemmatize(rows: DataFrame, tokens: str, lemmas: Mapping[str, str] | DataFrame,
@@ -129,9 +137,10 @@ def fit_idf(tf: DataFrame, documents: int) -> DataFrame:
 def apply_idf(tf: DataFrame, idf: DataFrame, documents: int, key: str = "review_id") -> DataFrame:
     """(key, bucket, tfidf); a bucket unseen while fitting weighs ln(N + 1).
 
-    The weight table has at most one row per bucket, so it is broadcast.
+    The weight table has at most one row per bucket (``num_features`` rows),
+    a bound fixed by the feature width, so it is broadcast.
     """
-    weights = F.broadcast(idf) if is_small(idf, NUM_FEATURES) else idf
+    weights = F.broadcast(idf)
     unseen = F.log(F.lit(documents + 1.0))
     return tf.join(weights, "bucket", "left").select(
         key, "bucket", (F.col("tf") * F.coalesce(F.col("idf"), unseen)).alias("tfidf")

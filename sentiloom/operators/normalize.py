@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sentiloom.functions import text as T
 from sentiloom.operators.cleaning import TRANSLATION_ERROR
-from sentiloom.operators.lookups import MAX_INLINE_ENTRIES, is_small
 
 
 def translate_column(
@@ -20,11 +19,10 @@ def translate_column(
 
     ``flag`` (when given) records whether a translation was found, so misses
     can be sent to a later translation batch instead of overwriting text.
-    The lookup side is broadcast only when its size has been checked.
+    No broadcast is forced: Spark broadcasts the translation table from its
+    measured size when it is small and shuffles both sides otherwise.
     """
     lookup = translations.select(F.col(source).alias("_src"), F.col(english).alias("_en"))
-    if is_small(lookup, MAX_INLINE_ENTRIES):
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, F.col(column) == F.col("_src"), "left")
     out = joined.withColumn(column, F.coalesce(F.col("_en"), F.col(column)))
     if flag:

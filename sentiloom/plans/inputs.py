@@ -36,16 +36,22 @@ def abbreviation_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def abbreviation_lookup(spark: SparkSession, data_dir: str) -> dict[str, str] | DataFrame:
-    """The shorthand table inlined when small, else as a table with one row per shorthand."""
-    table = read_table(spark, data_dir, "abbreviations")
-    if lookups.is_small(table):
+    """The shorthand table inlined when small, else as a table with one row per shorthand.
+
+    A single bounded collect both proves the size and fetches the entries.
+    """
+    try:
         return abbreviation_map(spark, data_dir)
-    return lookups.latest_per_key(table, "original", "translation", "line_no")
+    except lookups.LookupTooLarge:
+        table = read_table(spark, data_dir, "abbreviations")
+        return lookups.latest_per_key(table, "original", "translation", "line_no")
 
 
 def lemma_lookup(spark: SparkSession, data_dir: str) -> dict[str, str] | DataFrame:
-    table = read_table(spark, data_dir, "lemma_lexicon").select("form", "lemma")
-    return lemma_map(spark, data_dir) if lookups.is_small(table) else table
+    try:
+        return lemma_map(spark, data_dir)
+    except lookups.LookupTooLarge:
+        return read_table(spark, data_dir, "lemma_lexicon").select("form", "lemma")
 
 
 def emoji_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:

@@ -34,6 +34,12 @@ def training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return features.build_training_rows(normalised, inputs.lemma_lookup(spark, data_dir))
 
 
+def training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows without the variant index: labels, tokens, counts and split."""
+    normalised = inputs.normalized_reviews(spark, data_dir, materialize=False)
+    return features.labelled_tokens(normalised, inputs.lemma_lookup(spark, data_dir))
+
+
 def _materialised_training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
     """Write the training set once (train and test apart) and read it back."""
     rows, index = training_set(spark, data_dir)
@@ -76,7 +82,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_set(spark, data_dir)
+    rows = training_tokens(spark, data_dir)
     return features.hashed_term_frequency(rows)
 
 
@@ -100,22 +106,22 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_set(spark, data_dir)
+    rows = training_tokens(spark, data_dir)
     return profiling.length_histogram(rows, "number_of_tokens", 30)
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_set(spark, data_dir)
+    rows = training_tokens(spark, data_dir)
     return profiling.top_terms(rows.filter(F.col("Sentiment").isin(0, 2)), "Sentiment", "tokens", 20)
 
 
 def review_length_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_set(spark, data_dir)
+    rows = training_tokens(spark, data_dir)
     return profiling.length_stats(rows, "Sentiment")
 
 
 def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = training_set(spark, data_dir)
+    rows = training_tokens(spark, data_dir)
     return profiling.approx_quantiles(rows, "Sentiment", "number_of_tokens")
 
 

@@ -45,14 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[app]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has somewhere durable to write."""
-    root = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
-
-
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder below the shared folder, for one run."""
     return f"{shared_dir(spark)}/sentiloom/{name}-{uuid.uuid4().hex[:12]}"
