@@ -153,3 +153,18 @@ def test_merge_equals_full_clean_and_is_idempotent(spark, small_dir, scratch):
 def test_labels_used_by_streams(spark):
     df = spark.createDataFrame([(5,), (3,), (None,)], "s int")
     assert [r[0] for r in df.select(sentiment("s")).collect()] == [2, 1, 0]
+
+
+def test_topic_consume_restart_with_redelivery(spark, small_dir, scratch):
+    msgs = read_table(spark, small_dir, "topic_messages").filter(F.col("topic") == "positiveReviews")
+    offsets = [r[0] for r in msgs.select("msg_offset").distinct().orderBy("msg_offset").collect()]
+    cut = offsets[len(offsets) // 2]
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    land(msgs.filter(F.col("msg_offset") < cut), "msg_offset", src, "parquet", 1)
+    topics.run_consume(spark, src, "positiveReviews", out, ckpt)
+    # The second arrival repeats the first ten messages already consumed.
+    again = msgs.filter(F.col("msg_offset") < offsets[10]).unionByName(msgs.filter(F.col("msg_offset") >= cut))
+    land(again, "msg_offset", src, "parquet", 1, start=1)
+    got, quarantine = topics.run_consume(spark, src, "positiveReviews", out, ckpt)
+    positions = got.select("partition_id", "msg_offset").unionByName(quarantine.select("partition_id", "msg_offset"))
+    assert positions.count() == positions.distinct().count() == msgs.select("partition_id", "msg_offset").distinct().count()
