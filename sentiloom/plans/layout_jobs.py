@@ -24,13 +24,23 @@ log = logging.getLogger("sentiloom")
 KV_NUM_ROWS = 10_000_000_000
 
 
-def kv_export(spark: SparkSession, data_dir: str, prefix: str = "row") -> DataFrame:
-    """Write ``row:i`` records of cleaned reviews; log how many were written."""
+def kv_export(spark: SparkSession, data_dir: str, prefix: str = "row",
+              store: str | None = None) -> DataFrame:
+    """Write ``row:i`` records of cleaned reviews; log how many were written.
+
+    With ``store`` (a folder holding an earlier record table), the new
+    records overwrite existing keys and all other keys are kept; the result
+    goes to a new folder, so the earlier table stays intact.
+    """
     records = layouts.kv_records(inputs.cleaned_reviews(spark, data_dir), prefix)
     path = new_output_dir(spark, "kv_records")
     records.write.parquet(path)
     written = spark.read.parquet(path)
     log.info("kv_export: %d records under prefix %r", written.count(), prefix)
+    if store is not None:
+        merged_path = new_output_dir(spark, "kv_store")
+        layouts.upsert_records(spark.read.parquet(store), written).write.parquet(merged_path)
+        log.info("kv_export: store updated at %s", merged_path)
     return written
 
 
@@ -56,15 +66,11 @@ def document_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_column_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of training rows; train and test rows go to two tables."""
+    """Cells of training rows, written in one pass as two tables (``split=train``, ``split=test``)."""
     rows, _ = model_jobs.training_set(spark, data_dir)
     base = new_output_dir(spark, "wide_cells")
-    cells = layouts.wide_cells(rows.withColumn("_split", F.col("split")).drop("split"))
-    tagged = rows.select(layouts.row_key("review_id").alias("row_key"), "split")
-    with_split = cells.join(tagged, "row_key")
-    with_split.filter(F.col("split") == "train").drop("split").write.parquet(f"{base}/train")
-    with_split.filter(F.col("split") == "test").drop("split").write.parquet(f"{base}/test")
-    return spark.read.parquet(f"{base}/train").unionByName(spark.read.parquet(f"{base}/test"))
+    layouts.wide_cells(rows, keep=("split",)).write.partitionBy("split").parquet(base)
+    return spark.read.parquet(base).drop("split")
 
 
 def wide_column_import(spark: SparkSession, data_dir: str) -> DataFrame:

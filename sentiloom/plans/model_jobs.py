@@ -18,7 +18,7 @@ from sentiloom.functions import text as T
 from sentiloom.functions.labels import sentiment
 from sentiloom.operators import features, modelling, profiling
 from sentiloom.plans import inputs
-from sentiloom.session import new_output_dir, read_table
+from sentiloom.session import materialize, new_output_dir, read_table
 
 log = logging.getLogger("sentiloom")
 
@@ -87,14 +87,17 @@ def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF over all training-set rows; the fitted weights are persisted."""
-    rows, _, base = _materialised_training_set(spark, data_dir)
+    """TF-IDF over all training-set rows; the fitted weights are persisted.
+
+    Term counts are written once and read back, so hashing runs a single
+    time although counts feed both the fit and its application.
+    """
+    rows = training_tokens(spark, data_dir).select("review_id", "tokens")
+    tf = materialize(features.hashed_term_frequency(rows), "term_counts")
     documents = rows.count()
-    tf = features.hashed_term_frequency(rows).persist()
-    features.fit_idf(tf, documents).write.parquet(f"{base}/term_weights")
-    weights = spark.read.parquet(f"{base}/term_weights")
-    out = features.apply_idf(tf, weights, documents)
-    return out
+    weights_path = new_output_dir(spark, "term_weights")
+    features.fit_idf(tf, documents).write.parquet(weights_path)
+    return features.apply_idf(tf, spark.read.parquet(weights_path), documents)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

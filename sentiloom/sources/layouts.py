@@ -33,6 +33,13 @@ def kv_records(reviews: DataFrame, prefix: str = "row", order: str = "review_id"
     return indexed.select(F.concat(F.lit(f"{prefix}:"), F.col("_i").cast("string")).alias("key"), value.alias("value"))
 
 
+def upsert_records(existing: DataFrame | None, incoming: DataFrame, key: str = "key") -> DataFrame:
+    """Incoming records overwrite stored records with the same key; others stay."""
+    if existing is None:
+        return incoming
+    return existing.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+
+
 def kv_import(records: DataFrame, num_rows: int, prefix: str = "row", key: str = "record_key",
               value: str = "record_value") -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) from ``prefix:0`` .. ``prefix:num_rows-1`` records.
@@ -121,8 +128,11 @@ def row_key(key: Column | str) -> Column:
     return F.md5(k.cast("string"))
 
 
-def wide_cells(rows: DataFrame, key: str = "review_id") -> DataFrame:
-    """(row_key, family, qualifier, value): one text cell per non-null value."""
+def wide_cells(rows: DataFrame, key: str = "review_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(row_key, family, qualifier, value): one text cell per non-null value.
+
+    ``keep`` columns of the row are carried onto each of its cells.
+    """
     values = {
         "Review": F.col("Review"),
         "Sentiment": F.col("Sentiment").cast("string"),
@@ -134,8 +144,8 @@ def wide_cells(rows: DataFrame, key: str = "review_id") -> DataFrame:
         F.struct(F.lit(fam).alias("family"), F.lit(q).alias("qualifier"), values[q].alias("value"))
         for fam, q in WIDE_COLUMNS
     ])
-    out = rows.select(row_key(key).alias("row_key"), F.inline(cells))
-    return out.filter(F.col("value").isNotNull())
+    out = rows.select(row_key(key).alias("row_key"), *keep, F.inline(cells))
+    return out.filter(F.col("value").isNotNull()).select("row_key", "family", "qualifier", "value", *keep)
 
 
 _INT_TEXT = "^\\s*[+-]?[0-9]+\\s*$"
