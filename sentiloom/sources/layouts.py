@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import format_date
-from sentiloom.functions.jsontext import json_number, json_object, json_string
+from sentiloom.functions.jsontext import int_field, json_number, json_object_text, json_string, string_field
+from sentiloom.functions.jsontext import json_object as parse_json_object
 from sentiloom.operators.ordering import dense_index
 
 DATE_PREFIX = "^(\\d{4}-\\d{2}-\\d{2})( .*)?$"
@@ -23,7 +24,7 @@ DATE_PREFIX = "^(\\d{4}-\\d{2}-\\d{2})( .*)?$"
 def kv_records(reviews: DataFrame, prefix: str = "row", order: str = "review_id") -> DataFrame:
     """(key, value): ``prefix:i`` with i dense from 0 in ``order``; JSON object values."""
     indexed = dense_index(reviews, [F.col(order).asc()], "_i", start=0)
-    value = json_object([
+    value = json_object_text([
         ("Name", json_string("Name")),
         ("Review", json_string("Review")),
         ("SkuInfo", json_string("SkuInfo")),
@@ -97,16 +98,18 @@ def upsert_documents(existing: DataFrame | None, incoming: DataFrame) -> DataFra
 def document_import(dump: DataFrame, id_col: str = "doc_id", body: str = "body") -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine): documents parsed by a declared schema, store ids dropped.
 
-    A field of the wrong JSON type becomes null for that column only.
+    Each column takes its field only when the field has the declared JSON
+    type (text from strings, integers from integer numbers); a field of the
+    wrong type becomes null for that column only.
     """
-    ok = F.json_object_keys(F.col(body)).isNotNull()
-    parsed = dump.withColumn("_ok", ok).withColumn(
-        "_j", F.from_json(F.col(body), "Name STRING, Review STRING, SkuInfo STRING, Date STRING, "
-                                       "StarCount INT, Sentiment INT"))
-    rows = parsed.filter("_ok").select(
-        F.col(id_col), *[F.col(f"_j.{c}").alias(c) for c in
-                         ("Name", "Review", "SkuInfo", "Date", "StarCount", "Sentiment")])
-    quarantine = parsed.filter(~F.col("_ok")).select(id_col, body)
+    parsed = dump.withColumn("_obj", parse_json_object(body))
+    obj = F.col("_obj")
+    rows = parsed.filter(obj.isNotNull()).select(
+        F.col(id_col),
+        *[string_field(obj, c).alias(c) for c in ("Name", "Review", "SkuInfo", "Date")],
+        *[int_field(obj, c).alias(c) for c in ("StarCount", "Sentiment")],
+    )
+    quarantine = parsed.filter(obj.isNull()).select(id_col, body)
     return rows, quarantine
 
 

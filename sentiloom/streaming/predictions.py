@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.functions.jsontext import json_object, json_string
+from sentiloom.functions.jsontext import json_object_text, json_string
 from sentiloom.streaming.runner import latest_version, previous_version, run_available, versioned_path
 
 PREDICTION_SCHEMA = ("pred_id BIGINT, review_id BIGINT, model STRING, Review STRING, "
@@ -50,8 +50,8 @@ def topic_messages(predictions: DataFrame) -> DataFrame:
     positive = F.col("prediction") == 2.0
     topic = F.when(positive, F.lit(POSITIVE_TOPIC)).otherwise(F.lit(NEGATIVE_TOPIC))
     text = json_string("Review")
-    value = F.when(positive, json_object([("Positive Review", text)])).otherwise(
-        json_object([("Negative Review", text)]))
+    value = F.when(positive, json_object_text([("Positive Review", text)])).otherwise(
+        json_object_text([("Negative Review", text)]))
     return routed.select(topic.alias("topic"), F.encode(value, "UTF-8").alias("value"))
 
 

@@ -126,12 +126,14 @@ def test_wide_import_newest_version_wins(spark):
 def test_document_import_types(spark):
     # made up for the test: documents with a string star count, a missing field and a truncated body
     docs = [("1", '{"_id": {"$oid": "1"}, "Name": "a", "StarCount": "5", "Sentiment": 2, "helpful": 3}'),
-            ("2", '{"Name": "b\\u00e9", "Review": "x", "StarCount": 4}'), ("3", '{"Name": "c", "StarCount": 4')]
+            ("2", '{"Name": "b\\u00e9", "Review": "x", "StarCount": 4}'), ("3", '{"Name": "c", "StarCount": 4'),
+            ("4", '{"Name": 123, "Review": null, "StarCount": 5.0, "Sentiment": 0}'), ("5", '[1, 2]')]
     rows, quarantine = layouts.document_import(spark.createDataFrame(docs, "doc_id string, body string"))
     got = {r["doc_id"]: r for r in rows.collect()}
     assert got["1"]["StarCount"] is None and got["1"]["Sentiment"] == 2
     assert got["2"]["Name"] == "bé" and got["2"]["Sentiment"] is None
-    assert [r["doc_id"] for r in quarantine.collect()] == ["3"]
+    assert got["4"]["Name"] is None and got["4"]["StarCount"] is None and got["4"]["Sentiment"] == 0
+    assert sorted(r["doc_id"] for r in quarantine.collect()) == ["3", "5"]
 
 
 def test_graph_counts_and_flatten(spark):

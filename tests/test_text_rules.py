@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentiloom.functions import text as T
 from sentiloom.functions.dates import resolve_date
 from sentiloom.functions.hashing import term_bucket
-from sentiloom.functions.jsontext import json_object, json_string
+from sentiloom.functions.jsontext import json_object_text, json_string
 from sentiloom.functions.labels import sentiment
 
 
@@ -111,7 +111,7 @@ def test_json_string_equals_python_dumps(spark, values):
 
 def test_json_object_layout(spark):
     df = spark.createDataFrame([("é\"x", None, 5)], "a string, b string, n int")
-    row = df.select(json_object([("A", json_string("a")), ("B", json_string("b")),
+    row = df.select(json_object_text([("A", json_string("a")), ("B", json_string("b")),
                                  ("N", F.col("n").cast("string"))])).first()[0]
     assert row == json.dumps({"A": "é\"x", "B": None, "N": 5})
 
