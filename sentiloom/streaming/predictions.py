@@ -55,6 +55,16 @@ def topic_messages(predictions: DataFrame) -> DataFrame:
     return routed.select(topic.alias("topic"), F.encode(value, "UTF-8").alias("value"))
 
 
+def publish_to_bus(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Send (topic, value) messages to a Kafka bus in one distributed write.
+
+    Needs the Kafka connector on the classpath; without a bus, write the same
+    frame partitioned by topic (see :func:`run_topic_publish`).
+    """
+    (messages.select("topic", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
 def run_prediction_counts(spark: SparkSession, source_dir: str, checkpoint: str, name: str,
                           state_partitions: int = 4):
     """Complete-mode counts into an in-memory live table called ``name``.
