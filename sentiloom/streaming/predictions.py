@@ -77,12 +77,7 @@ def run_prediction_counts(spark: SparkSession, source_dir: str, checkpoint: str,
     writer = (prediction_counts(prediction_stream(spark, source_dir)).writeStream
               .outputMode("complete").format("memory").queryName(name)
               .option("checkpointLocation", checkpoint))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return run_available(writer)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return run_available(writer, state_partitions=state_partitions, spark=spark)
 
 
 def run_filtered_reviews(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -142,5 +137,5 @@ def run_hourly_counts(spark: SparkSession, source_dir: str, table: str, checkpoi
 
     stream = hourly_counts(prediction_stream(spark, source_dir), lateness)
     run_available(stream.writeStream.outputMode("update").foreachBatch(merge)
-                  .option("checkpointLocation", checkpoint))
+                  .option("checkpointLocation", checkpoint), spark=spark)
     return latest_version(spark, table)

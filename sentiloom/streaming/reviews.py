@@ -44,7 +44,7 @@ def clean_review_stream(raw: DataFrame, reference_date: str = REFERENCE_DATE) ->
 def run_clean_reviews(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
     run_available(clean_review_stream(review_file_stream(spark, source_dir)).writeStream
                   .outputMode("append").format("parquet")
-                  .option("path", sink).option("checkpointLocation", checkpoint))
+                  .option("path", sink).option("checkpointLocation", checkpoint), spark=spark)
     return spark.read.parquet(sink)
 
 
@@ -68,5 +68,5 @@ def run_score_reviews(spark: SparkSession, source_dir: str, sink: str, checkpoin
     scored = score_review_stream(review_file_stream(spark, source_dir), pipeline, category_index,
                                  translations, abbreviations, emoji_pairs, lemmas)
     run_available(scored.writeStream.outputMode("append").format("parquet")
-                  .option("path", sink).option("checkpointLocation", checkpoint))
+                  .option("path", sink).option("checkpointLocation", checkpoint), spark=spark)
     return spark.read.parquet(sink)
