@@ -29,8 +29,10 @@ def dense_index(
     ``order`` must be a total order (end it with a unique key).
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data (coalescing neighbours keeps them in order).
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense_index")
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(pid, _LOCAL_BITS)
