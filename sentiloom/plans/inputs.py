@@ -18,14 +18,17 @@ RAW_REVIEW_COLUMNS = ("review_id", "source_file", "Name", "Review", "SkuInfo", "
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged review export rows, duplicates kept."""
     return read_table(spark, data_dir, "review_rows").select(*RAW_REVIEW_COLUMNS)
 
 
 def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with text, one per distinct review, dates resolved."""
     return cleaning.clean_reviews(raw_reviews(spark, data_dir))
 
 
 def translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variant-text translations: source_text -> english."""
     return read_table(spark, data_dir, "sku_translations").select("source_text", "english")
 
 
@@ -48,6 +51,7 @@ def abbreviation_lookup(spark: SparkSession, data_dir: str) -> dict[str, str] |
 
 
 def lemma_lookup(spark: SparkSession, data_dir: str) -> dict[str, str] | DataFrame:
+    """The noun-lemma lexicon inlined when small, else as a table to join."""
     try:
         return lemma_map(spark, data_dir)
     except lookups.LookupTooLarge:
@@ -61,11 +65,13 @@ def emoji_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
 
 
 def emoji_positions(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
+    """(position, emoji) of the emoji table in position order."""
     table = read_table(spark, data_dir, "emoji_map")
     return lookups.collect_pairs(table, "position", "emoji", order_by="position")
 
 
 def lemma_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Word form -> noun lemma, from the lexicon table."""
     return lookups.collect_map(read_table(spark, data_dir, "lemma_lexicon"), "form", "lemma")
 
 

@@ -45,6 +45,7 @@ def kv_export(spark: SparkSession, data_dir: str, prefix: str = "row",
 
 
 def kv_import(spark: SparkSession, data_dir: str, num_rows: int = KV_NUM_ROWS) -> DataFrame:
+    """Typed review rows from key-value records row:0 .. row:num_rows-1; non-object values are quarantined."""
     rows, quarantine = layouts.kv_import(read_table(spark, data_dir, "kv_records"), num_rows)
     quarantine.write.parquet(new_output_dir(spark, "kv_quarantine"))
     return rows
@@ -60,6 +61,7 @@ def document_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed labelled reviews from a document dump; unparseable documents are quarantined."""
     rows, quarantine = layouts.document_import(read_table(spark, data_dir, "review_documents"))
     quarantine.write.parquet(new_output_dir(spark, "document_quarantine"))
     return rows
@@ -74,6 +76,7 @@ def wide_column_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_column_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed training rows from wide-column cell versions, newest version per cell."""
     return layouts.wide_import(read_table(spark, data_dir, "wide_cells"))
 
 
@@ -89,17 +92,20 @@ def _graph(spark: SparkSession, data_dir: str):
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the review graph and returns each review vertex with the product it points to."""
     _, vertices, edges = _graph(spark, data_dir)
     return vertices.join(edges, "review_id").select(
         "review_id", "name", "review", "starcount", "date", "skuInfo")
 
 
 def graph_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices of the review graph per label (Product, Review)."""
     products, vertices, _ = _graph(spark, data_dir)
     return graph.node_counts(products, vertices)
 
 
 def graph_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows recovered from the graph by a one-hop review -> product match."""
     return graph.flatten(*_graph(spark, data_dir))
 
 

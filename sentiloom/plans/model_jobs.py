@@ -65,16 +65,19 @@ def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot layout of the variant index: vector size k - 1 and each category's slot."""
     return features.one_hot_slots(index_category(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 70/30 split of non-neutral normalised reviews by a hash of review_id."""
     normalised = inputs.normalized_reviews(spark, data_dir)
     kept = normalised.filter(~F.col("StarCount").eqNullSafe(3))
     return kept.select("review_id", features.split_of("review_id").alias("split"))
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative reviews repeated floor(positive / negative) times next to the positives."""
     cleaned = inputs.cleaned_reviews(spark, data_dir)
     labelled = cleaned.select("review_id", F.col("StarCount"), sentiment("StarCount").alias("Sentiment"))
     return features.oversample(labelled, "Sentiment", 2, 0, copy_col="copy").select(
@@ -82,6 +85,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per training row and hashed bucket (10,000 buckets), how many tokens fall in it."""
     rows = training_tokens(spark, data_dir)
     return features.hashed_term_frequency(rows)
 
@@ -101,6 +105,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero slots of each training row's vector [tfidf, token count, variant index]."""
     rows, _, base = _materialised_training_set(spark, data_dir)
     documents = rows.count()
     tf = features.hashed_term_frequency(rows)
@@ -109,21 +114,25 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty equal-width bins of tokens per training review, empty bins kept."""
     rows = training_tokens(spark, data_dir)
     return profiling.length_histogram(rows, "number_of_tokens", 30)
 
 
 def top_terms_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent lemmatised tokens in negative and in positive reviews."""
     rows = training_tokens(spark, data_dir)
     return profiling.top_terms(rows.filter(F.col("Sentiment").isin(0, 2)), "Sentiment", "tokens", 20)
 
 
 def review_length_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and min / max / mean tokens per sentiment class."""
     rows = training_tokens(spark, data_dir)
     return profiling.length_stats(rows, "Sentiment")
 
 
 def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of tokens per sentiment class."""
     rows = training_tokens(spark, data_dir)
     return profiling.approx_quantiles(rows, "Sentiment", "number_of_tokens")
 
@@ -207,6 +216,7 @@ def load_scoring_model(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def featurise_for_scoring(normalised: DataFrame, index: DataFrame, lemmas: dict[str, str]) -> DataFrame:
+    """Variant index, lemmatised tokens and token count for rows to be scored."""
     lookup = T.map_literal(lemmas)
     rows = features.apply_category_index(normalised, "SkuInfo", index, "SkuInfo_index")
     rows = rows.withColumn("tokens", T.replace_tokens(T.tokenize("Review"), lookup))
@@ -238,20 +248,24 @@ def evaluated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions per model, true label and predicted class."""
     return modelling.confusion_counts(evaluated_predictions(spark, data_dir), "label", "prediction", ["model"])
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and class: support, precision, recall and F1 of stored predictions."""
     conf = confusion_matrix(spark, data_dir)
     return modelling.class_metrics(conf, ["model"]).drop("correct")
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: accuracy and support-weighted precision, recall and F1, four decimals."""
     conf = confusion_matrix(spark, data_dir)
     return modelling.weighted_metrics(conf, ["model"]).withColumnRenamed("model", "Model")
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews scored by several models, with how many distinct predictions they got."""
     preds = read_table(spark, data_dir, "review_predictions").select(
         "pred_id", "review_id", "model", "prediction")
     preds = preds.filter(F.col("review_id").isNotNull() & F.col("prediction").isNotNull())

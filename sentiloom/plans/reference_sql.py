@@ -38,5 +38,6 @@ def statement(job: str) -> str:
 
 
 def all_sql() -> dict[str, str]:
+    """Every job's reference statement, by job name."""
     stages = set(_STAGES.values())
     return {p.stem: statement(p.stem) for p in sorted(_HERE.glob("*.sql")) if p.name not in stages}

@@ -42,42 +42,51 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_missing(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Raw rows without a null in the listed columns (all columns by default)."""
     return cleaning.drop_missing(inputs.raw_reviews(spark, data_dir), columns)
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """One raw row per group of equal rows (or equal listed columns), smallest id kept."""
     return cleaning.drop_duplicates(inputs.raw_reviews(spark, data_dir), columns)
 
 
 def drop_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose review text is present and non-empty (blank text is kept)."""
     return cleaning.drop_empty(inputs.raw_reviews(spark, data_dir), "Review")
 
 
 def filter_by_reviewer(spark: SparkSession, data_dir: str, name: str = DEFAULT_REVIEWER) -> DataFrame:
+    """One reviewer's cleaned reviews, by exact display name."""
     return cleaning.filter_equal(inputs.cleaned_reviews(spark, data_dir), "Name", name)
 
 
 def drop_sentinel_skus(spark: SparkSession, data_dir: str,
                        value: str = cleaning.TRANSLATION_ERROR) -> DataFrame:
+    """Cleaned reviews without a variant or with the translator error message as variant removed."""
     return cleaning.drop_sentinel(inputs.cleaned_reviews(spark, data_dir), "SkuInfo", value)
 
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment label of every raw row from its star count."""
     raw = inputs.raw_reviews(spark, data_dir)
     return raw.select("review_id", "StarCount", sentiment("StarCount").alias("Sentiment"))
 
 
 def drop_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews labelled negative or positive; neutral ones dropped."""
     labelled = cleaning.label_sentiment(inputs.cleaned_reviews(spark, data_dir))
     return cleaning.drop_neutral(labelled).select("review_id", "StarCount", "Sentiment")
 
 
 def resolve_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct date text with the date it resolves to."""
     values = inputs.distinct_column(spark, data_dir, "Date")
     return values.select("input", resolve_date("input").alias("output"))
 
 
 def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews' dates as ISO text."""
     return inputs.cleaned_reviews(spark, data_dir).select("review_id", format_date("Date").alias("Date"))
 
 
@@ -87,6 +96,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 
 def sort_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews in star order (nulls first, then id) with their 1-based position."""
     cleaned = inputs.cleaned_reviews(spark, data_dir).select("review_id", "StarCount")
     order = [F.col("StarCount").asc_nulls_first(), F.col("review_id").asc()]
     return dense_index(cleaned, order, "position").orderBy("position")
@@ -100,51 +110,62 @@ def _text_rule(spark, data_dir, column, rule) -> DataFrame:
 
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text, lower-cased."""
     return _text_rule(spark, data_dir, "Review", T.lowercase)
 
 
 def strip_numeric_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text without the words that hold a digit."""
     return _text_rule(spark, data_dir, "Review", T.strip_numeric_words)
 
 
 def strip_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text with punctuation, symbols and non-ASCII letters as spaces."""
     return _text_rule(spark, data_dir, "Review", T.strip_punctuation)
 
 
 def strip_sku_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct variant text without 'color' / 'family', spaces tidied."""
     return _text_rule(spark, data_dir, "SkuInfo", T.strip_sku_boilerplate)
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text without edge spaces (tabs and newlines kept)."""
     return _text_rule(spark, data_dir, "Review", T.trim_spaces)
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text without common English stop words."""
     return _text_rule(spark, data_dir, "Review", T.remove_stop_words)
 
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text with whole shorthand tokens expanded."""
     lookup = T.map_literal(inputs.abbreviation_map(spark, data_dir))
     return _text_rule(spark, data_dir, "Review", lambda c: T.expand_abbreviations(c, lookup))
 
 
 def map_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct review text with emoji mapped to words and other non-ASCII removed."""
     pairs = inputs.emoji_pairs(spark, data_dir)
     return _text_rule(spark, data_dir, "Review", lambda c: T.map_emoji(c, pairs))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct cleaned review text as lower-case whitespace-split tokens."""
     values = inputs.cleaned_reviews(spark, data_dir).select(F.col("Review").alias("input")).distinct()
     return values.select("input", T.tokenize("input").alias("tokens"))
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct cleaned review's tokens mapped to noun lemmas."""
     lookup = T.map_literal(inputs.lemma_map(spark, data_dir))
     values = inputs.cleaned_reviews(spark, data_dir).select(F.col("Review").alias("input")).distinct()
     return values.select("input", T.replace_tokens(T.tokenize("input"), lookup).alias("lemmas"))
 
 
 def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of each cleaned review."""
     cleaned = inputs.cleaned_reviews(spark, data_dir)
     return cleaned.select("review_id", F.size(T.tokenize("Review")).alias("number_of_tokens")).withColumn(
         "number_of_tokens", F.when(F.col("number_of_tokens") >= 0, F.col("number_of_tokens")).cast("int")
@@ -152,10 +173,15 @@ def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews' variant text normalised to lower-case single-spaced words."""
     return inputs.cleaned_reviews(spark, data_dir).select("review_id", T.normalize_sku("SkuInfo").alias("SkuInfo"))
 
 
 def translate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct variant text with its English translation and whether one was found.
+
+    Misses are written to a backlog table for a later translation batch.
+    """
     values = inputs.cleaned_reviews(spark, data_dir).select(F.col("SkuInfo").alias("input")).distinct()
     translated = normalize.translate_column(
         values.withColumn("output", F.col("input")), inputs.translations(spark, data_dir),
@@ -171,6 +197,7 @@ def translate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translation_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variant texts the translation table lacks, with how many reviews use each."""
     return normalize.translation_misses(inputs.cleaned_reviews(spark, data_dir),
                                         inputs.translations(spark, data_dir))
 
@@ -198,22 +225,27 @@ def _labelled(spark, data_dir) -> DataFrame:
 
 
 def sentiment_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cleaned, non-neutral reviews that are positive and that are negative."""
     return profiling.sentiment_share(_labelled(spark, data_dir))
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews per sentiment class, with the class name."""
     return profiling.sentiment_counts(_labelled(spark, data_dir))
 
 
 def star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews per star value with its share, in star order."""
     return profiling.star_distribution(inputs.cleaned_reviews(spark, data_dir))
 
 
 def distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct variant texts of cleaned reviews (null included)."""
     return profiling.distinct_values(inputs.cleaned_reviews(spark, data_dir), "SkuInfo")
 
 
 def count_distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-null variant texts of cleaned reviews."""
     return profiling.count_distinct(inputs.cleaned_reviews(spark, data_dir), "SkuInfo")
 
 
@@ -240,19 +272,23 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised variant: reviews, mean stars and positive share."""
     cleaned = inputs.cleaned_reviews(spark, data_dir)
     return profiling.sku_sentiment_summary(cleaned.withColumn("SkuInfo", T.normalize_sku("SkuInfo")))
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: reviews, distinct variants, first and last date, mean stars."""
     return profiling.reviewer_activity(inputs.cleaned_reviews(spark, data_dir))
 
 
 def daily_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews per resolved date, split by sentiment class."""
     return profiling.daily_review_volume(inputs.cleaned_reviews(spark, data_dir))
 
 
 def duplicate_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews found more than once in the exports, with copies, ids and files."""
     return profiling.duplicate_review_groups(inputs.raw_reviews(spark, data_dir), cleaning.REVIEW_COLUMNS)
 
 
@@ -263,11 +299,13 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str, rsd: float = 0
 
 
 def emoji_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per emoji-table entry: reviews containing it and its occurrences."""
     cleaned = inputs.cleaned_reviews(spark, data_dir)
     return profiling.emoji_usage(cleaned, inputs.emoji_positions(spark, data_dir))
 
 
 def abbreviation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shorthand: how many review tokens match it where expansion runs."""
     cleaned = inputs.cleaned_reviews(spark, data_dir)
     tokens = cleaned.select(T.split_tokens(T.strip_numeric_words(T.lowercase("Review"))).alias("tokens"))
     keys = read_table(spark, data_dir, "abbreviations")
