@@ -111,20 +111,24 @@ def run_topic_publish(spark: SparkSession, source_dir: str, sink: str, checkpoin
 HOURLY_SCHEMA = "window_start TIMESTAMP, model STRING, prediction DOUBLE, count BIGINT"
 
 
-def hourly_counts(predictions: DataFrame, lateness: str = "7 days") -> DataFrame:
+def hourly_counts(predictions: DataFrame, lateness: str | None = None) -> DataFrame:
     """Distinct predictions per hour of scoring time, model and class.
 
-    Copies of a prediction share every column, so deduplicating on
-    ``(pred_id, scored_at)`` under a watermark bounds the state; rows up to
-    ``lateness`` behind the newest scoring time still count in their own hour.
+    Copies of a prediction share every column, so they are recognised by
+    ``(pred_id, scored_at)``.  By default nothing is dropped however late it
+    arrives, and the deduplication state keeps every prediction seen.  With
+    ``lateness`` (for example ``"7 days"``) a watermark on the scoring time
+    bounds that state, and rows later than the bound are dropped.
     """
-    unique = predictions.withWatermark("scored_at", lateness).dropDuplicates(["pred_id", "scored_at"])
+    if lateness:
+        predictions = predictions.withWatermark("scored_at", lateness)
+    unique = predictions.dropDuplicates(["pred_id", "scored_at"])
     return unique.groupBy(F.window("scored_at", "1 hour").start.alias("window_start"), "model", "prediction").agg(
         F.count("*").alias("count"))
 
 
 def run_hourly_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                      lateness: str = "7 days") -> DataFrame:
+                      lateness: str | None = None) -> DataFrame:
     """Update-mode hourly counts merged into a versioned table; returns the latest."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
