@@ -2,6 +2,7 @@
 
 import html.parser
 import json
+import math
 from collections import Counter
 
 import pytest
@@ -367,3 +368,23 @@ def test_sql_over_views_with_parameters(spark, small_dir):
                                     args={"s": 5})
     expect = review_jobs.clean_reviews(spark, small_dir).filter("StarCount = 5").count()
     assert df.first()["n"] == expect
+
+
+def test_approx_distinct_reviewers_within_five_percent(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    est = review_jobs.approx_distinct_reviewers(spark, d).first()["reviewers"]
+    exact = read_table(spark, d, "review_rows").select("Name").dropna().distinct().count()
+    assert abs(est - exact) <= 0.05 * exact
+
+
+def test_approx_token_quantiles_rank_tolerance(spark, small_dir):
+    rows = model_jobs.training_tokens(spark, small_dir).select("Sentiment", "number_of_tokens").collect()
+    got = {r["Sentiment"]: r for r in model_jobs.approx_token_quantiles(spark, small_dir).collect()}
+    for label in {r["Sentiment"] for r in rows}:
+        values = sorted(r["number_of_tokens"] for r in rows if r["Sentiment"] == label)
+        n = len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)  # 1-based rank of the exact quantile
+            slack = int(0.01 * n)
+            allowed = set(values[max(0, target - 1 - slack): min(n, target + slack)])
+            assert got[label][col] in allowed
