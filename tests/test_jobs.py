@@ -388,3 +388,20 @@ def test_approx_token_quantiles_rank_tolerance(spark, small_dir):
             slack = int(0.01 * n)
             allowed = set(values[max(0, target - 1 - slack): min(n, target + slack)])
             assert got[label][col] in allowed
+
+
+def test_latest_page_reviews_brute_force(spark, odd_dir):
+    pages = read_table(spark, odd_dir, "review_pages").collect()
+    newest = {}
+    for p in pages:
+        key = (p["fetched_at"], p["page_id"])
+        if p["url"] not in newest or key > newest[p["url"]][0]:
+            newest[p["url"]] = (key, p["page_id"])
+    keep = {v[1] for v in newest.values()}
+    got = page_jobs.latest_page_reviews(spark, odd_dir).collect()
+    assert {r["page_id"] for r in got} <= keep
+    everything = page_jobs.extract_reviews(spark, odd_dir).collect()
+    assert Counter(map(tuple, got)) == Counter(tuple(r) for r in everything if r["page_id"] in keep)
+    summary = page_jobs.page_extraction_summary(spark, odd_dir).collect()
+    assert all(r["blocks"] == r["extracted"] + r["dropped"] for r in summary)
+    assert sum(r["extracted"] for r in summary) == len(everything)
