@@ -405,3 +405,13 @@ def test_latest_page_reviews_brute_force(spark, odd_dir):
     summary = page_jobs.page_extraction_summary(spark, odd_dir).collect()
     assert all(r["blocks"] == r["extracted"] + r["dropped"] for r in summary)
     assert sum(r["extracted"] for r in summary) == len(everything)
+
+
+def test_graph_laws(spark, small_dir):
+    built = layout_jobs.graph_build(spark, small_dir)
+    counts = {r["label"]: r["count"] for r in layout_jobs.graph_node_counts(spark, small_dir).collect()}
+    normalised = review_jobs.normalize_text(spark, small_dir)
+    products = {r[0] for r in normalised.select("SkuInfo").dropna().distinct().collect()}
+    assert counts["Product"] == len(products) == built.select("skuInfo").distinct().count()
+    assert counts["Review"] == built.count() == built.select("review_id").distinct().count()
+    assert layout_jobs.graph_flatten(spark, small_dir).count() == built.count()
