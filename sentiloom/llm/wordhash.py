@@ -38,6 +38,18 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each range of 64-bit values; equal ranges have equal hashes wherever they lie."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(values) + 1)[start])
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each byte range of ``data``."""
+    return range_hashes(_BYTE[data], start, end)
+
+
 def batches(sizes: list[int], limit: int = 1 << 20) -> Iterator[slice]:
     """Slices of consecutive texts that hold about ``limit`` bytes, one text at least."""
     start, held = 0, 0
@@ -69,9 +81,7 @@ def words(texts: list[bytes], lower: bool = False) -> Words:
         data = LOWER[data]
     edges = np.flatnonzero(np.diff(IS_SPACE[data])) + 1
     start, end = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(data))[start])
+    hashes = span_hashes(data, start, end)
     offsets = np.cumsum([1] + [len(text) + 1 for text in texts])
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
