@@ -89,7 +89,11 @@ def _families(classes: DataFrame) -> DataFrame:
     """(node, family): classes that a chain of shared band keys connects."""
     keys = classes.select("node", F.explode("bands").alias("key"))
     heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("_last")).filter("head < _last")
-    edges = keys.join(heads, "key").filter("node <> head").select("node", "head")
+    # A class hangs on its smallest head, and so do its other heads: one edge for
+    # each class and few between heads, however many keys a large group shares.
+    hung = keys.join(heads, "key").groupBy("node").agg(F.collect_set("head").alias("heads")).select(
+        "heads", F.explode(F.array_append("heads", F.col("node"))).alias("node"))
+    edges = hung.select("node", F.array_min("heads").alias("head")).filter("node <> head").distinct()
     return connected_components(edges, "node", "head").withColumnRenamed("component", "family")
 
 

@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.text_blocks import NO_ID, document_blocks, shared_keys
-from sentiloom.llm.wordhash import batches, span_hashes
-from sentiloom.session import materialize, read_table
+from sentiloom.llm.wordhash import batches, mix, span_hashes
+from sentiloom.session import read_table
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 26
+KEY_BITS = 48
+"""Bits kept of an anchor's hash, as every anchor of the corpus is shuffled; a clash only adds a candidate."""
 SEARCH_BYTES = 1 << 20
 
 _SEGMENT = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("block", pa.int32()), ("start", pa.int64()),
@@ -56,7 +58,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     last[:-1] &= ~whole[1:] | first[1:]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last)
     owner = text[begins]
-    return least[begins], owner, begins - offsets[owner], ends + LENGTH - offsets[owner]
+    return least[begins] & ((1 << KEY_BITS) - 1), owner, begins - offsets[owner], ends + LENGTH - offsets[owner]
 
 
 def _runs(group: pa.Table) -> Iterator[tuple[slice, list[bytes], tuple]]:
@@ -95,11 +97,15 @@ def _segments(shared: pa.Table, group: pa.Table) -> pa.Table:
     settled = np.array([first[s] < d for s, d in zip(segments, owner, strict=True)], dtype=bool)
     block = np.full(len(key), group.column("block")[0].as_py(), np.int32)
     bodies = [None if done else s for s, done in zip(segments, settled, strict=True)]
+    # Nothing is left to search for settled ranges; any key will do, so they are spread evenly.
+    key[settled] = mix((ids[row] + start)[settled].astype(np.uint64)).view(np.int64)
     return pa.table([key, ids[row], block, start, end, pa.array(bodies, pa.binary())], schema=_SEGMENT)
 
 
 def covered_lengths(segments: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Repeats of earlier owners' strings: segment, first byte, and length of each."""
+    if not segments:
+        return tuple(np.zeros(0, np.int64) for _ in range(3))
     joined = b"".join(segments) + bytes(LENGTH)
     data = np.frombuffer(joined, np.uint8)
     sizes = np.array([len(s) for s in segments])
@@ -173,11 +179,16 @@ def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def solve(table: pa.Table) -> pa.RecordBatch:
-        owners, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
-        segment, begin, length = covered_lengths(table.column("segment").to_pylist(), owners)
-        begin = start[segment] + begin
-        return pa.record_batch([pa.array(owners[segment]), pa.array(table.column("block").to_numpy()[segment]),
-                                pa.array(begin), pa.array(begin + length)], schema=_RANGE)
+        owners, block, start, end = (table.column(name).to_numpy() for name in _RANGE.names)
+        settled = table.column("segment").is_null().to_numpy()
+        open_rows = np.flatnonzero(~settled)
+        segments = table.column("segment").drop_null().to_pylist()
+        segment, begin, length = covered_lengths(segments, owners[open_rows])
+        row = open_rows[segment]
+        begin = start[row] + begin
+        return pa.record_batch([np.concatenate(pair) for pair in (
+            (owners[settled], owners[row]), (block[settled], block[row]),
+            (start[settled], begin), (end[settled], begin + length))], schema=_RANGE)
 
     for batch in rows:
         held.append(batch)
@@ -226,11 +237,10 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     grouped = blocks.groupBy("block")
     anchors = grouped.applyInArrow(_anchors, "key long, block int")
     shared = shared_keys(anchors).groupBy("block")
-    segments = materialize(shared.cogroup(grouped).applyInArrow(
-        _segments, "key long, doc_id long, block int, start long, end long, segment binary"), "repeated_segments")
-    searched = segments.filter("segment is not null").repartition("key").sortWithinPartitions("key").mapInArrow(
+    segments = shared.cogroup(grouped).applyInArrow(
+        _segments, "key long, doc_id long, block int, start long, end long, segment binary")
+    ranges = segments.repartition("key").sortWithinPartitions("key").mapInArrow(
         _search, "doc_id long, block int, start long, end long")
-    ranges = searched.unionByName(segments.filter("segment is null").select("doc_id", "block", "start", "end"))
     return ranges.groupBy("block").cogroup(grouped).applyInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
