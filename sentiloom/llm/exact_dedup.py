@@ -1,14 +1,13 @@
 """Exact deduplication that only moves rows which may repeat.
 
-The first pass sets, for every text hash, ``PROBES`` positions of a counting
+The first pass sets, for every text hash, a few positions of a counting Bloom
 filter and keeps the positions hit more than once.  In the second pass a row
 whose positions are all among them possibly repeats: only such rows are
 shuffled and grouped by digest.  The rest are unique for certain and pass
 straight through, text and all.
 
-The filter takes 16 bits for each row up to ``MAX_FILTER_BITS`` (32 MB), which
-bounds what every executor receives.  With more rows the filter gets fuller
-and more unique rows are shuffled; results stay the same.
+The filter is of bounded size; with very many rows it lets more unique ones be
+shuffled, and results stay the same.
 """
 
 from __future__ import annotations
@@ -16,12 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiloom.llm.key_filter import key_filter
 from sentiloom.session import materialize, read_table
 
-PROBES = 3
-BITS_PER_ROW = 16
-MAX_FILTER_BITS = 1 << 28
-
 
 def normalised_digest(text: str) -> Column:
     """SHA-256 of the text with each run of white space turned into one space; null counts as empty."""
@@ -29,21 +25,6 @@ def normalised_digest(text: str) -> Column:
     return F.sha2(spaced.cast("binary"), 256)
 
 
-def _positions(n_bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64("text_sha256", F.lit(probe)), F.lit(n_bits)) for probe in range(PROBES)]
-
-
-def _repeated_positions(rows: DataFrame, n_bits: int) -> Column:
-    """The filter as an array of 64-bit words: a bit is set if several rows hit it."""
-    hit = rows.select(F.explode(F.array(*_positions(n_bits))).alias("position"))
-    repeated = hit.groupBy("position").count().filter("count > 1")
-    words = repeated.groupBy(F.expr("position div 64").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(position % 64 as int))")).alias("bits"))
-    every = rows.sparkSession.range(n_bits // 64).withColumnRenamed("id", "word").join(words, "word", "left")
-    filled = every.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("all"))
-    return filled.select(F.col("all.bits")).scalar()
-
-
 def exact_groups(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The input rows with ``keep_id``, ``group_size`` and ``kept``, grouped by ``text_sha256``.
 
@@ -52,13 +33,7 @@ def exact_groups(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     written once to the shared folder, so both passes see the same ones.
     """
     rows = materialize(rows.drop("keep_id", "group_size", "kept"), "digested_texts")
-    wanted = min(MAX_FILTER_BITS, max(64, BITS_PER_ROW * rows.count()))
-    n_bits = 1 << (wanted - 1).bit_length()
-    repeated = _repeated_positions(rows, n_bits)
-    may_repeat = F.lit(True)
-    for position in _positions(n_bits):
-        word = F.get(repeated, F.floor(position / 64).cast("int"))
-        may_repeat &= F.getbit(word, F.pmod(position, F.lit(64)).cast("int")) == 1
+    may_repeat = key_filter(rows, "text_sha256", hits=2)
 
     alone = rows.filter(~may_repeat).withColumns(
         {"keep_id": F.col(id_column), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiloom.llm.key_filter import key_filter
 from sentiloom.llm.overlap_search import linked_groups
 from sentiloom.llm.wordhash import batches, mix, shingle_sets
 from sentiloom.operators.graph import connected_components
@@ -130,8 +131,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     best = F.min(F.struct("node", "bands", "n_shingles"))
     classes = sketches.filter("set_id is not null").groupBy("set_id").agg(best.alias("best")).select("best.*")
-    tasks = _search_tasks(_families(classes), classes.select("node", "n_shingles"))
-    grouped = rows.select("node", "text").join(tasks, "node")
+    tasks = materialize(_search_tasks(_families(classes), classes.select("node", "n_shingles")), "search_tasks")
+    grouped = rows.select("node", "text").filter(key_filter(tasks, "node")).join(tasks, "node")
     links = grouped.groupBy("task").applyInArrow(_search(words, percent), "src long, dst long")
     components = connected_components(links)
 
@@ -155,5 +156,6 @@ def keep_one_per_component(docs: DataFrame) -> DataFrame:
     Of rows that repeat the staying id, one stays.  Rows without an id all stay.
     """
     found = jaccard_components(docs)
-    gone = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    gone = materialize(found.filter("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
+    may_go = F.col("doc_id").isNotNull() & key_filter(gone, "doc_id")
+    return docs.filter(~may_go).unionByName(docs.filter(may_go).join(gone, "doc_id", "left_anti").select(docs.columns))
