@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 REFERENCE_DATE = "2024-08-03"
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-# Offsets beyond this many days fall outside the date range and give null.
-_MAX_DAYS = 3_000_000
+# Days are counted in 32-bit integers; offsets that overflow them give null.
+_MAX_DAYS = 2**31 - 1
 
 
 def resolve_date(c: Column | str, reference_date: str | _dt.date = REFERENCE_DATE) -> Column:

@@ -38,17 +38,31 @@ def fit_term_weights(train: DataFrame, tokens: str = "tokens", num_features: int
     ]).fit(train)
 
 
-def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str = "Sentiment") -> PipelineModel:
+def class_thresholds(train: DataFrame, label: str = "Sentiment") -> list[float] | None:
+    """Thresholds that undo the oversampling of negative rows when a class is chosen.
+
+    A model fitted on balanced rows overrates the class that was repeated;
+    dividing its probability by the number of repeats restores the true odds.
+    Null if only one class is present.
+    """
+    counts = {int(r[label]): r["count"] for r in train.groupBy(label).count().collect()}
+    if not counts.get(0) or not counts.get(2):
+        return None
+    return [float(max(1, counts[2] // counts[0])), 1.0, 1.0]
+
+
+def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str = "Sentiment",
+                     thresholds: list[float] | None = None) -> PipelineModel:
     """Assemble features unscaled and fit a default multinomial logistic regression."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(feature_cols), outputCol="combinedFeatures"),
         LogisticRegression(featuresCol="combinedFeatures", labelCol=label, maxIter=100,
-                           regParam=0.0, tol=1e-6, family="multinomial"),
+                           regParam=0.0, tol=1e-6, family="multinomial", thresholds=thresholds),
     ]).fit(train)
 
 
 def train_classifiers(train: DataFrame, feature_sets: dict[str, Sequence[str]],
-                      label: str = "Sentiment") -> dict[str, PipelineModel]:
+                      label: str = "Sentiment", thresholds: list[float] | None = None) -> dict[str, PipelineModel]:
     """Fit one model per feature set, concurrently.
 
     Each optimiser iteration is a small job; submitting the fits from
@@ -56,7 +70,7 @@ def train_classifiers(train: DataFrame, feature_sets: dict[str, Sequence[str]],
     running one after another (as ``CrossValidator(parallelism=...)`` does).
     """
     with ThreadPoolExecutor(max_workers=max(1, len(feature_sets))) as pool:
-        futures = {name: pool.submit(train_classifier, train, cols, label) for name, cols in feature_sets.items()}
+        futures = {name: pool.submit(train_classifier, train, cols, label, thresholds) for name, cols in feature_sets.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

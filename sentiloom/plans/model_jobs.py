@@ -148,7 +148,8 @@ def _fit_models(spark: SparkSession, data_dir: str):
     balanced, size = features.oversample_with_size(weights.transform(train), "Sentiment", 2, 0)
     balanced = balanced.repartition(modelling.fit_partitions(size)).persist()
     try:
-        models = modelling.train_classifiers(balanced, modelling.FEATURE_SETS)
+        models = modelling.train_classifiers(
+            balanced, modelling.FEATURE_SETS, thresholds=modelling.class_thresholds(train))
     finally:
         balanced.unpersist()
     return weights, models, weights.transform(test), index, base

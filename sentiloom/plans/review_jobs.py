@@ -141,8 +141,12 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct review text with whole shorthand tokens expanded."""
-    lookup = T.map_literal(inputs.abbreviation_map(spark, data_dir))
-    return _text_rule(spark, data_dir, "Review", lambda c: T.expand_abbreviations(c, lookup))
+    lookup = inputs.abbreviation_lookup(spark, data_dir)
+    if isinstance(lookup, DataFrame):
+        tokens = _text_rule(spark, data_dir, "Review", T.split_tokens)
+        expanded = normalize.replace_tokens_by_join(tokens, "input", "output", lookup, "original", "translation", "output")
+        return expanded.withColumn("output", F.array_join("output", " "))
+    return _text_rule(spark, data_dir, "Review", lambda c: T.expand_abbreviations(c, T.map_literal(lookup)))
 
 
 def map_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +163,12 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct cleaned review's tokens mapped to noun lemmas."""
-    lookup = T.map_literal(inputs.lemma_map(spark, data_dir))
+    lookup = inputs.lemma_lookup(spark, data_dir)
     values = inputs.cleaned_reviews(spark, data_dir).select(F.col("Review").alias("input")).distinct()
-    return values.select("input", T.replace_tokens(T.tokenize("input"), lookup).alias("lemmas"))
+    tokens = values.select("input", T.tokenize("input").alias("lemmas"))
+    if isinstance(lookup, DataFrame):
+        return normalize.replace_tokens_by_join(tokens, "input", "lemmas", lookup, "form", "lemma", "lemmas")
+    return tokens.withColumn("lemmas", T.replace_tokens(F.col("lemmas"), T.map_literal(lookup)))
 
 
 def token_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +218,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     translated = spark.read.parquet(translated_path)
     normalised = normalize.normalize_text(
         translated, None,
-        inputs.abbreviation_map(spark, data_dir), inputs.emoji_pairs(spark, data_dir),
+        inputs.abbreviation_lookup(spark, data_dir), inputs.emoji_pairs(spark, data_dir),
     )
     path = new_output_dir(spark, "normalized_reviews")
     normalised.write.parquet(path)

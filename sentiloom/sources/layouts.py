@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import format_date
-from sentiloom.functions.jsontext import int_field, json_number, json_object_text, json_string, string_field
+from sentiloom.functions.jsontext import int_field, is_one_value, json_number, json_object_text, json_string, string_field
 from sentiloom.functions.jsontext import json_object as parse_json_object
 from sentiloom.operators.ordering import dense_index
 
-DATE_PREFIX = "^(\\d{4}-\\d{2}-\\d{2})( .*)?$"
+DATE_PREFIX = "^(\\d{4}-\\d{2}-\\d{2})( \\d{1,2}:\\d{2}.*)?\\z"
 
 # --- key-value records ------------------------------------------------------------
 
@@ -53,7 +53,7 @@ def kv_import(records: DataFrame, num_rows: int, prefix: str = "row", key: str =
     idx = F.regexp_extract(F.col(key), pattern, 1).try_cast("bigint")
     selected = records.filter(F.col(key).rlike(pattern)).withColumn("idx", idx).filter(
         F.col("idx").isNotNull() & (F.col("idx") < F.lit(num_rows)))
-    is_object = F.json_object_keys(F.col(value)).isNotNull()
+    is_object = F.json_object_keys(F.col(value)).isNotNull() & is_one_value(F.col(value))
     parsed = selected.withColumn("_ok", is_object).withColumn(
         "_j", F.from_json(F.col(value), "Name STRING, Review STRING, SkuInfo STRING, Date STRING, StarCount INT"))
     good = parsed.filter("_ok")
