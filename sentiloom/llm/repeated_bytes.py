@@ -11,6 +11,9 @@ group of equal strings with all their occurrences.  Groups whose members all
 follow the same byte are skipped beforehand, as the group one byte to the left
 covers them.  An occurrence is removed if its group has one in a document with a
 smaller id.
+
+Texts that a document with a smaller id holds as a whole lose every byte.  Their
+digests tell, so they are settled before any text is shuffled.
 """
 
 from __future__ import annotations
@@ -22,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentiloom.llm.key_filter import key_filter
 from sentiloom.llm.text_blocks import NO_ID, document_blocks, shared_keys
 from sentiloom.llm.wordhash import batches, mix, span_hashes
-from sentiloom.session import read_table
+from sentiloom.session import materialize, read_table
 
 LENGTH = 50
 ANCHOR = 26
@@ -32,9 +36,10 @@ KEY_BITS = 48
 """Bits kept of an anchor's hash, as every anchor of the corpus is shuffled; a clash only adds a candidate."""
 SEARCH_BYTES = 1 << 20
 
-_SEGMENT = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("block", pa.int32()), ("start", pa.int64()),
-                      ("end", pa.int64()), ("segment", pa.binary())])
-_RANGE = pa.schema([("doc_id", pa.int64()), ("block", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
+# ``row`` is a text's place in its block, ordered by id and text.
+_SEGMENT = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("block", pa.int32()), ("row", pa.int32()),
+                      ("start", pa.int64()), ("end", pa.int64()), ("segment", pa.binary())])
+_RANGE = pa.schema([("block", pa.int32()), ("row", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
 
 
 def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -61,6 +66,10 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return least[begins] & ((1 << KEY_BITS) - 1), owner, begins - offsets[owner], ends + LENGTH - offsets[owner]
 
 
+def _ordered(group: pa.Table) -> pa.Table:
+    return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def _runs(group: pa.Table) -> Iterator[tuple[slice, list[bytes], tuple]]:
     texts = group.column("text").to_pylist()
     for part in batches([len(t) for t in texts]):
@@ -77,6 +86,7 @@ def _segments(shared: pa.Table, group: pa.Table) -> pa.Table:
     """Segments under shared anchors; ranges without one repeat an earlier document of the block."""
     if not len(group):
         return _SEGMENT.empty_table()
+    group = _ordered(group)
     ids = group.column("doc_id").to_numpy()
     found = [(key, part.start + owner, start, end) for part, _, (key, owner, start, end) in _runs(group)]
     key, row, start, end = (np.concatenate(column) for column in zip(*found, strict=True))
@@ -99,7 +109,7 @@ def _segments(shared: pa.Table, group: pa.Table) -> pa.Table:
     bodies = [None if done else s for s, done in zip(segments, settled, strict=True)]
     # Nothing is left to search for settled ranges; any key will do, so they are spread evenly.
     key[settled] = mix((ids[row] + start)[settled].astype(np.uint64)).view(np.int64)
-    return pa.table([key, ids[row], block, start, end, pa.array(bodies, pa.binary())], schema=_SEGMENT)
+    return pa.table([key, ids[row], block, row.astype(np.int32), start, end, pa.array(bodies, pa.binary())], schema=_SEGMENT)
 
 
 def covered_lengths(segments: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,7 +189,8 @@ def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def solve(table: pa.Table) -> pa.RecordBatch:
-        owners, block, start, end = (table.column(name).to_numpy() for name in _RANGE.names)
+        owners = table.column("doc_id").to_numpy()
+        block, place, start, end = (table.column(name).to_numpy() for name in _RANGE.names)
         settled = table.column("segment").is_null().to_numpy()
         open_rows = np.flatnonzero(~settled)
         segments = table.column("segment").drop_null().to_pylist()
@@ -187,7 +198,7 @@ def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = open_rows[segment]
         begin = start[row] + begin
         return pa.record_batch([np.concatenate(pair) for pair in (
-            (owners[settled], owners[row]), (block[settled], block[row]),
+            (block[settled], block[row]), (place[settled], place[row]),
             (start[settled], begin), (end[settled], begin + length))], schema=_RANGE)
 
     for batch in rows:
@@ -205,13 +216,13 @@ def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _remove(ranges: pa.Table, group: pa.Table) -> pa.Table:
     removed: dict[int, list[tuple[int, int]]] = {}
-    for doc_id, start, end in zip(*(ranges.column(c).to_pylist() for c in ("doc_id", "start", "end")), strict=True):
-        removed.setdefault(doc_id, []).append((start, end))
-    rows = []
-    for doc_id, text in zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist(), strict=True):
+    for row, start, end in zip(*(ranges.column(c).to_pylist() for c in ("row", "start", "end")), strict=True):
+        removed.setdefault(row, []).append((start, end))
+    rows, group = [], _ordered(group)
+    for row, (doc_id, text) in enumerate(zip(group.column("doc_id").to_pylist(), group.column("text").to_pylist(), strict=True)):
         kept, upto, spans = [], 0, 0
         begin = -1
-        for start, end in sorted(removed.get(doc_id, ())):
+        for start, end in sorted(removed.get(row, ())):
             if start > upto or begin < 0:
                 kept.append(text[upto:start])
                 spans, begin = spans + 1, start
@@ -225,24 +236,45 @@ def _remove(ranges: pa.Table, group: pa.Table) -> pa.Table:
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to search, and (doc_id, n_bytes) of those whose whole text a smaller id has."""
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumns({
+        "order": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+        "digest": F.when(F.octet_length("text") >= LENGTH, digest)})
+    digests = materialize(texts.filter(F.octet_length("text") >= LENGTH).select(
+        "doc_id", "order", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "text_digests")
+    first = digests.groupBy("digest").agg(F.min("order").alias("first"), F.max("order").alias("last")).filter("first < last")
+    copies = materialize(digests.join(first, "digest").filter("order > first"), "whole_copies")
+
+    may_go = F.col("digest").isNotNull() & F.coalesce(key_filter(copies, "digest"), F.lit(False))
+    checked = texts.filter(may_go).join(
+        copies.select("digest", "order").distinct(), ["digest", "order"], "left_anti")
+    return (texts.filter(~may_go).select("doc_id", "text").unionByName(checked.select("doc_id", "text")),
+            copies.select("doc_id", "n_bytes"))
+
+
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
     Removed is each byte within a string of 50 bytes that also starts in a
     document with a smaller id, judged on the input.  A null text is empty.
-    Rows without an id count as one document after all others; so do rows that
-    repeat an id, and what is removed from one of them is removed from each.
+    Rows without an id count as one document after all others, and rows that
+    repeat an id as one document: they lose nothing to each other.
     """
-    blocks = document_blocks(docs)
+    searched, copies = _split_copies(docs)
+    blocks = document_blocks(searched)
     grouped = blocks.groupBy("block")
     anchors = grouped.applyInArrow(_anchors, "key long, block int")
     shared = shared_keys(anchors).groupBy("block")
     segments = shared.cogroup(grouped).applyInArrow(
-        _segments, "key long, doc_id long, block int, start long, end long, segment binary")
+        _segments, "key long, doc_id long, block int, row int, start long, end long, segment binary")
     ranges = segments.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _search, "doc_id long, block int, start long, end long")
-    return ranges.groupBy("block").cogroup(grouped).applyInArrow(
+        _search, "block int, row int, start long, end long")
+    left = ranges.groupBy("block").cogroup(grouped).applyInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.unionByName(copies.select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"),
+                                          F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept")))
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:

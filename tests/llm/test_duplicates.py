@@ -32,6 +32,7 @@ def corpus():
                 words[5:5] = passage
             rows.append((100 + len(rows), " ".join(words)))
     rows += [(500 + i, " ".join(prose(rng, 8))) for i in range(10)] + [(700 + i, "one copy of many " * 9) for i in range(20)]
+    rows += [(705, "one copy of many " * 9), (None, "one copy of many " * 9), (None, "an end without an id, twice over " * 2)] * 2
     rng.shuffle(rows)
     return rows
 
@@ -88,12 +89,12 @@ def covered(rows):
 @pytest.mark.parametrize("search_bytes", [1 << 20, 2000])
 def test_removed_bytes_equal_a_search_of_all_strings(spark, docs, monkeypatch, search_bytes):
     monkeypatch.setattr(repeated_bytes, "SEARCH_BYTES", search_bytes)
-    rows = [r for r in corpus() if r[0] != 10]
+    rows = corpus()
     found = {}
-    for r in without_repeated_bytes(docs.filter("doc_id is null or doc_id <> 10")).collect():
+    for r in without_repeated_bytes(docs).collect():
         found.setdefault(float("inf") if r["doc_id"] is None else r["doc_id"], []).append(
             (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])))
-    assert found == covered(rows)
+    assert {i: sorted(texts) for i, texts in found.items()} == {i: sorted(texts) for i, texts in covered(rows).items()}
     assert without_repeated_bytes(docs.limit(0)).count() == 0
 
 
