@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text as T
-from sentiloom.functions.hashing import NUM_FEATURES, term_buckets
 from sentiloom.functions.labels import NEGATIVE, POSITIVE, sentiment
 from sentiloom.operators.normalize import replace_tokens_by_join
 from sentiloom.operators.ordering import dense_index
 
+NUM_FEATURES = 10_000
 MISSING_CATEGORY = "(missing)"
 SPLIT_SEED = 30
 TRAIN_WEIGHT = 0.7
@@ -119,12 +120,18 @@ def lemmatize(rows: DataFrame, tokens: str, lemmas: Mapping[str, str] | DataFram
 
 def hashed_term_frequency(rows: DataFrame, tokens: str = "tokens", key: str = "review_id",
                           num_features: int = NUM_FEATURES) -> DataFrame:
-    """(key, bucket, tf): tokens of each row counted per hashed bucket."""
-    return (
-        rows.select(key, F.explode(term_buckets(tokens, num_features)).alias("bucket"))
-        .groupBy(key, "bucket")
-        .agg(F.count("*").cast("double").alias("tf"))
-    )
+    """(key, bucket, tf): tokens of each row counted per hashed bucket.
+
+    The vector's buckets and counts become columns by way of its JSON form,
+    which stays in the JVM.  Rows that share a key are counted together.
+    """
+    ready = rows.select(key, F.coalesce(tokens, F.array().cast("array<string>")).alias("_tokens"))
+    hashed = HashingTF(inputCol="_tokens", outputCol="_terms", numFeatures=num_features).transform(ready)
+    terms = F.from_json(F.to_json(F.struct("_terms")), "_terms struct<indices: array<int>, values: array<double>>")
+    # The outer form keeps the optimiser from hashing once more to drop empty rows first.
+    counts = hashed.select(key, terms["_terms"].alias("_terms")).select(
+        key, F.inline_outer(F.arrays_zip("_terms.indices", "_terms.values")).alias("bucket", "tf"))
+    return counts.filter("bucket is not null").groupBy(key, "bucket").agg(F.sum("tf").alias("tf"))
 
 
 def fit_idf(tf: DataFrame, documents: int) -> DataFrame:

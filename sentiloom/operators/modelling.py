@@ -16,7 +16,7 @@ from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiloom.functions.hashing import NUM_FEATURES
+from sentiloom.operators.features import NUM_FEATURES
 
 # Rows per task for iterative fitting: every optimiser iteration is one job,
 # so tasks are sized by rows rather than fixed in number.

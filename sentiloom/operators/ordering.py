@@ -4,15 +4,15 @@
 Here rows are range-partitioned and sorted on the ordering keys, the sorted
 result is written out once (so recomputation after a lost executor cannot
 reorder it), each partition is counted, and each row gets its partition's offset plus
-its place inside the partition.  Only one count per partition reaches the
-driver.
+its place inside the partition.  The offsets are a table of one row per
+partition, which is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiloom.session import materialize
@@ -28,7 +28,6 @@ def dense_index(
 
     ``order`` must be a total order (end it with a unique key).
     """
-    spark = df.sparkSession
     # Without an explicit count, adaptive execution sizes the range partitions
     # from the data (coalescing neighbours keeps them in order).
     ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
@@ -36,15 +35,8 @@ def dense_index(
     tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense_index")
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(pid, _LOCAL_BITS)
-    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("_n")).collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
-        running += row["_n"]
-    if offsets:
-        offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-        base = F.element_at(offset_map, pid)
-    else:
-        base = F.lit(0)
-    return tagged.withColumn(out, (base + local + F.lit(start)).cast("bigint")).drop("_mid")
+    counts = tagged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    placed = tagged.withColumn("_pid", pid).join(F.broadcast(offsets), "_pid")
+    return placed.withColumn(out, (F.col("_base") + local + F.lit(start)).cast("bigint")).drop("_mid", "_pid", "_base")

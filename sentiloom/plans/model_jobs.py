@@ -93,10 +93,10 @@ def hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF over all training-set rows; the fitted weights are persisted.
 
-    Term counts are written once and read back, so hashing runs a single
-    time although counts feed both the fit and its application.
+    Tokens and term counts are written once and read back, so neither the text
+    rules nor hashing run again for the fit, its application and the row count.
     """
-    rows = training_tokens(spark, data_dir).select("review_id", "tokens")
+    rows = materialize(training_tokens(spark, data_dir).select("review_id", "tokens"), "training_tokens")
     tf = materialize(features.hashed_term_frequency(rows), "term_counts")
     documents = rows.count()
     weights_path = new_output_dir(spark, "term_weights")
@@ -108,7 +108,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero slots of each training row's vector [tfidf, token count, variant index]."""
     rows, _, base = _materialised_training_set(spark, data_dir)
     documents = rows.count()
-    tf = features.hashed_term_frequency(rows)
+    tf = materialize(features.hashed_term_frequency(rows), "term_counts")
     weights = features.fit_idf(tf, documents)
     return features.assemble_slots(rows, features.apply_idf(tf, weights, documents))
 

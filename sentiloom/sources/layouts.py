@@ -139,7 +139,7 @@ def wide_cells(rows: DataFrame, key: str = "review_id", keep: tuple[str, ...] =
     values = {
         "Review": F.col("Review"),
         "Sentiment": F.col("Sentiment").cast("string"),
-        "SkuInfo_index": F.col("SkuInfo_index").cast("string"),
+        "SkuInfo_index": F.col("SkuInfo_index").cast("decimal(38,1)").cast("string"),  # never in scientific notation
         "tokens": F.array_join("tokens", ","),
         "number_of_tokens": F.col("number_of_tokens").cast("string"),
     }

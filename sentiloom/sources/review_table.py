@@ -24,13 +24,15 @@ from sentiloom.streaming.reviews import review_digest
 
 TABLE_SCHEMA = ("_k STRING, review_id BIGINT, Name STRING, Review STRING, SkuInfo STRING, "
                 "DateText STRING, StarCount INT")
+LOADED_SCHEMA = "source_file STRING, v INT"
 
 
 def _committed(spark: SparkSession, root: str) -> int:
     """Number of the last commit, -1 before the first."""
     if not path_exists(spark, f"{root}/loaded"):
         return -1
-    top = spark.read.parquet(f"{root}/loaded").agg(F.max("v")).first()[0]
+    # With a declared schema, a first commit that stopped before its files were written reads as none.
+    top = spark.read.schema(LOADED_SCHEMA).parquet(f"{root}/loaded").agg(F.max("v")).first()[0]
     return -1 if top is None else int(top)
 
 
@@ -39,7 +41,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
     version = _committed(spark, root)
     fresh = batch
     if version >= 0:
-        loaded = spark.read.parquet(f"{root}/loaded").filter(F.col("v") <= version).select("source_file")
+        loaded = spark.read.schema(LOADED_SCHEMA).parquet(f"{root}/loaded").filter(F.col("v") <= version).select("source_file")
         fresh = batch.join(loaded, "source_file", "left_anti")
     files = fresh.select("source_file").distinct()
     if files.limit(1).count() == 0:

@@ -3,15 +3,16 @@
 import datetime as dt
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text as T
 from sentiloom.functions.dates import resolve_date
-from sentiloom.functions.hashing import term_bucket
 from sentiloom.functions.jsontext import json_object_text, json_string
 from sentiloom.functions.labels import sentiment
+from sentiloom.operators import features
 
 
 def one_col(spark, values, expr, typ="string"):
@@ -81,21 +82,26 @@ def test_sentiment_labels(spark):
     assert got == [2, 2, 1, 0, 0, 0, 0]
 
 
-def test_hashing_matches_hashing_tf(spark):
-    from pyspark.ml.feature import HashingTF
+def test_term_counts_and_weights_equal_spark_ml(spark):
+    from pyspark.ml.feature import IDF, HashingTF
 
-    words = ["", "a", "ab", "abc", "abcd", "abcde", "naïve", "😀", "mask", "straps", "x" * 37]
-    df = spark.createDataFrame([(i, [w]) for i, w in enumerate(words)], "i int, t array<string>")
-    vec = HashingTF(inputCol="t", outputCol="v", numFeatures=10000).transform(df).orderBy("i").collect()
-    assert [int(r["v"].indices[0]) for r in vec] == [term_bucket(w) for w in words]
+    texts = [["good", "mask", "good"], ["naïve", "😀", "", "mask"], [], ["x" * 37, "good"]]
+    df = spark.createDataFrame(list(enumerate(texts)), "review_id int, tokens array<string>")
+    hashed = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=10000).transform(df)
+    weighed = IDF(inputCol="tf", outputCol="tfidf").fit(hashed).transform(hashed).collect()
+    entries = lambda name: {(r["review_id"], int(i)): v for r in weighed for i, v in zip(r[name].indices, r[name].values, strict=True)}
+    tf = features.hashed_term_frequency(df)
+    assert {(r["review_id"], r["bucket"]): r["tf"] for r in tf.collect()} == entries("tf")
+    tfidf = features.apply_idf(tf, features.fit_idf(tf, len(texts)), len(texts)).collect()
+    assert {(r["review_id"], r["bucket"]): r["tfidf"] for r in tfidf} == pytest.approx(entries("tfidf"))
 
 
-def test_term_buckets_udf_matches_python(spark):
-    from sentiloom.functions.hashing import term_buckets
+def test_character_references_decode(spark):
+    from sentiloom.operators.extract import element_text
 
-    words = ["good", "", "naïve", "qu€ck"]
-    df = spark.createDataFrame([(words,)], "t array<string>")
-    assert df.select(term_buckets("t")).first()[0] == [term_bucket(w) for w in words]
+    texts = {"caf&eacute;&hellip;": "café…", "&#9999999;&#x110000;&#0;&#xD800;": "\ufffd" * 4, "&#128512;&#x1F600;&#0065;": "😀😀A",
+             "a &unknown; b & c &amp;lt; &frac12;": "a &unknown; b & c &lt; ½", "&#99999999999999999999;": "\ufffd"}
+    assert one_col(spark, list(texts), element_text, "string") == list(texts.values())
 
 
 text_strategy = st.text(alphabet=st.characters(min_codepoint=0, max_codepoint=0x1F9FF, exclude_categories=("Cs",)),
