@@ -114,19 +114,21 @@ def expand_abbreviations(c: Column | str, lookup: Column) -> Column:
     return F.array_join(replace_tokens(split_tokens(c), lookup), " ")
 
 
-def map_emoji(c: Column | str, ordered_pairs: Sequence[tuple[str, str]]) -> Column:
+def map_emoji(c: Column | str, ordered_pairs: Sequence[tuple[str, str]] | Column) -> Column:
     """Apply literal replacements in order, then delete every non-ASCII character.
 
-    Pure-ASCII text skips the replacement loop entirely.
+    The pairs may also be an array column of structs with ``emoji`` and
+    ``replacement``.  Pure-ASCII text skips the replacement loop entirely.
     """
-    entries = F.array(
+    listed = isinstance(ordered_pairs, Column)
+    entries = ordered_pairs if listed else F.array(
         *[F.struct(F.lit(e).alias("emoji"), F.lit(r).alias("replacement")) for e, r in ordered_pairs]
     )
     non_ascii = "[^\\x00-\\x7F]"
 
     def apply(text: Column) -> Column:
         replaced = text
-        if ordered_pairs:
+        if listed or ordered_pairs:
             replaced = F.aggregate(
                 entries, text, lambda acc, x: F.replace(acc, x["emoji"], x["replacement"])
             )
@@ -158,14 +160,6 @@ def row_digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)
 
 
-def count_occurrences(c: Column | str, needle: str) -> Column:
-    """Non-overlapping occurrences of a literal substring, left to right."""
-    text = _col(c)
-    if not needle:
-        return F.lit(0)
-    return F.regexp_count(text, F.lit(_quote(needle)))
-
-
 def _quote(literal: str) -> str:
     """Java regex quoting of a literal."""
     return "\\Q" + literal.replace("\\E", "\\E\\\\E\\Q") + "\\E"

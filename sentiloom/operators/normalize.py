@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text as T
@@ -87,7 +87,7 @@ def normalize_text(
     cleaned: DataFrame,
     translations: DataFrame | None,
     abbreviations: Mapping[str, str] | DataFrame,
-    emoji_pairs: Sequence[tuple[str, str]],
+    emoji_pairs: Sequence[tuple[str, str]] | Column,
     sentinel: str = TRANSLATION_ERROR,
     keep_translation_flag: bool = False,
 ) -> DataFrame:
@@ -100,7 +100,8 @@ def normalize_text(
     missing or the (lower-cased) translator error message are dropped.
     ``translations=None`` means the variant text is already translated.
     ``abbreviations`` is a dict for a small table, or a DataFrame of
-    ``(original, translation)`` with one row per original for a large one.
+    ``(original, translation)`` with one row per original for a large one;
+    ``emoji_pairs`` is a list of pairs, or an array column for a long one.
     """
     if translations is not None:
         translated = translate_column(cleaned, translations, "SkuInfo", flag="translated")
@@ -115,6 +116,8 @@ def normalize_text(
     else:
         expanded = T.expand_abbreviations(T.strip_numeric_words(T.lowercase("Review")),
                                           T.map_literal(dict(abbreviations)))
+    if isinstance(emoji_pairs, Column):  # a subquery may only stand in a column of its own
+        translated, emoji_pairs = translated.withColumn("_emoji", emoji_pairs), F.col("_emoji")
     review = T.map_emoji(T.strip_punctuation(expanded), emoji_pairs)
     extra = ["translated"] if keep_translation_flag else []
     # Empty texts are dropped after a generator, which filters cannot be

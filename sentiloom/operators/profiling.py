@@ -130,31 +130,22 @@ def duplicate_review_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def emoji_usage(reviews: DataFrame, emoji_pairs: Sequence[tuple[int, str]], column: str = "Review") -> DataFrame:
+def emoji_usage(reviews: DataFrame, emoji: DataFrame, column: str = "Review") -> DataFrame:
     """Per emoji entry: reviews containing it and non-overlapping occurrences.
 
-    One pass over the reviews computes every entry's count as a column of a
-    single aggregate; the result is then unpivoted to one row per entry.
+    Every review names the entries that it contains; these are counted by
+    position before they are shuffled.
     """
-    spark = reviews.sparkSession
-    if not emoji_pairs:
-        return spark.createDataFrame([], "position INT, emoji STRING, reviews BIGINT, occurrences BIGINT")
-    aggs = []
-    for i, (_, emoji) in enumerate(emoji_pairs):
-        occ = T.count_occurrences(column, emoji)
-        aggs.append(F.count_if(occ > 0).alias(f"r{i}"))
-        aggs.append(F.coalesce(F.sum(occ), F.lit(0)).cast("bigint").alias(f"o{i}"))
-    totals = reviews.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(pos).cast("int").alias("position"), F.lit(emoji).alias("emoji"),
-                F.col(f"r{i}").cast("bigint").alias("reviews"), F.col(f"o{i}").alias("occurrences"),
-            )
-            for i, (pos, emoji) in enumerate(emoji_pairs)
-        ]
-    )
-    return totals.select(F.inline(entries))
+    entries = emoji.filter("emoji <> ''").agg(F.collect_list(F.struct("position", "emoji"))).scalar()
+    # The outer form keeps the optimiser from searching the text once more to drop reviews without emoji.
+    held = reviews.select(F.col(column).alias("text"), entries.alias("entries")).select(
+        "text", F.explode_outer(F.filter("entries", lambda e: F.contains(F.col("text"), e["emoji"]))).alias("e"))
+    taken_out = F.length("text") - F.length(F.replace("text", F.col("e.emoji")))
+    counts = held.filter("e is not null").groupBy(F.col("e.position").alias("position")).agg(
+        F.count("*").alias("reviews"), F.sum((taken_out / F.length("e.emoji")).cast("bigint")).alias("occurrences"))
+    return emoji.select(F.col("position").cast("int").alias("position"), "emoji").join(counts, "position", "left").select(
+        "position", "emoji", F.coalesce("reviews", F.lit(0)).alias("reviews"),
+        F.coalesce("occurrences", F.lit(0)).alias("occurrences"))
 
 
 def token_hits(tokens_df: DataFrame, tokens: str, keys: DataFrame, key: str, alias: str = "hits") -> DataFrame:

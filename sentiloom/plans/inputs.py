@@ -7,7 +7,7 @@ after a bounded row count (see :mod:`sentiloom.operators.lookups`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.operators import cleaning, lookups, normalize
@@ -64,10 +64,13 @@ def emoji_pairs(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
     return lookups.collect_pairs(table, "emoji", "replacement", order_by="position")
 
 
-def emoji_positions(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
-    """(position, emoji) of the emoji table in position order."""
-    table = read_table(spark, data_dir, "emoji_map")
-    return lookups.collect_pairs(table, "position", "emoji", order_by="position")
+def emoji_lookup(spark: SparkSession, data_dir: str) -> list[tuple[str, str]] | Column:
+    """The ordered emoji replacements inlined when few, else as an array that Spark sends to its tasks."""
+    try:
+        return emoji_pairs(spark, data_dir)
+    except lookups.LookupTooLarge:
+        entry = F.struct(F.col("position").isNull(), "position", "emoji", "replacement")
+        return read_table(spark, data_dir, "emoji_map").agg(F.sort_array(F.collect_list(entry))).scalar()
 
 
 def lemma_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -84,7 +87,7 @@ def normalized_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame |
         cleaned if cleaned is not None else cleaned_reviews(spark, data_dir),
         translations(spark, data_dir),
         abbreviation_lookup(spark, data_dir),
-        emoji_pairs(spark, data_dir),
+        emoji_lookup(spark, data_dir),
         keep_translation_flag=keep_translation_flag,
     )
     if materialize:

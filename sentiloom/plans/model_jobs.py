@@ -216,11 +216,10 @@ def load_scoring_model(spark: SparkSession, data_dir: str, model_dir: str | None
     return PipelineModel.load(f"{model_dir}/pipeline"), spark.read.parquet(f"{model_dir}/category_index")
 
 
-def featurise_for_scoring(normalised: DataFrame, index: DataFrame, lemmas: dict[str, str]) -> DataFrame:
+def featurise_for_scoring(normalised: DataFrame, index: DataFrame, lemmas: dict[str, str] | DataFrame) -> DataFrame:
     """Variant index, lemmatised tokens and token count for rows to be scored."""
-    lookup = T.map_literal(lemmas)
     rows = features.apply_category_index(normalised, "SkuInfo", index, "SkuInfo_index")
-    rows = rows.withColumn("tokens", T.replace_tokens(T.tokenize("Review"), lookup))
+    rows = features.lemmatize(rows.withColumn("tokens", T.tokenize("Review")), "tokens", lemmas)
     return rows.withColumn("number_of_tokens", F.size("tokens").cast("int"))
 
 
@@ -228,7 +227,7 @@ def predict_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None
     """Score every normalised review with the persisted model; write JSON Lines."""
     pipeline, index = load_scoring_model(spark, data_dir, model_dir)
     normalised = inputs.normalized_reviews(spark, data_dir)
-    ready = featurise_for_scoring(normalised, index, inputs.lemma_map(spark, data_dir))
+    ready = featurise_for_scoring(normalised, index, inputs.lemma_lookup(spark, data_dir))
     scored = pipeline.transform(ready).select("review_id", "Review", "prediction")
     path = new_output_dir(spark, "predictions")
     scored.write.json(path)

@@ -151,8 +151,11 @@ def expand_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct review text with emoji mapped to words and other non-ASCII removed."""
-    pairs = inputs.emoji_pairs(spark, data_dir)
-    return _text_rule(spark, data_dir, "Review", lambda c: T.map_emoji(c, pairs))
+    pairs = inputs.emoji_lookup(spark, data_dir)
+    if isinstance(pairs, list):
+        return _text_rule(spark, data_dir, "Review", lambda c: T.map_emoji(c, pairs))
+    values = inputs.distinct_column(spark, data_dir, "Review").withColumn("emoji", pairs)
+    return values.select("input", T.map_emoji("input", F.col("emoji")).alias("output"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +221,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     translated = spark.read.parquet(translated_path)
     normalised = normalize.normalize_text(
         translated, None,
-        inputs.abbreviation_lookup(spark, data_dir), inputs.emoji_pairs(spark, data_dir),
+        inputs.abbreviation_lookup(spark, data_dir), inputs.emoji_lookup(spark, data_dir),
     )
     path = new_output_dir(spark, "normalized_reviews")
     normalised.write.parquet(path)
@@ -308,7 +311,7 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str, rsd: float = 0
 def emoji_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per emoji-table entry: reviews containing it and its occurrences."""
     cleaned = inputs.cleaned_reviews(spark, data_dir)
-    return profiling.emoji_usage(cleaned, inputs.emoji_positions(spark, data_dir))
+    return profiling.emoji_usage(cleaned, read_table(spark, data_dir, "emoji_map"))
 
 
 def abbreviation_hits(spark: SparkSession, data_dir: str) -> DataFrame:

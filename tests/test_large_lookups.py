@@ -7,7 +7,7 @@ from sentiloom.operators import lookups
 from sentiloom.plans import inputs, model_jobs, review_jobs
 
 
-@pytest.mark.parametrize("job", [review_jobs.expand_abbreviations, review_jobs.lemmatize, review_jobs.normalize_text])
+@pytest.mark.parametrize("job", [review_jobs.expand_abbreviations, review_jobs.lemmatize, review_jobs.map_emoji, review_jobs.normalize_text])
 def test_joined_lookups_equal_inlined_ones(spark, small_dir, monkeypatch, job):
     rows = lambda: sorted(map(str, job(spark, small_dir).collect()))
     inlined = rows()
@@ -17,6 +17,7 @@ def test_joined_lookups_equal_inlined_ones(spark, small_dir, monkeypatch, job):
 
     monkeypatch.setattr(inputs, "abbreviation_map", too_large)
     monkeypatch.setattr(inputs, "lemma_map", too_large)
+    monkeypatch.setattr(inputs, "emoji_pairs", too_large)
     assert rows() == inlined
 
 
