@@ -4,11 +4,16 @@ Text that repeats itself compresses too well, random text hardly at all.  Both
 the whole document and each fixed chunk of it are compressed with Zstandard, and
 the ratio of compressed to plain bytes must lie within a band.  Short inputs
 compress less, so the bands depend on the number of bytes compressed.
+
+What is usual for a length is measured on the documents themselves: a ratio far
+outside the middle half of all ratios of its length class is rejected.  Fixed
+bands hold besides, also where a class has too few texts to measure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +28,13 @@ CHUNK_BYTES = 4096
 MAX_BAD_CHUNKS = 0.25
 """Share of a document's chunks that may lie outside their band."""
 
+MIN_TEXTS = 100
+"""Length classes with fewer distinct texts have no limits of their own."""
+FENCE = 1.5
+"""How many interquartile ranges a ratio may lie beyond the quartiles."""
+MIN_RANGE = 0.01
+"""Least interquartile range, so that texts much alike do not rule out all others."""
+
 BANDS = (  # fewer bytes than, lowest ratio, highest ratio
     (256, 0.30, 1.10),
     (1024, 0.25, 0.85),
@@ -32,6 +44,10 @@ BANDS = (  # fewer bytes than, lowest ratio, highest ratio
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+Limits = dict[tuple[bool, int], tuple[float, float]]
+"""Lowest and highest ratio by (whether chunks, length class)."""
+_RATIOS = pa.schema([("chunk", pa.bool_()), ("length_class", pa.int32()), ("digest", pa.int64()), ("ratio", pa.float64())])
+
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -68,32 +84,68 @@ def text_counts(texts: list[bytes]) -> list[np.ndarray]:
             np.array([duplicate_lines(t) for t in texts]), n_repeat_words]
 
 
-def in_band(n_bytes: int, ratio: float) -> bool:
+def length_class(n_bytes: int) -> int:
+    """Two classes for each doubling of the length."""
+    return (n_bytes * n_bytes).bit_length()
+
+
+def in_band(n_bytes: int, ratio: float, limits: Limits, chunk: bool) -> bool:
     _, low, high = next(band for band in BANDS if n_bytes < band[0])
-    return low <= ratio <= high
+    least, most = limits.get((chunk, length_class(n_bytes)), (low, high))
+    return max(low, least) <= ratio <= min(high, most)
+
 
+def chunks_of(text: bytes) -> list[bytes]:
+    """Fixed chunks; a last one of less than half the chunk size is left to the whole ratio."""
+    return [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES // 2, CHUNK_BYTES)]
 
-def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of chunks outside their band, and whether both pass.
 
-    A last chunk of less than half the chunk size is left to the whole ratio.
+def _ratios(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(level=3)
+    for batch in rows:
+        found = [(chunk, length_class(len(piece)), int.from_bytes(blake2b(piece, digest_size=8).digest(), "little", signed=True),
+                  round(len(compressor.compress(piece)) / len(piece), 4))
+                 for text in batch.column("text").to_pylist() if text
+                 for chunk, pieces in ((False, [text]), (True, chunks_of(text))) for piece in pieces]
+        columns = zip(*found, strict=True) if found else [[]] * 4
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, _RATIOS.types, strict=True)], schema=_RATIOS)
+
+
+def ratio_limits(docs: DataFrame) -> Limits:
+    """Lowest and highest usual ratio by length class, of whole texts and of chunks.
+
+    Copies of a text count once, so a text that is repeated often does not set the limits.
     """
+    ratios = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(
+        _ratios, "chunk boolean, length_class int, digest long, ratio double").dropDuplicates()
+    quartiles = ratios.groupBy("chunk", "length_class").agg(
+        F.count("*").alias("n"), F.percentile("ratio", F.array(F.lit(0.25), F.lit(0.75))).alias("middle"))
+    limits = {}
+    for row in quartiles.filter(F.col("n") >= MIN_TEXTS).collect():
+        low, high = row["middle"]
+        margin = FENCE * max(high - low, MIN_RANGE)
+        limits[row["chunk"], row["length_class"]] = (low - margin, high + margin)
+    return limits
+
+
+def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor, limits: Limits) -> tuple[float, float, bool]:
+    """Ratio of the whole text, share of chunks outside their band, and whether both pass."""
     if not text:
         return 0.0, 0.0, False
     ratio = len(compressor.compress(text)) / len(text)
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES // 2, CHUNK_BYTES)]
-    bad = sum(not in_band(len(c), len(compressor.compress(c)) / len(c)) for c in chunks) / max(1, len(chunks))
-    return ratio, bad, in_band(len(text), ratio) and bad <= MAX_BAD_CHUNKS
+    chunks = chunks_of(text)
+    bad = sum(not in_band(len(c), len(compressor.compress(c)) / len(c), limits, True) for c in chunks) / max(1, len(chunks))
+    return ratio, bad, in_band(len(text), ratio, limits, False) and bad <= MAX_BAD_CHUNKS
 
 
-def _judge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judge(rows: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=3)
     for batch in rows:
         texts = batch.column("text").to_pylist()
         for part in batches([len(t) for t in texts]):
             counts = text_counts(texts[part])
             failed = (counts[0] < MIN_WORDS) | (100 * counts[-1] > MAX_REPEATED_PERCENT * counts[0])
-            verdicts = [compression_verdict(t, compressor) for t in texts[part]]
+            verdicts = [compression_verdict(t, compressor, limits) for t in texts[part]]
             ratio, bad, fits = (np.array(column) for column in zip(*verdicts, strict=True))
             yield pa.record_batch([batch.column("doc_id")[part], *map(pa.array, counts), pa.array(failed),
                                    pa.array(ratio), pa.array(bad), pa.array(fits & ~failed)], schema=_SCHEMA)
@@ -104,18 +156,21 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     A null text counts as empty: no words, and not kept.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return rows.mapInArrow(_judge, SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    limits = ratio_limits(docs)
+    return texts.mapInArrow(lambda rows: _judge(rows, limits), SCHEMA)
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, unchanged and without a shuffle."""
+    """The documents that pass, unchanged; no text is shuffled."""
+    limits = ratio_limits(docs)
+
     def passing(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             texts = batch.column("text").cast(pa.binary()).fill_null(b"")
             judged = pa.record_batch([pa.array(np.arange(len(texts))), texts], names=["doc_id", "text"])
-            kept = [row for verdict in _judge(iter([judged])) for row in verdict.column("kept").to_pylist()]
+            kept = [row for verdict in _judge(iter([judged]), limits) for row in verdict.column("kept").to_pylist()]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(passing, docs.schema)

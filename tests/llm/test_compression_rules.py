@@ -40,3 +40,19 @@ def test_prose_passes_and_repetitive_or_random_text_does_not(spark):
     assert passed.columns == docs.columns
     assert sorted(r["doc_id"] for r in passed.collect()) == [0, 1]
     assert passing_documents(docs.limit(0)).count() == 0
+
+
+def test_limits_follow_the_texts_and_reject_what_repetition_counts_miss(spark):
+    # Made-up texts: usual ones of syllables, repetitive ones of few words in changing order, random ones of any letters.
+    rng = random.Random(12)
+    syllables = ["".join(rng.choice("etaoinshrdlu") for _ in range(3)) for _ in range(80)]
+    few = ["".join(rng.choices(syllables, k=2)) for _ in range(16)]
+    usual = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 3)))
+    chance = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9)))
+    makers = [usual] * 400 + [lambda: rng.choice(few)] * 10 + [chance] * 10
+    rows = [(i, " ".join(make() for _ in range(rng.randint(300, 500)))) for i, make in enumerate(makers)]
+    rows += [(1000 + i, rows[0][1]) for i in range(900)]  # copies do not narrow the limits
+    out = {r["doc_id"]: r for r in judge_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(r["base_failed"] for r in out.values())
+    assert not any(out[i]["kept"] for i in range(400, 420))
+    assert sum(out[i]["kept"] for i in range(400)) >= 380
