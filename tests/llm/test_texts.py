@@ -77,6 +77,26 @@ def test_whole_texts_and_lines_match_known_licenses(spark):
     assert out[3]["notices"] == ["CC-BY-NC-4.0", "MIT"] and out[5]["notices"] == []
 
 
+def test_full_licenses_match_with_and_without_title(spark):
+    folder = files("sentiloom.llm")
+    text = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.joinpath("license_texts").iterdir()}
+    short = json.loads(folder.joinpath("known_licenses.json").read_text("utf-8"))
+    mit, apache = short["MIT"][0].removeprefix("MIT License"), text["Apache-2.0"]
+    cases = [*text.items(), ("MIT", mit), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n" + mit),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + short["BSD-3-Clause"][0].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+             ("Apache-2.0", apache[apache.index("TERMS AND") :]), ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+             ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2019 Someone")),
+             ("GPL-3.0-only", text["GPL-3.0-only"].split("2007", 1)[1].replace("https:", "http:")), (None, apache[:5000])]
+    # A made-up source file with the usual header, wrapped and behind comment marks.
+    header = ("# Copyright 2019 Someone\n#\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+              "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+              "# (at your option) any later version.\n#\n# More.\n")
+    rows = [(i, case) for i, (_, case) in enumerate(cases)] + [(100, header), (101, apache[apache.rindex("Licensed under") :])]
+    out = {r["doc_id"]: r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).collect()}
+    assert [out[i]["license_id"] for i in range(len(cases))] == [license_id for license_id, _ in cases]
+    assert out[100]["notices"] == ["GPL-3.0-or-later"] and out[101]["notices"] == ["Apache-2.0"]
+
+
 def test_classifier_learns_on_held_out_texts(spark):
     # Made-up prose (label 1), and the same prose with signs or repeated words (label 0).
     rng = random.Random(6)
