@@ -109,3 +109,21 @@ def test_only_later_spans_of_sentences_go(spark):
     assert out[2]["text"] == "Another start here. And another end."
     assert (out[3]["text"], out[4]["text"], out[5]["text"]) == (rows[2][1], "", rows[4][1])
     assert out[None]["text"] == out[6]["text"] == "" and out[6]["n_removed"] == 3
+
+
+def test_passages_without_three_whole_sentences_go(spark):
+    # Made-up texts: two sentences, a passage that starts and ends within sentences, and lines without punctuation or spaces.
+    rng = random.Random(21)
+    run = lambda n: " ".join("".join(rng.choices("etaoinsh", k=6)) for _ in range(n))
+    two, middle, plain = f"{run(9)}. {run(9)}.", run(120), run(60)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(90))
+    thai = "".join(chr(rng.randrange(0x0E01, 0x0E2E)) for _ in range(90))
+    alone = [two, plain, chinese, thai, run(12), run(15).replace(" ", "! ")]
+    rows = [(i, text) for i, text in enumerate(alone * 2)]
+    rows += [(20, f"{run(7)} {middle} {run(5)}."), (21, f"{run(4)} {middle} {run(8)}."), (22, f"{run(12)}\u3002{chinese}"), (23, run(40))]
+    out = {r["doc_id"]: r["text"] for r in without_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [out[i] for i in range(12)] == alone + [""] * 6
+    assert out[20] == rows[12][1] and out[23] == rows[15][1]
+    left = set(out[21].split()) & set(middle.split())
+    assert len(left) < 40 and set(rows[13][1].split()[:4]) <= set(out[21].split())
+    assert len(out[22]) < len(rows[14][1]) - 50
