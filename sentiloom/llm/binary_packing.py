@@ -12,7 +12,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from sentiloom.session import read_table
 
 MAX_LENGTH = 1024
 END_ID = 0
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+"""Strings that the vocabulary holds as one token, also where they stand within a text."""
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 # How the vocabulary splits text before it merges bytes.
@@ -35,7 +37,7 @@ def load_encoding(ranks_path: str):
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def piece_lengths(n_tokens: int) -> list[int]:
@@ -47,7 +49,7 @@ def piece_lengths(n_tokens: int) -> list[int]:
 
 def _cut(ranks_path: str):
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks_path).encode_ordinary
+        encode = partial(load_encoding(ranks_path).encode, allowed_special="all")
         for batch in rows:
             pieces = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):

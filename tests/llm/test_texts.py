@@ -19,8 +19,8 @@ def test_pieces_give_the_tokens_back(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = ["", None, "Hello  world\n\n it's\t5 <|endoftext|> ", "é ñ 漢字 🙂 " * 40, "word " * 3000, " ", "z" * 3000]
+    texts = ["", None, "Hello  world\n\n it's\t5 <|endoftext|> ", "a<|endoftext|><|endoftext|>b",
+             "é ñ 漢字 🙂 " * 40, "word " * 3000, " ", "z" * 3000]
     docs = spark.createDataFrame([(i if i else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     pieces = defaultdict(list)
     rows = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
