@@ -20,6 +20,9 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_NO_TERM = np.ones(256, dtype=bool)
+"""ASCII other than letters and digits."""
+IS_NO_TERM[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 256)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -75,11 +78,12 @@ class Words:
     """For each text, the index of its first word, and at the end the number of words."""
 
 
-def words(texts: list[bytes], lower: bool = False) -> Words:
+def words(texts: list[bytes], lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Maximal runs of the bytes that are not ``breaks``, which must include the line feed."""
     data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
     if lower:
         data = LOWER[data]
-    edges = np.flatnonzero(np.diff(IS_SPACE[data])) + 1
+    edges = np.flatnonzero(np.diff(breaks[data])) + 1
     start, end = edges[::2], edges[1::2]
     hashes = span_hashes(data, start, end)
     offsets = np.cumsum([1] + [len(text) + 1 for text in texts])
