@@ -28,7 +28,7 @@ from sentiloom.llm.wordhash import IS_NO_TERM, batches, words
 from sentiloom.session import materialize, read_table
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 PIECE_BYTES = 1 << 20
 TERMS_PER_PASS = 200_000
 """Query terms that every task holds at a time; with more, the index is read several times."""
