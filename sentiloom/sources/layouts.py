@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import format_date
-from sentiloom.functions.jsontext import int_field, is_one_value, json_number, json_object_text, json_string, string_field
+from sentiloom.functions.jsontext import (
+    field_kind, int_field, is_one_value, json_number, json_object_text, json_string, set_json_fields, string_field,
+)
 from sentiloom.functions.jsontext import json_object as parse_json_object
+from sentiloom.functions.labels import sentiment
 from sentiloom.operators.ordering import dense_index
 
 DATE_PREFIX = "^(\\d{4}-\\d{2}-\\d{2})( \\d{1,2}:\\d{2}.*)?\\z"
@@ -87,14 +90,6 @@ def documents(labelled: DataFrame) -> DataFrame:
     )
 
 
-def upsert_documents(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Incoming documents replace stored ones with the same _id; others stay."""
-    latest = incoming.dropDuplicates(["_id"])
-    if existing is None:
-        return latest
-    return existing.join(latest.select("_id"), "_id", "left_anti").unionByName(latest)
-
-
 def document_import(dump: DataFrame, id_col: str = "doc_id", body: str = "body") -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine): documents parsed by a declared schema, store ids dropped.
 
@@ -113,6 +108,31 @@ def document_import(dump: DataFrame, id_col: str = "doc_id", body: str = "body")
     return rows, quarantine
 
 
+def relabelled_documents(stored: DataFrame, id_col: str = "doc_id", body: str = "body") -> tuple[DataFrame, DataFrame]:
+    """(documents, quarantine): each document's labels derived anew from its stars.
+
+    Documents have ``StarCount`` (an integer, or digits stored as text, else null),
+    ``old_sentiment``, ``Sentiment``, and ``changed``: whether a stored value differs in value
+    or JSON type.  ``body`` has the new values then, and every other field as it was stored.
+    """
+    parsed = stored.withColumn("_obj", parse_json_object(body))
+    obj = F.col("_obj")
+    digits = F.regexp_extract(string_field(obj, "StarCount"), "^([0-9]+)\\z", 1).try_cast("int")
+    rows = parsed.filter(obj.isNotNull()).select(
+        id_col, body, F.coalesce(field_kind(obj, "StarCount"), F.lit("VOID")).alias("_kind"), int_field(obj, "StarCount").alias("_stars"),
+        F.coalesce(int_field(obj, "StarCount"), digits).alias("StarCount"), int_field(obj, "Sentiment").alias("old_sentiment"))
+    rows = rows.withColumn("Sentiment", sentiment("StarCount").cast("int"))
+    same = F.coalesce(F.col("_stars") == F.col("StarCount"), (F.col("_kind") == "VOID") & F.col("StarCount").isNull())
+    rows = rows.withColumn("changed", ~(same & F.col("old_sentiment").eqNullSafe(F.col("Sentiment"))))
+    labels = F.to_json(F.struct("StarCount", "Sentiment"), {"ignoreNullFields": "false"})
+    return rows.drop("_kind", "_stars").withColumn("_labels", labels), parsed.filter(obj.isNull()).select(id_col, body)
+
+
+def rewritten(documents: DataFrame, body: str = "body") -> DataFrame:
+    """The changed ones among :func:`relabelled_documents`, with their labels written into the text."""
+    return documents.filter("changed").withColumn(body, set_json_fields(body, "_labels"))
+
+
 # --- wide-column cells ----------------------------------------------------------------
 
 # (family, qualifier) of each stored training column, in family order.
