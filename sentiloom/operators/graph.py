@@ -31,13 +31,6 @@ def build_graph(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return products, vertices, edges
 
 
-def merge_vertices(existing: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
-    """Union by key: a vertex already stored is not added again."""
-    if existing is None:
-        return incoming.dropDuplicates([key])
-    return existing.unionByName(incoming.join(existing.select(key), key, "left_anti")).dropDuplicates([key])
-
-
 def node_counts(products: DataFrame, vertices: DataFrame) -> DataFrame:
     return products.agg(F.lit("Product").alias("label"), F.count("*").alias("count")).unionByName(
         vertices.agg(F.lit("Review").alias("label"), F.count("*").alias("count")))

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +29,12 @@ FEATURE_SETS = {
     "Model3": ["features", "SkuInfo_index", "number_of_tokens"],
 }
 
+# The variant as a plain number, and as a vector with a slot for each variant but the last.
+VARIANT_ENCODINGS = {
+    "index": ["features", "SkuInfo_index", "number_of_tokens"],
+    "one_hot": ["features", "variant", "number_of_tokens"],
+}
+
 
 def fit_term_weights(train: DataFrame, tokens: str = "tokens", num_features: int = NUM_FEATURES) -> PipelineModel:
     """Hashed term counts and IDF weights fitted on the given (training) rows."""
@@ -54,11 +60,11 @@ def class_thresholds(train: DataFrame, label: str = "Sentiment") -> list[float]
 def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str = "Sentiment",
                      thresholds: list[float] | None = None) -> PipelineModel:
     """Assemble features unscaled and fit a default multinomial logistic regression."""
-    return Pipeline(stages=[
-        VectorAssembler(inputCols=list(feature_cols), outputCol="combinedFeatures"),
-        LogisticRegression(featuresCol="combinedFeatures", labelCol=label, maxIter=100,
-                           regParam=0.0, tol=1e-6, family="multinomial", thresholds=thresholds),
-    ]).fit(train)
+    classifier = LogisticRegression(featuresCol="combinedFeatures", labelCol=label, maxIter=100,
+                                    regParam=0.0, tol=1e-6, family="multinomial")
+    if thresholds is not None:
+        classifier.setThresholds(thresholds)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(feature_cols), outputCol="combinedFeatures"), classifier]).fit(train)
 
 
 def train_classifiers(train: DataFrame, feature_sets: dict[str, Sequence[str]],
@@ -74,6 +80,11 @@ def train_classifiers(train: DataFrame, feature_sets: dict[str, Sequence[str]],
         return {name: f.result() for name, f in futures.items()}
 
 
+def variant_vectors(index: DataFrame) -> OneHotEncoderModel:
+    """Turns ``SkuInfo_index`` into the sparse one-hot column ``variant``; the last variant is all zeros."""
+    return OneHotEncoder(inputCols=["SkuInfo_index"], outputCols=["variant"]).fit(index.select(F.col("index").alias("SkuInfo_index")))
+
+
 def fit_partitions(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_FIT_TASK))
 

@@ -90,6 +90,7 @@ def normalize_text(
     emoji_pairs: Sequence[tuple[str, str]] | Column,
     sentinel: str = TRANSLATION_ERROR,
     keep_translation_flag: bool = False,
+    emoji_first: bool = False,
 ) -> DataFrame:
     """The review-text normalisation chain, in its fixed order.
 
@@ -102,6 +103,8 @@ def normalize_text(
     ``abbreviations`` is a dict for a small table, or a DataFrame of
     ``(original, translation)`` with one row per original for a large one;
     ``emoji_pairs`` is a list of pairs, or an array column for a long one.
+    With ``emoji_first``, emoji are mapped before punctuation is stripped, which erases
+    every emoji otherwise.
     """
     if translations is not None:
         translated = translate_column(cleaned, translations, "SkuInfo", flag="translated")
@@ -118,7 +121,8 @@ def normalize_text(
                                           T.map_literal(dict(abbreviations)))
     if isinstance(emoji_pairs, Column):  # a subquery may only stand in a column of its own
         translated, emoji_pairs = translated.withColumn("_emoji", emoji_pairs), F.col("_emoji")
-    review = T.map_emoji(T.strip_punctuation(expanded), emoji_pairs)
+    review = (T.strip_punctuation(T.map_emoji(expanded, emoji_pairs)) if emoji_first
+              else T.map_emoji(T.strip_punctuation(expanded), emoji_pairs))
     extra = ["translated"] if keep_translation_flag else []
     # Empty texts are dropped after a generator, which filters cannot be
     # pushed through: a plain filter would be pushed below the projection and

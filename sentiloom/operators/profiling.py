@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text as T
 from sentiloom.functions.labels import NEUTRAL, POSITIVE, label_name, sentiment
+from sentiloom.session import materialize
 
 
 def sentiment_counts(df: DataFrame, label: str = "Sentiment") -> DataFrame:
@@ -58,9 +59,11 @@ def length_histogram(df: DataFrame, column: str = "number_of_tokens", bins: int
 
     A value x falls in bin ``(x - lo) * bins div (hi - lo)``, computed on
     integers and capped at the last bin; constant input spans lo +/- 0.5 and
-    lands in the middle bin.  Only the two bounds reach the driver.
+    lands in the middle bin.  Rows are counted per length once; only the two bounds
+    reach the driver.
     """
-    values = df.select(F.col(column).cast("bigint").alias("x")).filter(F.col("x").isNotNull())
+    lengths = df.groupBy(F.col(column).cast("bigint").alias("x")).agg(F.count("*").alias("n"))
+    values = materialize(lengths.filter(F.col("x").isNotNull()), "length_counts")
     bounds = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     spark = df.sparkSession
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -74,7 +77,7 @@ def length_histogram(df: DataFrame, column: str = "number_of_tokens", bins: int
     else:
         b = F.least(F.floor((F.col("x") - lo) * bins / F.lit(hi - lo)), F.lit(bins - 1))
         low, width = float(lo), (hi - lo) / bins
-    counts = values.groupBy(b.cast("int").alias("bin")).agg(F.count("*").alias("count"))
+    counts = values.groupBy(b.cast("int").alias("bin")).agg(F.sum("n").alias("count"))
     out = F.broadcast(all_bins).join(counts, "bin", "left")
     return out.select(
         "bin",
@@ -195,3 +198,40 @@ def approx_quantiles(df: DataFrame, group: str, column: str, accuracy: int = 10_
         F.percentile_approx(column, 0.5, accuracy).cast("int").alias("p50"),
         F.percentile_approx(column, 0.9, accuracy).cast("int").alias("p90"),
     )
+
+
+def rating_drift(reviews: DataFrame) -> DataFrame:
+    """Per ``account_id`` with several reviews: how its stars move from the first to the last, and the largest step.
+
+    Reviews follow each other by ``Date`` and ``review_id``.  Steps are taken within each day first
+    and then between the days, so an account with any number of reviews is spread over its days.
+    """
+    def steps(before: str, after: str, window: WindowSpec) -> Column:
+        return F.abs(F.col(after).cast("long") - F.lag(before).over(window))
+
+    within = Window.partitionBy("account_id", "Date").orderBy("review_id")
+    star = F.struct("review_id", "StarCount")
+    days = reviews.withColumn("_step", steps("StarCount", "StarCount", within)).groupBy("account_id", "Date").agg(
+        F.count("*").alias("n"), F.min(star)["StarCount"].alias("first"), F.max(star)["StarCount"].alias("last"), F.max("_step").alias("step"))
+    between = Window.partitionBy("account_id").orderBy("Date")
+    accounts = days.withColumn("_step", steps("last", "first", between)).groupBy("account_id").agg(
+        F.sum("n").alias("reviews"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
+        F.min_by("first", "Date").alias("first_stars"), F.max_by("last", "Date").alias("last_stars"),
+        F.greatest(F.max("step"), F.max("_step")).alias("largest_step"))
+    return accounts.filter("reviews > 1").select(
+        "account_id", "reviews", "first_date", "last_date", "first_stars", "last_stars",
+        (F.col("last_stars").cast("long") - F.col("first_stars")).alias("drift"), "largest_step")
+
+
+def quality_alerts(reviews: DataFrame, days: int = 28, least_negative: int = 3) -> DataFrame:
+    """Per variant and day: reviews and negative ones, the same over the ``days`` before, and whether to look into it.
+
+    A day is an alert if it has ``least_negative`` negative reviews or more and their share is
+    over twice that of the days before.  Counts are combined per day before they are compared,
+    so a variant costs one row for each of its days.
+    """
+    daily = reviews.groupBy("SkuInfo", "Date").agg(F.count("*").alias("reviews"), F.count_if("negative").alias("negative"))
+    before = Window.partitionBy("SkuInfo").orderBy(F.unix_date("Date")).rangeBetween(-days, -1)
+    prior = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"prior_{c}") for c in ("reviews", "negative")]
+    worse = F.col("negative") * F.col("prior_reviews") > 2 * F.col("prior_negative") * F.col("reviews")
+    return daily.select("*", *prior).withColumn("alert", (F.col("negative") >= least_negative) & (F.col("prior_reviews") > 0) & worse)

@@ -79,7 +79,7 @@ def lemma_map(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def normalized_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame | None = None,
-                       keep_translation_flag: bool = False, materialize: bool = True) -> DataFrame:
+                       keep_translation_flag: bool = False, materialize: bool = True, emoji_first: bool = False) -> DataFrame:
     """Normalised reviews; by default written out once and read back, since
     most jobs read them more than once (fitting and applying an index,
     writing several tables)."""
@@ -89,6 +89,7 @@ def normalized_reviews(spark: SparkSession, data_dir: str, cleaned: DataFrame |
         abbreviation_lookup(spark, data_dir),
         emoji_lookup(spark, data_dir),
         keep_translation_flag=keep_translation_flag,
+        emoji_first=emoji_first,
     )
     if materialize:
         out = materialize_table(out, "normalized_reviews")

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from sentiloom.functions import text as T
 from sentiloom.functions.labels import sentiment
 from sentiloom.operators import graph
-from sentiloom.plans import inputs, model_jobs
-from sentiloom.session import new_output_dir, read_table
+from sentiloom.plans import inputs, model_jobs, page_jobs
+from sentiloom.session import materialize, new_output_dir, read_table
 from sentiloom.sources import layouts
+from sentiloom.sources.keyed_store import DIFFERENT, KeyedStore
+from sentiloom.sources.review_graph import ReviewGraph
 
 log = logging.getLogger("sentiloom")
 
@@ -51,13 +53,32 @@ def kv_import(spark: SparkSession, data_dir: str, num_rows: int = KV_NUM_ROWS) -
     return rows
 
 
-def document_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one JSON document per normalised review (upserted by _id)."""
+def document_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One JSON document per normalised review, in a document store at ``store`` (a new one by default).
+
+    Inserting a review again replaces its document if anything in it changed;
+    documents of other reviews stay.
+    """
     normalised = inputs.normalized_reviews(spark, data_dir)
-    docs = layouts.documents(normalised.withColumn("Sentiment", sentiment("StarCount")))
-    path = new_output_dir(spark, "review_documents")
-    layouts.upsert_documents(None, docs).write.json(path)
-    return spark.read.schema(layouts.DOCUMENT_SCHEMA).json(path)
+    documents = KeyedStore(spark, store or new_output_dir(spark, "review_documents"), "_id", layouts.DOCUMENT_SCHEMA, fmt="json")
+    documents.merge(layouts.documents(normalised.withColumn("Sentiment", sentiment("StarCount"))), DIFFERENT)
+    return documents.rows()
+
+
+def repair_document_labels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stored documents with their labels derived anew from the stars; the wrong ones are replaced in the store.
+
+    The dump is loaded into the store at ``store`` (a new one by default) first;
+    documents that it holds already stay as they are there.  Texts that aren't
+    one JSON object are quarantined and stay as well.
+    """
+    documents = KeyedStore(spark, store or new_output_dir(spark, "document_store"), "doc_id", "doc_id STRING, body STRING")
+    documents.merge(read_table(spark, data_dir, "review_documents"))
+    relabelled, quarantine = layouts.relabelled_documents(documents.rows())
+    quarantine.write.parquet(new_output_dir(spark, "document_quarantine"))
+    relabelled = materialize(relabelled, "relabelled_documents")
+    documents.merge(layouts.rewritten(relabelled), DIFFERENT)
+    return relabelled.select("doc_id", "StarCount", "old_sentiment", "Sentiment", "changed")
 
 
 def document_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,33 +101,37 @@ def wide_column_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.wide_import(read_table(spark, data_dir, "wide_cells"))
 
 
-def _graph(spark: SparkSession, data_dir: str):
-    """Build and write the graph tables; return them read back."""
-    products, vertices, edges = graph.build_graph(inputs.normalized_reviews(spark, data_dir))
-    base = new_output_dir(spark, "review_graph")
-    graph.merge_vertices(None, products, "skuInfo").write.parquet(f"{base}/products")
-    graph.merge_vertices(None, vertices, "review_id").write.parquet(f"{base}/reviews")
-    edges.dropDuplicates(["review_id"]).write.parquet(f"{base}/edges")
-    return (spark.read.parquet(f"{base}/products"), spark.read.parquet(f"{base}/reviews"),
-            spark.read.parquet(f"{base}/edges"))
+def graph_build(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the normalised reviews into the graph at ``store`` (a new one by default).
+
+    Returns each review vertex with the product it points to.
+    """
+    stored = ReviewGraph(spark, store or new_output_dir(spark, "review_graph"))
+    stored.merge(inputs.normalized_reviews(spark, data_dir))
+    return stored.linked_reviews()
 
 
-def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the review graph and returns each review vertex with the product it points to."""
-    _, vertices, edges = _graph(spark, data_dir)
-    return vertices.join(edges, "review_id").select(
-        "review_id", "name", "review", "starcount", "date", "skuInfo")
+def graph_merge_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the reviews of the newest page fetches into the graph of all exported reviews.
+
+    Per product: its reviews from exports and those that pages added.  With ``store``,
+    a graph that exists there is merged into, and nothing is added twice.
+    """
+    stored = ReviewGraph(spark, store or new_output_dir(spark, "review_graph"))
+    stored.merge(inputs.normalized_reviews(spark, data_dir))
+    stored.merge(page_jobs.normalized_page_reviews(spark, data_dir))
+    return stored.product_reviews()
 
 
 def graph_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertices of the review graph per label (Product, Review)."""
-    products, vertices, _ = _graph(spark, data_dir)
+    """Vertices of the review graph per label (Product, Review), counted without storing the graph."""
+    products, vertices, _ = graph.build_graph(inputs.normalized_reviews(spark, data_dir))
     return graph.node_counts(products, vertices)
 
 
 def graph_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows recovered from the graph by a one-hop review -> product match."""
-    return graph.flatten(*_graph(spark, data_dir))
+    return graph.flatten(*graph.build_graph(inputs.normalized_reviews(spark, data_dir)))
 
 
 def reviewer_product_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ shared folder so later scoring jobs and streams can load them.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,9 @@ from pyspark.sql import functions as F
 from sentiloom.functions import text as T
 from sentiloom.functions.labels import sentiment
 from sentiloom.operators import features, modelling, profiling
-from sentiloom.plans import inputs
+from sentiloom.plans import inputs, page_jobs
 from sentiloom.session import materialize, new_output_dir, read_table
-
-log = logging.getLogger("sentiloom")
-
-# Where the most recent scoring model for a data folder was saved, per process.
-_MODEL_DIRS: dict[str, str] = {}
+from sentiloom.sources.model_registry import current_model, publish_model
 
 
 # --- training set -------------------------------------------------------------
@@ -139,62 +137,78 @@ def approx_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- training and scoring -----------------------------------------------------
 
-def _fit_models(spark: SparkSession, data_dir: str):
-    """Fit term weights on training rows, oversample, fit the three models."""
+@dataclass
+class FittedModels:
+    """Models fitted on the same training rows, and the vectorised test rows they are measured on."""
+
+    weights: PipelineModel
+    models: dict[str, PipelineModel]
+    test: DataFrame
+    index: DataFrame
+    folder: str
+
+    def metrics(self, name: str = "Model") -> DataFrame:
+        """One row per model: accuracy and weighted precision, recall and F1, written once."""
+        self.test.persist()
+        confusion = reduce(DataFrame.unionByName, [
+            modelling.confusion_counts(model.transform(self.test), "Sentiment", "prediction").withColumn(name, F.lit(label))
+            for label, model in self.models.items()])
+        modelling.weighted_metrics(confusion, [name]).write.parquet(f"{self.folder}/metrics")
+        self.test.unpersist()
+        return self.test.sparkSession.read.parquet(f"{self.folder}/metrics")
+
+
+def _balanced(train: DataFrame) -> DataFrame:
+    """Vectorised rows with the rarer label repeated; rows move to their tasks before they are repeated."""
+    _, size = features.oversample_with_size(train, "Sentiment", 2, 0)
+    return features.oversample(train.repartition(modelling.fit_partitions(size)), "Sentiment", 2, 0)
+
+
+def _fit_models(spark: SparkSession, data_dir: str, feature_sets: dict[str, list[str]] = modelling.FEATURE_SETS) -> FittedModels:
+    """Fit term weights on training rows, repeat the rarer label, and fit a model for each feature set."""
     rows, index, base = _materialised_training_set(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
     weights = modelling.fit_term_weights(train)
-    balanced, size = features.oversample_with_size(weights.transform(train), "Sentiment", 2, 0)
-    balanced = balanced.repartition(modelling.fit_partitions(size)).persist()
+    if any("variant" in columns for columns in feature_sets.values()):
+        weights = PipelineModel(stages=[*weights.stages, modelling.variant_vectors(index)])
+    balanced = _balanced(weights.transform(train)).persist()
     try:
-        models = modelling.train_classifiers(
-            balanced, modelling.FEATURE_SETS, thresholds=modelling.class_thresholds(train))
+        models = modelling.train_classifiers(balanced, feature_sets, thresholds=modelling.class_thresholds(train))
     finally:
         balanced.unpersist()
-    return weights, models, weights.transform(test), index, base
-
-
-def _metrics(models, vtest) -> DataFrame:
-    tables = []
-    for name, model in models.items():
-        conf = modelling.confusion_counts(model.transform(vtest), "Sentiment", "prediction")
-        tables.append(modelling.weighted_metrics(conf.withColumn("Model", F.lit(name)), ["Model"]))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+    return FittedModels(weights, models, weights.transform(rows.filter(F.col("split") == "test")), index, base)
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, report metrics, save the third model and its test predictions."""
-    weights, models, vtest, index, base = _fit_models(spark, data_dir)
-    _metrics(models, vtest).write.parquet(f"{base}/metrics")
-    third = PipelineModel(stages=[*weights.stages, *models["Model3"].stages])
-    model_dir = f"{base}/model3"
+    fitted = _fit_models(spark, data_dir)
+    fitted.metrics()
+    third = PipelineModel(stages=[*fitted.weights.stages, *fitted.models["Model3"].stages])
+    model_dir = f"{fitted.folder}/model3"
+    fitted.index.write.parquet(f"{model_dir}/category_index")
     third.write().save(f"{model_dir}/pipeline")
-    index.write.parquet(f"{model_dir}/category_index")
-    _MODEL_DIRS[data_dir] = model_dir
-    scored = models["Model3"].transform(vtest).select("review_id", "Review", "prediction")
-    scored.write.json(f"{base}/predictions")
-    return spark.read.schema("review_id BIGINT, Review STRING, prediction DOUBLE").json(f"{base}/predictions")
+    publish_model(spark, _model_name(data_dir), model_dir)
+    fitted.models["Model3"].transform(fitted.test).select("review_id", "Review", "prediction").write.json(f"{fitted.folder}/predictions")
+    return spark.read.schema("review_id BIGINT, Review STRING, prediction DOUBLE").json(f"{fitted.folder}/predictions")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three feature sets compared on the test split (metrics rounded to 4 places)."""
-    _, models, vtest, _, base = _fit_models(spark, data_dir)
-    _metrics(models, vtest).write.parquet(f"{base}/metrics")
-    return spark.read.parquet(f"{base}/metrics")
+    return _fit_models(spark, data_dir).metrics()
+
+
+def variant_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full-feature model with the variant as a number and as a one-hot vector, on the same rows."""
+    fitted = _fit_models(spark, data_dir, modelling.VARIANT_ENCODINGS)
+    widths = spark.createDataFrame([(name, m.stages[-1].numFeatures) for name, m in fitted.models.items()], "encoding STRING, features BIGINT")
+    return widths.join(fitted.metrics("encoding"), "encoding")
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full-feature model on training rows; one row per class of its fit."""
     rows, _, _ = _materialised_training_set(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
-    weights = modelling.fit_term_weights(train)
-    vtrain, size = features.oversample_with_size(weights.transform(train), "Sentiment", 2, 0)
-    model = modelling.train_classifier(vtrain.repartition(modelling.fit_partitions(size)),
-                                       modelling.FEATURE_SETS["Model3"])
+    model = modelling.train_classifier(_balanced(modelling.fit_term_weights(train).transform(train)), modelling.FEATURE_SETS["Model3"])
     lr = model.stages[-1]
     matrix = lr.coefficientMatrix.toArray()
     intercepts = list(lr.interceptVector.toArray())
@@ -206,45 +220,61 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "class INT, intercept DOUBLE, nonzero_coefficients INT, iterations INT")
 
 
-def load_scoring_model(spark: SparkSession, data_dir: str, model_dir: str | None = None):
-    """(pipeline, variant index) of the persisted third model; trains one if absent."""
-    if model_dir is None:
-        model_dir = _MODEL_DIRS.get(data_dir)
+def _model_name(data_dir: str) -> str:
+    return f"sentiment:{data_dir.rstrip('/')}"
+
+
+def review_scorer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``prediction`` to normalised reviews.
+
+    It uses the model saved at ``model_dir``, or the newest that :func:`train_and_score` saved
+    for these tables, in whatever session; only if there is none is one trained.
+    """
+    model_dir = model_dir or current_model(spark, _model_name(data_dir))
     if model_dir is None:
         train_and_score(spark, data_dir)
-        model_dir = _MODEL_DIRS[data_dir]
-    return PipelineModel.load(f"{model_dir}/pipeline"), spark.read.parquet(f"{model_dir}/category_index")
+        model_dir = current_model(spark, _model_name(data_dir))
+    pipeline, index = PipelineModel.load(f"{model_dir}/pipeline"), spark.read.parquet(f"{model_dir}/category_index")
+    lemmas = inputs.lemma_lookup(spark, data_dir)
 
+    def score(normalised: DataFrame) -> DataFrame:
+        rows = features.apply_category_index(normalised, "SkuInfo", index, "SkuInfo_index")
+        rows = features.lemmatize(rows.withColumn("tokens", T.tokenize("Review")), "tokens", lemmas)
+        return pipeline.transform(rows.withColumn("number_of_tokens", F.size("tokens").cast("int"))).select(*normalised.columns, "prediction")
 
-def featurise_for_scoring(normalised: DataFrame, index: DataFrame, lemmas: dict[str, str] | DataFrame) -> DataFrame:
-    """Variant index, lemmatised tokens and token count for rows to be scored."""
-    rows = features.apply_category_index(normalised, "SkuInfo", index, "SkuInfo_index")
-    rows = features.lemmatize(rows.withColumn("tokens", T.tokenize("Review")), "tokens", lemmas)
-    return rows.withColumn("number_of_tokens", F.size("tokens").cast("int"))
+    return score
 
 
 def predict_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every normalised review with the persisted model; write JSON Lines."""
-    pipeline, index = load_scoring_model(spark, data_dir, model_dir)
-    normalised = inputs.normalized_reviews(spark, data_dir)
-    ready = featurise_for_scoring(normalised, index, inputs.lemma_lookup(spark, data_dir))
-    scored = pipeline.transform(ready).select("review_id", "Review", "prediction")
+    scored = review_scorer(spark, data_dir, model_dir)(inputs.normalized_reviews(spark, data_dir))
     path = new_output_dir(spark, "predictions")
-    scored.write.json(path)
+    scored.select("review_id", "Review", "prediction").write.json(path)
     return spark.read.schema("review_id BIGINT, Review STRING, prediction DOUBLE").json(path)
 
 
+def score_page_reviews(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Extract, clean, normalise and score the reviews of the newest page fetches; write JSON Lines."""
+    scored = review_scorer(spark, data_dir, model_dir)(page_jobs.normalized_page_reviews(spark, data_dir))
+    path = new_output_dir(spark, "page_predictions")
+    scored.select("review_id.*", "Review", "StarCount", "prediction").write.json(path)
+    return spark.read.schema("page_id BIGINT, position INT, Review STRING, StarCount INT, prediction DOUBLE").json(path)
+
+
 # --- stored predictions ---------------------------------------------------------
 
+def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true ``label`` of every exported review, once."""
+    return inputs.raw_reviews(spark, data_dir).groupBy("review_id").agg(sentiment(F.max("StarCount")).alias("label"))
+
+
 def evaluated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions (one per pred_id) with the true label of their review."""
     preds = read_table(spark, data_dir, "review_predictions").select(
         "pred_id", "review_id", "model", "prediction")
     preds = preds.filter(F.col("review_id").isNotNull() & F.col("prediction").isNotNull())
     preds = preds.distinct()  # rows sharing a pred_id are whole copies
-    labels = inputs.raw_reviews(spark, data_dir).groupBy("review_id").agg(
-        sentiment(F.max("StarCount")).alias("label"))
-    return preds.join(labels, "review_id", "inner")
+    return preds.join(review_labels(spark, data_dir), "review_id", "inner")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from sentiloom.functions.labels import sentiment
 from sentiloom.operators import cleaning, normalize, profiling
 from sentiloom.operators.ordering import dense_index
 from sentiloom.plans import inputs
-from sentiloom.session import new_output_dir, read_table
+from sentiloom.session import materialize, new_output_dir, read_table
 
 log = logging.getLogger("sentiloom")
 
@@ -373,3 +373,28 @@ def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count("*") - F.count_distinct("review_id")).alias("repeated"),
         F.count_if(F.col("Review").isNotNull() & (F.col("review_id") > F.col("_first"))).alias("rescraped"),
     )
+
+
+def reviewer_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account with several dated reviews, how far its stars move between the first and the last."""
+    accounts = read_table(spark, data_dir, "review_accounts").filter("account_id is not null")
+    rated = inputs.cleaned_reviews(spark, data_dir).filter("Date is not null and StarCount is not null")
+    return profiling.rating_drift(rated.join(accounts, "review_id"))
+
+
+def variant_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a product variant draws far more negative reviews than in the four weeks before."""
+    reviews = inputs.cleaned_reviews(spark, data_dir).filter("Date is not null").select(
+        T.normalize_sku("SkuInfo").alias("SkuInfo"), "Date", (sentiment("StarCount") == 0).alias("negative"))
+    return profiling.quality_alerts(reviews.filter("SkuInfo != ''"))
+
+
+def emoji_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose normalised text changes if emoji are mapped before punctuation is stripped.
+
+    Both normalised tables are written; a text is null where its order drops the review.
+    """
+    cleaned = materialize(inputs.cleaned_reviews(spark, data_dir), "cleaned_reviews")
+    texts = [inputs.normalized_reviews(spark, data_dir, cleaned, emoji_first=first).select("review_id", F.col("Review").alias(name))
+             for name, first in (("default_text", False), ("emoji_first_text", True))]
+    return texts[0].join(texts[1], "review_id", "full").filter(~F.col("default_text").eqNullSafe(F.col("emoji_first_text")))

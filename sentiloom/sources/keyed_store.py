@@ -23,17 +23,20 @@ from sentiloom.session import materialize, path_exists
 
 _COMMITS = "bucket INT, part STRING, version INT"
 DIFFERENT = "NOT (new <=> old)"
+LEAST_BUCKETS, ROWS_PER_BUCKET = 8, 2_000_000
 
 
 class KeyedStore:
     """The table below ``root`` with the columns of ``schema`` and the unique, never null ``key``.
 
-    ``buckets`` counts only when the table is first written to; choose it so that a
-    bucket of the full-grown table has about a gigabyte.
+    ``buckets`` counts only when the table is first written to: choose it so that a bucket
+    of the full-grown table has about a gigabyte, or leave it to the size of the first merge.
+    ``fmt`` is the format of the table's files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.schema, self._new_buckets = spark, root.rstrip("/"), key, schema, buckets
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: str, buckets: int | None = None, fmt: str = "parquet"):
+        self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
+        self._new_buckets, self._fmt = buckets, fmt
 
     def _commit(self) -> tuple[int, dict[int, str | None]]:
         """The last version, 0 before the first merge, and the current part of each bucket."""
@@ -42,12 +45,12 @@ class KeyedStore:
             last = commits.agg(F.max("version")).first()[0]
             if last is not None:
                 return last, {r["bucket"]: r["part"] for r in commits.filter(F.col("version") == last).collect()}
-        return 0, dict.fromkeys(range(self._new_buckets))
+        return 0, dict.fromkeys(range(self._new_buckets or 0))
 
     def _read(self, parts: dict[int, str | None], buckets=None) -> DataFrame:
         paths = [f"{self.root}/parts/{part}/bucket={b}" for b, part in parts.items() if part and (buckets is None or b in buckets)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).format(self._fmt)
+        return reader.load(paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def rows(self) -> DataFrame:
         """The table as of its last merge."""
@@ -66,10 +69,11 @@ class KeyedStore:
         """
         version, parts = self._commit()
         columns = self.spark.createDataFrame([], self.schema).columns
+        single = incoming.select(*columns).groupBy(self.key).agg(F.min(F.struct(*columns)).alias("_row")).select("_row.*")
+        arrived = materialize(single, "arrived_rows")
+        parts = parts or dict.fromkeys(range(LEAST_BUCKETS + arrived.count() // ROWS_PER_BUCKET))
         bucket = F.when(F.col(self.key).isNotNull(), F.pmod(F.xxhash64(self.key), F.lit(len(parts)))).cast("int")
-        rest = F.struct(*[c for c in columns if c != self.key])
-        single = incoming.select(*columns).groupBy(self.key).agg(F.min(rest).alias("_rest")).select(self.key, "_rest.*")
-        arrived = materialize(single.select(bucket.alias("_bucket"), *columns), "arrived_rows")
+        arrived = arrived.withColumn("_bucket", bucket)
         met = {r["_bucket"] for r in arrived.select("_bucket").distinct().collect()}
         if None in met:
             raise ValueError(f"rows to merge have no {self.key}")
@@ -84,7 +88,7 @@ class KeyedStore:
             part = uuid.uuid4().hex
             # Rebalancing cuts the files of a bucket by size, so a large one is not written by a single task.
             kept.unionByName(changes.select(*columns)).withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy(
-                "bucket").parquet(f"{self.root}/parts/{part}")
+                "bucket").format(self._fmt).save(f"{self.root}/parts/{part}")
             entries = [(b, part if b in touched else held) for b, held in parts.items()]
             self.spark.createDataFrame(entries, "bucket INT, part STRING").coalesce(1).write.mode("append").parquet(
                 f"{self.root}/commits/version={version + 1}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sentiloom.sources.keyed_store import KeyedStore
 
@@ -22,22 +23,24 @@ class ReviewGraph:
         self.edges = KeyedStore(spark, f"{root}/edges", "vertex", "vertex STRING, from_page BOOLEAN, skuInfo STRING")
 
     def merge(self, reviews: DataFrame) -> None:
-        """Merge normalised reviews with either a ``review_id``, or a ``page_id`` and ``position``.
+        """Merge normalised reviews, whose ``review_id`` is a number, or a struct of ``page_id`` and ``position``.
 
         A product exists for every variant; a review and its edge for every row with
         both text and variant.
         """
-        from_page = "page_id" in reviews.columns
+        from_page = isinstance(reviews.schema["review_id"].dataType, StructType)
         self.products.merge(reviews.filter("SkuInfo is not null").select(F.col("SkuInfo").alias("skuInfo")))
-        place = [F.concat_ws(":", F.lit("page"), "page_id", "position"), F.lit(None).cast("long").alias("review_id"), F.col("page_id"), F.col("position")]
-        own = [F.concat_ws(":", F.lit("review"), "review_id"), F.col("review_id"), F.lit(None).cast("long").alias("page_id"),
-               F.lit(None).cast("int").alias("position")]
-        vertex, *ids = place if from_page else own
-        linked = reviews.filter("Review is not null and SkuInfo is not null").withColumn("vertex", vertex)
+        if from_page:
+            vertex = F.concat_ws(":", F.lit("page"), "review_id.page_id", "review_id.position")
+            ids = {"review_id": F.lit(None).cast("long"), "page_id": F.col("review_id.page_id"), "position": F.col("review_id.position")}
+        else:
+            vertex = F.concat_ws(":", F.lit("review"), "review_id")
+            ids = {"review_id": F.col("review_id"), "page_id": F.lit(None).cast("long"), "position": F.lit(None).cast("int")}
+        linked = reviews.filter("Review is not null and SkuInfo is not null")
         self.reviews.merge(linked.select(
-            "vertex", *ids, F.col("Name").alias("name"), F.col("Review").alias("review"),
-            F.col("StarCount").cast("int").alias("starcount"), F.col("Date").alias("date")))
-        self.edges.merge(linked.select("vertex", F.lit(from_page).alias("from_page"), F.col("SkuInfo").alias("skuInfo")))
+            vertex.alias("vertex"), *[value.alias(name) for name, value in ids.items()], F.col("Name").alias("name"),
+            F.col("Review").alias("review"), F.col("StarCount").cast("int").alias("starcount"), F.col("Date").alias("date")))
+        self.edges.merge(linked.select(vertex.alias("vertex"), F.lit(from_page).alias("from_page"), F.col("SkuInfo").alias("skuInfo")))
 
     def linked_reviews(self) -> DataFrame:
         """Each review from an export, with the product that it points to."""

@@ -2,15 +2,13 @@
 
 Batches of newly exported review rows are cleaned and upserted by review
 content (the five review columns, compared through a SHA-256 digest); for a
-review seen before, the smaller ``review_id`` wins.  Layout under ``root``:
+review seen before, the smaller ``review_id`` wins.  Only buckets of the table
+that a batch changes are written again.
 
-* ``reviews/v=<n>``: the full table after commit ``n``;
-* ``loaded/v=<n>``: the export files merged by commit ``n`` -- written last,
-  so it marks the commit.
-
-A batch whose files were all loaded before changes nothing; a batch that
-failed half-way is redone from the last committed version, so no review is
-ever duplicated.  The result always equals cleaning all loaded rows at once.
+The names of loaded files are merged after their reviews.  A batch whose files
+were all loaded before changes nothing; one that failed half-way is merged
+again, which adds no review twice.  The result always equals cleaning all
+loaded rows at once.
 """
 
 from __future__ import annotations
@@ -19,55 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import REFERENCE_DATE, resolve_date
-from sentiloom.session import path_exists
+from sentiloom.sources.keyed_store import KeyedStore
 from sentiloom.streaming.reviews import review_digest
 
-TABLE_SCHEMA = ("_k STRING, review_id BIGINT, Name STRING, Review STRING, SkuInfo STRING, "
-                "DateText STRING, StarCount INT")
-LOADED_SCHEMA = "source_file STRING, v INT"
-
 
-def _committed(spark: SparkSession, root: str) -> int:
-    """Number of the last commit, -1 before the first."""
-    if not path_exists(spark, f"{root}/loaded"):
-        return -1
-    # With a declared schema, a first commit that stopped before its files were written reads as none.
-    top = spark.read.schema(LOADED_SCHEMA).parquet(f"{root}/loaded").agg(F.max("v")).first()[0]
-    return -1 if top is None else int(top)
+def review_store(spark: SparkSession, root: str) -> KeyedStore:
+    """The merged reviews below ``root``, with their date text as exported."""
+    return KeyedStore(spark, f"{root}/reviews", "digest", (
+        "digest STRING, review_id BIGINT, Name STRING, Review STRING, SkuInfo STRING, DateText STRING, StarCount INT"))
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Merge raw review rows (with ``source_file``) into the table; returns the commit."""
-    version = _committed(spark, root)
-    fresh = batch
-    if version >= 0:
-        loaded = spark.read.schema(LOADED_SCHEMA).parquet(f"{root}/loaded").filter(F.col("v") <= version).select("source_file")
-        fresh = batch.join(loaded, "source_file", "left_anti")
-    files = fresh.select("source_file").distinct()
-    if files.limit(1).count() == 0:
-        return version
-    incoming = fresh.filter(F.col("Review").isNotNull()).select(
-        review_digest().alias("_k"), "review_id", "Name", "Review", "SkuInfo",
-        F.col("Date").alias("DateText"), "StarCount")
-    if version >= 0:
-        current = spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/reviews/v={version}")
-        incoming = current.unionByName(incoming)
-    rest = ["Name", "Review", "SkuInfo", "DateText", "StarCount"]
-    merged = incoming.groupBy("_k").agg(F.min(F.struct("review_id", *rest)).alias("s")).select(
-        "_k", "s.*")
-    nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{root}/reviews/v={nxt}")
-    files.write.mode("overwrite").parquet(f"{root}/loaded/v={nxt}")
-    return nxt
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Merge raw review rows (with ``source_file``) into the table."""
+    loaded = KeyedStore(spark, f"{root}/loaded_files", "source_file", "source_file STRING", buckets=1)
+    fresh = batch.join(loaded.rows(), "source_file", "left_anti")
+    review_store(spark, root).merge(fresh.filter("Review is not null").select(
+        review_digest().alias("digest"), "review_id", "Name", "Review", "SkuInfo", F.col("Date").alias("DateText"), "StarCount"),
+        replace_when="new.review_id < old.review_id")
+    loaded.merge(fresh.select("source_file"))
 
 
 def current_reviews(spark: SparkSession, root: str, reference_date: str = REFERENCE_DATE) -> DataFrame:
-    """The latest committed table, with dates resolved as in cleaning."""
-    version = _committed(spark, root)
-    if version < 0:
-        return spark.createDataFrame(
-            [], "review_id BIGINT, Name STRING, Review STRING, SkuInfo STRING, Date DATE, StarCount INT")
-    table = spark.read.schema(TABLE_SCHEMA).parquet(f"{root}/reviews/v={version}")
-    return table.select("review_id", "Name", "Review", "SkuInfo",
-                        resolve_date("DateText", reference_date).alias("Date"), "StarCount")
-
+    """The table as of its last merge, with dates resolved as in cleaning."""
+    return review_store(spark, root).rows().select(
+        "review_id", "Name", "Review", "SkuInfo", resolve_date("DateText", reference_date).alias("Date"), "StarCount")

@@ -127,19 +127,49 @@ def hourly_counts(predictions: DataFrame, lateness: str | None = None) -> DataFr
         F.count("*").alias("count"))
 
 
-def run_hourly_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                      lateness: str | None = None) -> DataFrame:
-    """Update-mode hourly counts merged into a versioned table; returns the latest."""
+def _run_updates(spark: SparkSession, stream: DataFrame, keys: list[str], schema: str, table: str, checkpoint: str) -> DataFrame:
+    """Keep the newest row for each combination of ``keys`` in a versioned table; returns the last version."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        previous = previous_version(sp, table, batch_id, HOURLY_SCHEMA)
-        keys = ["window_start", "model", "prediction"]
-        updated = batch.select(*keys, "count")
+        previous = previous_version(batch.sparkSession, table, batch_id, schema)
+        updated = batch.select(*previous.columns)
         kept = previous.join(updated.select(*keys), [previous[k].eqNullSafe(updated[k]) for k in keys], "left_anti")
         kept.unionByName(updated).write.mode("overwrite").parquet(versioned_path(table, batch_id))
 
-    stream = hourly_counts(prediction_stream(spark, source_dir), lateness)
     run_available(stream.writeStream.outputMode("update").foreachBatch(merge)
                   .option("checkpointLocation", checkpoint), spark=spark)
     return latest_version(spark, table)
+
+
+def run_hourly_counts(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+                      lateness: str | None = None) -> DataFrame:
+    """Update-mode hourly counts merged into a versioned table; returns the latest."""
+    stream = hourly_counts(prediction_stream(spark, source_dir), lateness)
+    return _run_updates(spark, stream, ["window_start", "model", "prediction"], HOURLY_SCHEMA, table, checkpoint)
+
+
+ACCURACY_SCHEMA = "window_start TIMESTAMP, model STRING, scored BIGINT, correct BIGINT"
+
+
+def hourly_accuracy(predictions: DataFrame, labels: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Per hour of scoring time and model, how many reviews were scored and how many rightly.
+
+    ``labels`` has the true ``label`` for each ``review_id`` once; predictions without one don't
+    count.  Copies of a prediction and ``lateness`` are treated as in :func:`hourly_counts`.
+    """
+    if lateness:
+        predictions = predictions.withWatermark("scored_at", lateness)
+    unique = predictions.filter("prediction is not null and review_id is not null").dropDuplicates(["pred_id", "scored_at"])
+    return unique.join(labels, "review_id").groupBy(F.window("scored_at", "1 hour").start.alias("window_start"), "model").agg(
+        F.count("*").alias("scored"), F.count_if(F.col("prediction").cast("int") == F.col("label")).alias("correct"))
+
+
+def run_hourly_accuracy(spark: SparkSession, source_dir: str, labels: DataFrame, table: str, checkpoint: str,
+                        lateness: str | None = None) -> DataFrame:
+    """Hourly accuracy, updated in a versioned table as predictions arrive; returns the latest.
+
+    A restarted stream goes on from its checkpoint and counts nothing twice.
+    """
+    stream = hourly_accuracy(prediction_stream(spark, source_dir), labels, lateness)
+    counts = _run_updates(spark, stream, ["window_start", "model"], ACCURACY_SCHEMA, table, checkpoint)
+    return counts.withColumn("accuracy", F.col("correct") / F.col("scored"))

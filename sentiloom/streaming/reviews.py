@@ -2,21 +2,20 @@
 
 Repeated reviews are recognised across micro-batches by a SHA-256 digest of
 the five review columns, so the deduplication state holds 32-byte keys
-rather than review text.  Outputs are appended to checkpointed Parquet
-sinks, which commit every micro-batch exactly once.
+rather than review text.  Every micro-batch is written exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import REFERENCE_DATE, resolve_date
 from sentiloom.operators.cleaning import REVIEW_COLUMNS
-from sentiloom.operators.features import apply_category_index
-from sentiloom.operators.normalize import normalize_text
 from sentiloom.functions import text as T
+from sentiloom.session import materialize
 from sentiloom.streaming.runner import run_available
 
 RAW_SCHEMA = ("review_id BIGINT, source_file STRING, Name STRING, Review STRING, SkuInfo STRING, "
@@ -48,25 +47,17 @@ def run_clean_reviews(spark: SparkSession, source_dir: str, sink: str, checkpoin
     return spark.read.parquet(sink)
 
 
-def score_review_stream(raw: DataFrame, pipeline: PipelineModel, category_index: DataFrame,
-                        translations: DataFrame, abbreviations: dict[str, str],
-                        emoji_pairs: list[tuple[str, str]], lemmas: dict[str, str]) -> DataFrame:
-    """Clean, normalise, featurise and score arriving rows with a fitted model."""
-    cleaned = clean_review_stream(raw)
-    normalised = normalize_text(cleaned, translations, abbreviations, emoji_pairs)
-    rows = apply_category_index(normalised, "SkuInfo", category_index, "SkuInfo_index")
-    rows = rows.withColumn("tokens", T.replace_tokens(T.tokenize("Review"), T.map_literal(lemmas)))
-    rows = rows.withColumn("number_of_tokens", F.size("tokens").cast("int"))
-    return pipeline.transform(rows).select("review_id", "Review", "prediction")
-
-
 def run_score_reviews(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                      pipeline: PipelineModel, category_index: DataFrame, translations: DataFrame,
-                      abbreviations: dict[str, str], emoji_pairs: list[tuple[str, str]],
-                      lemmas: dict[str, str]) -> DataFrame:
-    """Append one prediction per new review; the model is loaded once per query."""
-    scored = score_review_stream(review_file_stream(spark, source_dir), pipeline, category_index,
-                                 translations, abbreviations, emoji_pairs, lemmas)
-    run_available(scored.writeStream.outputMode("append").format("parquet")
-                  .option("path", sink).option("checkpointLocation", checkpoint), spark=spark)
-    return spark.read.parquet(sink)
+                      score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append ``score`` of each new review, once, as its export file arrives.
+
+    Every micro-batch is cleaned by the stream and then scored as a table, so
+    ``score`` may join, aggregate and read lookups of any size.  A batch that is
+    repeated after a failure replaces its own output.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        score(materialize(batch, "arrived_reviews")).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    run_available(clean_review_stream(review_file_stream(spark, source_dir)).writeStream.foreachBatch(append)
+                  .option("checkpointLocation", checkpoint), spark=spark)
+    return spark.read.parquet(sink).drop("batch")

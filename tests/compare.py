@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "review_rows", "review_pages", "review_predictions", "topic_messages", "review_documents",
+    "review_rows", "review_accounts", "review_pages", "review_predictions", "topic_messages", "review_documents",
     "kv_records", "wide_cells", "abbreviations", "emoji_map", "lemma_lexicon", "sku_translations",
 )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows
 from sentiloom.operators import extract, features, graph
-from sentiloom.plans import layout_jobs, model_jobs, page_jobs, reference_sql, review_jobs
+from sentiloom.plans import inputs, layout_jobs, model_jobs, page_jobs, reference_sql, review_jobs
 from sentiloom.session import read_table
 from sentiloom.sources import files, layouts
 
@@ -272,6 +272,38 @@ def test_extraction_edge_cases(spark):
     assert (summary["blocks"], summary["extracted"], summary["dropped"]) == (4, 1, 3)
 
 
+def test_extraction_follows_any_markup(spark):
+    """Made-up pages that patterns alone would read wrongly, next to plain ones."""
+    on = extract.PageTemplate().star_on_src
+
+    def item(text, name):
+        return (f'<div class="top"><div class="container-star starCtn left"><img class="star" src="{on}"></div>'
+                f'<span class="title right">today</span></div><div class="middle"><span>{name}</span></div>'
+                f'<div class="item-content"><div class="content">{text}</div><div class="skuInfo">S</div></div>')
+
+    texts = {
+        "plain &lt;b&gt;": "plain <b>", "a<div>b<div>c</div></div>d": "abcd", '<a title="x > y">link</a>': "link",
+        "<a title='>'>q</a>": "q", "a <!-- <div> --> b": "ab", "x<script>'<div>'</script>y": "xy", "caf&eacute &#150;": "café \u2013",
+        "<DIV>up</DIV>": "up", "a < b": "a < b", "R&D &amp; co": "R&D & co", "<p>never closed": "never closed",
+        "": "",
+    }
+    pages = [(i, item("first", "A") + item(text, "B<span>b</span>" if i % 2 else "B") + item("last", "C")) for i, text in enumerate(texts)]
+    got = extract.extract_reviews(spark.createDataFrame(pages, "page_id long, html string")).collect()
+    reviews = {i: [r["Review"] for r in sorted(got, key=lambda r: r["position"]) if r["page_id"] == i] for i in range(len(texts))}
+    names = {(r["page_id"], r["position"]): r["Name"] for r in got}
+    for i, (text, seen) in enumerate(texts.items()):
+        assert reviews[i] == ["first", seen, "last"], text
+        assert [names[i, p] for p in range(3)] == ["A", "Bb" if i % 2 else "B", "C"]
+
+
+def test_only_unusual_pages_are_parsed_in_python(spark, small_dir, monkeypatch):
+    def never(_):
+        return F.udf(lambda html: 1 // 0 if html else None, extract._BLOCKS)
+
+    monkeypatch.setattr(extract, "_parsed_blocks", never)
+    assert extract.extract_reviews(read_table(spark, small_dir, "review_pages")).count() > 0
+
+
 def test_split_is_stable_and_near_target(spark, small_dir):
     ids = spark.range(0, 20000).withColumnRenamed("id", "review_id")
     a = ids.select("review_id", features.split_of("review_id").alias("s"))
@@ -415,3 +447,20 @@ def test_graph_laws(spark, small_dir):
     assert counts["Product"] == len(products) == built.select("skuInfo").distinct().count()
     assert counts["Review"] == built.count() == built.select("review_id").distinct().count()
     assert layout_jobs.graph_flatten(spark, small_dir).count() == built.count()
+
+
+def test_emoji_order_decides_what_is_left(spark, odd_dir, monkeypatch):
+    """Made-up reviews with emoji; then the difference turns one normalised table into the other."""
+    texts = ["good 👍", "👍", "naïve", "plain", "a 👍 the"]
+    cleaned = spark.createDataFrame([(i, None, t, "x", None, 5) for i, t in enumerate(texts)],
+                                    "review_id long, Name string, Review string, SkuInfo string, Date date, StarCount int")
+    with monkeypatch.context() as given:
+        given.setattr(inputs, "cleaned_reviews", lambda *_: cleaned)
+        given.setattr(inputs, "emoji_pairs", lambda *_: [("👍", "thumbsup")])
+        found = {texts[r[0]]: tuple(r)[1:] for r in review_jobs.emoji_order_impact(spark, odd_dir).collect()}
+    assert found == {"good 👍": ("good", "good thumbsup"), "👍": (None, "thumbsup"), "naïve": ("na ve", "nave"), "a 👍 the": ("", "thumbsup")}
+
+    text = lambda df: {r["review_id"]: r["Review"] for r in df.collect()}
+    changed = {r[0]: r[2] for r in review_jobs.emoji_order_impact(spark, odd_dir).collect()}
+    merged = text(review_jobs.normalize_text(spark, odd_dir)) | changed
+    assert changed and {k: v for k, v in merged.items() if v is not None} == text(inputs.normalized_reviews(spark, odd_dir, emoji_first=True))

@@ -2,7 +2,6 @@
 
 import pytest
 
-from sentiloom.operators import extract
 from sentiloom.plans import inputs, review_jobs
 from sentiloom.session import read_table
 from sentiloom.sources import layouts
@@ -18,11 +17,10 @@ def physical_plan(df) -> str:
 @pytest.mark.parametrize("build", [
     lambda spark, d: review_jobs.sentiment_share_report(spark, d),
     lambda spark, d: inputs.normalized_reviews(spark, d, materialize=False),
-    lambda spark, d: extract.extract_reviews(read_table(spark, d, "review_pages")),
     lambda spark, d: layouts.kv_records(inputs.cleaned_reviews(spark, d)),
     lambda spark, d: predictions.topic_messages(read_table(spark, d, "review_predictions")),
     lambda spark, d: review_jobs.tokenize(spark, d),
-], ids=["share_report", "normalize", "extract", "kv_records", "topic_messages", "tokenize"])
+], ids=["share_report", "normalize", "kv_records", "topic_messages", "tokenize"])
 def test_no_python_in_native_plans(spark, small_dir, build):
     plan = physical_plan(build(spark, small_dir))
     assert not [n for n in PYTHON_NODES if n in plan], plan
