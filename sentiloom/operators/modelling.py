@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, OneHotEncoderModel, VectorAssembler
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer, OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.operators.features import NUM_FEATURES
+from sentiloom.session import materialize
 
 # Rows per task for iterative fitting: every optimiser iteration is one job,
 # so tasks are sized by rows rather than fixed in number.
@@ -58,25 +61,24 @@ def class_thresholds(train: DataFrame, label: str = "Sentiment") -> list[float]
 
 
 def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str = "Sentiment",
-                     thresholds: list[float] | None = None) -> PipelineModel:
-    """Assemble features unscaled and fit a default multinomial logistic regression."""
+                     thresholds: list[float] | None = None, regularisation: float = 0.0) -> PipelineModel:
+    """Assemble features unscaled and fit a multinomial logistic regression, by default without regularisation."""
     classifier = LogisticRegression(featuresCol="combinedFeatures", labelCol=label, maxIter=100,
-                                    regParam=0.0, tol=1e-6, family="multinomial")
+                                    regParam=regularisation, tol=1e-6, family="multinomial")
     if thresholds is not None:
         classifier.setThresholds(thresholds)
     return Pipeline(stages=[VectorAssembler(inputCols=list(feature_cols), outputCol="combinedFeatures"), classifier]).fit(train)
 
 
-def train_classifiers(train: DataFrame, feature_sets: dict[str, Sequence[str]],
-                      label: str = "Sentiment", thresholds: list[float] | None = None) -> dict[str, PipelineModel]:
-    """Fit one model per feature set, concurrently.
+def train_classifiers(train: DataFrame, settings: dict[Any, dict[str, Any]]) -> dict[Any, PipelineModel]:
+    """:func:`train_classifier` for each of the named settings, concurrently.
 
     Each optimiser iteration is a small job; submitting the fits from
     separate driver threads lets their jobs share the cluster instead of
     running one after another (as ``CrossValidator(parallelism=...)`` does).
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(feature_sets))) as pool:
-        futures = {name: pool.submit(train_classifier, train, cols, label, thresholds) for name, cols in feature_sets.items()}
+    with ThreadPoolExecutor(max_workers=max(1, len(settings))) as pool:
+        futures = {name: pool.submit(train_classifier, train, **chosen) for name, chosen in settings.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -138,3 +140,36 @@ def weighted_metrics(confusion: DataFrame, group: Sequence[str], digits: int | N
         r(F.col("wr") / F.col("n")).alias("Recall"),
         r(F.col("wf") / F.col("n")).alias("F1Score"),
     )
+
+
+def wording_themes(reviews: DataFrame, themes: int = 10, words: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Reviews grouped by their wording: (``review_id, Review, theme``, and ``theme, reviews, words``).
+
+    Weighted term counts of length 1 are clustered; a theme's ``words`` have the
+    greatest mean weight.  Themes are numbered by size, largest first.  Reviews without a
+    token that tells them apart have no theme.
+    """
+    spark = reviews.sparkSession
+    named = reviews.select("review_id", "Review", F.array_remove("tokens", "").alias("_tokens")).filter(F.size("_tokens") > 0)
+    none = spark.createDataFrame([], "review_id BIGINT, Review STRING, theme INT"), spark.createDataFrame([], "theme INT, reviews BIGINT, words ARRAY<STRING>")
+    if named.isEmpty():
+        return none
+    weights = Pipeline(stages=[
+        CountVectorizer(inputCol="_tokens", outputCol="_counts"), IDF(inputCol="_counts", outputCol="_weights"),
+        Normalizer(inputCol="_weights", outputCol="features"),
+    ]).fit(named)
+    terms = F.from_json(F.to_json(F.struct("_weights")), "_weights struct<values: array<double>>")["_weights"]["values"]
+    vectors = weights.transform(named).filter(F.exists(terms, lambda v: v > 0)).select("review_id", "Review", "features").persist()
+    try:
+        if vectors.isEmpty():
+            return none
+        model = KMeans(k=themes, seed=1, maxIter=50).fit(vectors)
+        grouped = materialize(model.transform(vectors).drop("features"), "review_themes")
+    finally:
+        vectors.unpersist()
+    sizes = {r["prediction"]: r["count"] for r in grouped.groupBy("prediction").count().collect()}
+    number = {cluster: i for i, cluster in enumerate(sorted(sizes, key=lambda c: (-sizes[c], c)), 1)}
+    vocabulary, centres = weights.stages[0].vocabulary, model.clusterCenters()
+    described = [(i, sizes[c], [vocabulary[t] for t in centres[c].argsort()[::-1][:words] if centres[c][t] > 0]) for c, i in number.items()]
+    theme = F.element_at(F.create_map(*[F.lit(v) for pair in number.items() for v in pair]), F.col("prediction"))
+    return grouped.select("review_id", "Review", theme.alias("theme")), spark.createDataFrame(described, none[1].schema)

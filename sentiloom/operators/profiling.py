@@ -235,3 +235,14 @@ def quality_alerts(reviews: DataFrame, days: int = 28, least_negative: int = 3)
     prior = [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"prior_{c}") for c in ("reviews", "negative")]
     worse = F.col("negative") * F.col("prior_reviews") > 2 * F.col("prior_negative") * F.col("reviews")
     return daily.select("*", *prior).withColumn("alert", (F.col("negative") >= least_negative) & (F.col("prior_reviews") > 0) & worse)
+
+
+def shared_originals(posted: DataFrame) -> DataFrame:
+    """Per ``text`` that several accounts posted: the number of ``posts``, and the ``original``, which has the earliest date.
+
+    Posts without a date come last, and equal dates go by ``review_id``.
+    """
+    first = F.min(F.struct(F.col("Date").isNull(), "Date", "review_id", "account_id"))
+    return posted.groupBy("text").agg(
+        F.count("*").alias("posts"), first.alias("first"), (F.min("account_id") != F.max("account_id")).alias("shared")).filter(
+        "shared").select("text", "posts", F.struct("first.review_id", "first.account_id").alias("original"))

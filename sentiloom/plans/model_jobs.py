@@ -8,11 +8,12 @@ shared folder so later scoring jobs and streams can load them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,7 +174,9 @@ def _fit_models(spark: SparkSession, data_dir: str, feature_sets: dict[str, list
         weights = PipelineModel(stages=[*weights.stages, modelling.variant_vectors(index)])
     balanced = _balanced(weights.transform(train)).persist()
     try:
-        models = modelling.train_classifiers(balanced, feature_sets, thresholds=modelling.class_thresholds(train))
+        thresholds = modelling.class_thresholds(train)
+        models = modelling.train_classifiers(balanced, {
+            name: {"feature_cols": columns, "thresholds": thresholds} for name, columns in feature_sets.items()})
     finally:
         balanced.unpersist()
     return FittedModels(weights, models, weights.transform(rows.filter(F.col("split") == "test")), index, base)
@@ -204,6 +207,75 @@ def variant_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return widths.join(fitted.metrics("encoding"), "encoding")
 
 
+# L2 regularisation strengths that are compared; 0 is the default.
+STRENGTHS = (0.0, 0.01, 0.1)
+FOLDS = 5
+
+
+def _full_models(train: DataFrame, strengths: Sequence[float]) -> dict[float, PipelineModel]:
+    """Per strength a pipeline like the saved third model; it learns everything from ``train`` alone."""
+    weights = modelling.fit_term_weights(train)
+    thresholds = modelling.class_thresholds(train)
+    balanced = _balanced(weights.transform(train)).persist()
+    try:
+        models = modelling.train_classifiers(balanced, {strength: {
+            "feature_cols": modelling.FEATURE_SETS["Model3"], "thresholds": thresholds, "regularisation": strength} for strength in strengths})
+    finally:
+        balanced.unpersist()
+    return {strength: PipelineModel(stages=[*weights.stages, *model.stages]) for strength, model in models.items()}
+
+
+def _scored_by_others(rows: DataFrame, strengths: Sequence[float]) -> DataFrame:
+    """Every row with the prediction of models, one per strength, that saw neither it nor a row of equal text."""
+    fold = F.pmod(F.xxhash64("Review"), F.lit(FOLDS)).cast("int")
+    scored = [model.transform(rows.filter(fold == part)).select(
+        "review_id", "Review", "Sentiment", "prediction", "probability", F.lit(part).alias("fold"), F.lit(strength).alias("regularisation"))
+        for part in range(FOLDS) for strength, model in _full_models(rows.filter(fold != part), strengths).items()]
+    return materialize(reduce(DataFrame.unionByName, scored), "cross_scored_reviews")
+
+
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean F1 of each regularisation strength over five parts of the training rows, and the one chosen.
+
+    The chosen model is fitted on all training rows, measured on the test rows and
+    published as ``tuned:<tables>``, apart from the third model.
+    """
+    rows, index, base = _materialised_training_set(spark, data_dir)
+    train = rows.filter("split = 'train'")
+    confusion = modelling.confusion_counts(_scored_by_others(train, STRENGTHS), "Sentiment", "prediction", ["regularisation", "fold"])
+    means = {r["regularisation"]: r["f1"] for r in modelling.weighted_metrics(confusion, ["regularisation", "fold"], digits=None).groupBy(
+        "regularisation").agg(F.avg("F1Score").alias("f1")).collect()}
+    best = max(means, key=lambda strength: (means[strength], strength))
+    tuned = _full_models(train, [best])[best]
+    tested = modelling.confusion_counts(tuned.transform(rows.filter("split = 'test'")), "Sentiment", "prediction")
+    modelling.weighted_metrics(tested, []).write.parquet(f"{base}/tuned_metrics")
+    index.write.parquet(f"{base}/tuned/category_index")
+    tuned.write().save(f"{base}/tuned/pipeline")
+    publish_model(spark, f"tuned:{data_dir.rstrip('/')}", f"{base}/tuned")
+    return spark.createDataFrame([(s, f1, s == best) for s, f1 in means.items()], "regularisation DOUBLE, F1Score DOUBLE, chosen BOOLEAN")
+
+
+def suspect_star_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled review judged by a model that never saw its text; suspect if the stars say otherwise.
+
+    The suspect ones are written, least probable label first.
+    """
+    rows, _, base = _materialised_training_set(spark, data_dir)
+    judged = _scored_by_others(rows, STRENGTHS[:1]).select(
+        "review_id", "Review", "Sentiment", "prediction", (F.col("prediction") != F.col("Sentiment")).alias("suspect"),
+        F.get(vector_to_array("probability"), F.col("Sentiment")).alias("label_probability"))
+    judged.filter("suspect").orderBy("label_probability", "review_id").write.json(f"{base}/suspect_labels")
+    return judged
+
+
+def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative reviews grouped by their wording; each theme's size and main words are written."""
+    negative = materialize(training_tokens(spark, data_dir).filter("Sentiment = 0"), "negative_reviews")
+    grouped, themes = modelling.wording_themes(negative)
+    themes.coalesce(1).write.json(new_output_dir(spark, "complaint_themes"))
+    return grouped
+
+
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full-feature model on training rows; one row per class of its fit."""
     rows, _, _ = _materialised_training_set(spark, data_dir)

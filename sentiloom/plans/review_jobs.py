@@ -18,6 +18,7 @@ from sentiloom.functions.dates import format_date, resolve_date
 from sentiloom.functions.labels import sentiment
 from sentiloom.operators import cleaning, normalize, profiling
 from sentiloom.operators.ordering import dense_index
+from sentiloom.operators.skew import join_groups
 from sentiloom.plans import inputs
 from sentiloom.session import materialize, new_output_dir, read_table
 
@@ -398,3 +399,22 @@ def emoji_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = [inputs.normalized_reviews(spark, data_dir, cleaned, emoji_first=first).select("review_id", F.col("Review").alias(name))
              for name, first in (("default_text", False), ("emoji_first_text", True))]
     return texts[0].join(texts[1], "review_id", "full").filter(~F.col("default_text").eqNullSafe(F.col("emoji_first_text")))
+
+
+def copied_reviews(spark: SparkSession, data_dir: str, least_words: int = 5) -> DataFrame:
+    """Accounts that posted texts after other accounts had, with how many and from how many accounts.
+
+    Texts are compared as normalised.  Each copied review is written with the id of its original.
+    """
+    shown = inputs.cleaned_reviews(spark, data_dir).filter(F.lower("Review") != cleaning.TRANSLATION_ERROR.lower())
+    accounts = read_table(spark, data_dir, "review_accounts").filter("account_id is not null")
+    texts = inputs.normalized_reviews(spark, data_dir, shown).filter(F.size(T.split_tokens("Review")) >= least_words)
+    posted = materialize(texts.join(accounts, "review_id").select(
+        "review_id", "account_id", "Date", F.sha2("Review", 256).alias("text")), "posted_texts")
+    originals = materialize(profiling.shared_originals(posted), "original_texts")
+    traced = materialize(join_groups(posted, originals, "text", "posts", "review_id").withColumn(
+        "source", F.when(F.col("account_id") != F.col("original.account_id"), F.col("original.account_id"))), "traced_texts")
+    traced.filter("source is not null").select("review_id", F.col("original.review_id").alias("original_id")).write.parquet(
+        new_output_dir(spark, "copied_reviews"))
+    return traced.groupBy("account_id").agg(
+        F.count("*").alias("reviews"), F.count("source").alias("copied"), F.count_distinct("source").alias("sources")).filter("copied > 0")

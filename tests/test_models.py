@@ -8,6 +8,7 @@ from sentiloom.functions.labels import sentiment
 from sentiloom.operators import lookups, modelling
 from sentiloom.plans import inputs, model_jobs, page_jobs
 from sentiloom.session import read_table
+from sentiloom.sources.model_registry import current_model
 from sentiloom.streaming import predictions, reviews
 from test_streams import land, rows
 
@@ -69,3 +70,35 @@ def test_hourly_accuracy_after_restart(spark, small_dir, scratch):
         F.date_trunc("hour", "scored_at"), "model").agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label"))))
     total = {r["model"]: round(r[1] / r[2], 4) for r in got.groupBy("model").agg(F.sum("correct"), F.sum("scored")).collect()}
     assert total == {r["Model"]: r["Accuracy"] for r in model_jobs.metrics_report(spark, small_dir).collect()}
+
+
+def test_tuned_model_is_chosen_and_saved_apart(spark, small_dir):
+    found = {r["regularisation"]: r for r in model_jobs.tune_classifier(spark, small_dir).collect()}
+    assert sorted(found) == [0.0, 0.01, 0.1] and all(0 <= r["F1Score"] <= 1 for r in found.values())
+    best = max(found, key=lambda s: (found[s]["F1Score"], s))
+    assert [s for s, r in found.items() if r["chosen"]] == [best]
+    assert current_model(spark, f"tuned:{small_dir}") not in (None, current_model(spark, f"sentiment:{small_dir}"))
+
+
+def test_labels_are_judged_by_models_that_never_saw_the_text(spark, small_dir, monkeypatch):
+    seen = []
+    fit = model_jobs._full_models
+    monkeypatch.setattr(model_jobs, "_full_models", lambda train, strengths: seen.append(
+        {r[0] for r in train.select("Review").collect()}) or fit(train, strengths))
+    judged = model_jobs.suspect_star_labels(spark, small_dir).collect()
+    assert {r["review_id"] for r in judged} == {r[0] for r in model_jobs.training_tokens(spark, small_dir).select("review_id").collect()}
+    assert len(seen) == 5
+    for r in judged:
+        assert r["suspect"] == (r["prediction"] != r["Sentiment"]) and 0 <= r["label_probability"] <= 1
+        assert sum(r["Review"] not in texts for texts in seen) == 1
+
+
+def test_themes_group_by_wording(spark):
+    """Made-up complaints about two things, one of them more often."""
+    texts = ["late parcel", "late late parcel", "parcel late today", "torn box", "box torn badly", "", "late parcel"]
+    rows = spark.createDataFrame([(i, t, t.split(" ")) for i, t in enumerate(texts)], "review_id long, Review string, tokens array<string>")
+    grouped, themes = modelling.wording_themes(rows, themes=2, words=2)
+    found = {r["review_id"]: r["theme"] for r in grouped.collect()}
+    assert found == {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 6: 1}
+    assert {r["theme"]: (r["reviews"], set(r["words"])) for r in themes.collect()} == {1: (4, {"late", "parcel"}), 2: (2, {"torn", "box"})}
+    assert modelling.wording_themes(rows.filter("Review = ''"))[0].count() == 0

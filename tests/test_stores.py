@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from sentiloom.functions.jsontext import with_json_fields
-from sentiloom.plans import layout_jobs, page_jobs
+from sentiloom.plans import layout_jobs, message_jobs, page_jobs
 from sentiloom.session import read_table
 from sentiloom.sources.keyed_store import KeyedStore
 from sentiloom.sources.review_graph import ReviewGraph
@@ -75,3 +75,24 @@ def test_json_fields_are_set_in_place():
     assert with_json_fields('{ "x" : [1.50, {"a": 2}] ,\n"a":"7", "b":3}', fields) == '{ "x" : [1.50, {"a": 2}] ,\n"a":1, "b":null}'
     assert with_json_fields("{}", fields) == '{"a": 1, "b": null}'
     assert with_json_fields('{"\\u0061": 5, "é": "\\""}', fields) == '{"\\u0061": 1, "é": "\\"", "b": null}'
+
+
+def right_topic(value):
+    try:
+        message = json.loads(bytes(value).decode()) if value is not None else None
+    except ValueError:
+        return "reviewsDeadLetter"
+    if not isinstance(message, dict):
+        return "reviewsDeadLetter"
+    return ("positiveReviews" if "Positive Review" in message else "negativeReviews" if "Negative Review" in message else "reviewsDeadLetter")
+
+
+def test_stray_messages_are_published_once(spark, odd_dir, scratch):
+    given = {tuple(r)[:3]: r[3] for r in read_table(spark, odd_dir, "topic_messages").select(
+        "topic", "partition_id", "msg_offset", "msg_value").collect()}
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in message_jobs.reroute_messages(spark, odd_dir, scratch).collect()}
+    assert found == {k: (right_topic(v), v) for k, v in given.items() if right_topic(v) != k[0]} and found
+    message_jobs.reroute_messages(spark, odd_dir, scratch)
+    for topic in ("positiveReviews", "negativeReviews", "reviewsDeadLetter"):
+        stored = KeyedStore(spark, f"{scratch}/{topic}", "message", "message STRING, msg_value BINARY").rows().collect()
+        assert sorted(tuple(json.loads(r["message"]).values()) for r in stored) == sorted(k for k, v in found.items() if v[0] == topic)
