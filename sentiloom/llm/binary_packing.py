@@ -12,7 +12,8 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,22 @@ def load_encoding(ranks_path: str):
     return tiktoken.Encoding("packing", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str):
+    """The same tokenizer from the library that defines it: slower, but with no limit on runs of white space."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, ranks_path: str) -> list[int]:
+    """The text's ids; a run of white space that is too long for the faster encoder goes to the other one."""
+    try:
+        return load_encoding(ranks_path).encode(text, allowed_special="all")
+    except ValueError:
+        return load_tokenizer(str(Path(ranks_path).with_suffix(".json"))).encode(text, add_special_tokens=False).ids
+
+
 def piece_lengths(n_tokens: int) -> list[int]:
     """Full pieces, then the binary digits of the rest, longest first."""
     rest = n_tokens % MAX_LENGTH
@@ -49,11 +66,10 @@ def piece_lengths(n_tokens: int) -> list[int]:
 
 def _cut(ranks_path: str):
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoding(ranks_path).encode, allowed_special="all")
         for batch in rows:
             pieces = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                content, start = array("I", [*encode(text), END_ID]).tobytes(), 0
+                content, start = array("I", [*token_ids(text, ranks_path), END_ID]).tobytes(), 0
                 n_tokens = len(content) // 4
                 for length in piece_lengths(n_tokens):
                     pieces.append((doc_id, start, length, content[4 * start : 4 * (start + length)], n_tokens))
@@ -68,7 +84,8 @@ def _cut(ranks_path: str):
 def pack_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """One row per sequence: ``sequence_id``, its document, place and token ids.
 
-    ``ranks_path`` is a file of token ranks that every executor can open.
+    ``ranks_path`` is a file of token ranks that every executor can open; beside it lies the
+    same vocabulary as a ``.json`` file.
     ``ids`` holds little-endian unsigned 32-bit ids; each document ends with id
     0, so an empty or null text is one sequence of that id.  ``length`` names the
     bucket; writing with ``partitionBy("length")`` lays the buckets out.  Rows that

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.key_filter import key_filter
+from sentiloom.operators.skew import join_groups
 from sentiloom.session import materialize, read_table
 
 
@@ -38,18 +39,18 @@ def exact_groups(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     alone = rows.filter(~may_repeat).withColumns(
         {"keep_id": F.col(id_column), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
     several = rows.withColumn("_row", F.monotonically_increasing_id()).filter(may_repeat)
-    groups = several.groupBy("text_sha256").agg(
+    groups = materialize(several.groupBy("text_sha256").agg(
         F.min(F.struct(F.col(id_column).isNull(), F.col(id_column).alias("id"), "_row")).alias("_first"),
-        F.count("*").alias("group_size"))
-    grouped = several.join(groups, "text_sha256").withColumns(
+        F.count("*").alias("group_size")), "digest_groups")
+    grouped = join_groups(several, groups, "text_sha256", "group_size", "_row").withColumns(
         {"keep_id": F.col("_first.id"), "kept": F.col("_row") == F.col("_first._row")})
     return alone.unionByName(grouped.select(alone.columns))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents with one row for each text, in their own columns."""
-    digested = docs.withColumn("text_sha256", normalised_digest("text"))
-    return exact_groups(digested).filter("kept").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("_doc"), "doc_id", normalised_digest("text").alias("text_sha256"))
+    return exact_groups(whole).filter("kept").select("_doc.*")
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,13 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.key_filter import key_filter
 from sentiloom.llm.overlap_search import linked_groups
 from sentiloom.llm.wordhash import batches, mix, shingle_sets
 from sentiloom.operators.graph import connected_components
+from sentiloom.operators.skew import join_groups
 from sentiloom.session import materialize, read_table
 
 BANDS, ROWS = 60, 5
@@ -112,37 +113,52 @@ def _search_tasks(families: DataFrame, sizes: DataFrame) -> DataFrame:
         "node", F.xxhash64("family", F.least("piece", "other"), F.greatest("piece", "other")).alias("task")))
 
 
-def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                       words: int = 5, percent: int = 75) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``.
+def _row_key(id_column: str, text_column: str) -> Column:
+    """Names a row by its id and text; repeated rows have one name."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.coalesce(F.col(text_column), F.lit("")).cast("binary"))
 
-    ``component_id`` is the smallest id that links lead to, the row's own
-    included.  A text of fewer than ``words`` words has one shingle; a null text
-    or one without words has none and links with nothing.  Rows that repeat an
-    id are compared by their own texts; null ids never name a component unless
-    all its ids are null.  Other columns are ignored.
+
+def linked_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                words: int = 5, percent: int = 75) -> DataFrame:
+    """One row per input row: ``doc_id``, ``node``, ``n_shingles``, ``component`` and ``component_id``.
+
+    ``node`` is the row's name, ``component`` a name that linked rows share, null for texts
+    without words, and ``component_id`` the smallest id in the component.
     """
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"),
-    ).withColumn("node", F.xxhash64("doc_id", "text"))
+        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"), _row_key(id_column, text_column).alias("node"))
     sketches = materialize(rows.mapInArrow(
         _sketches(words), "doc_id long, node long, n_shingles long, set_id long, bands array<long>"), "shingle_sketches")
 
     best = F.min(F.struct("node", "bands", "n_shingles"))
     classes = sketches.filter("set_id is not null").groupBy("set_id").agg(best.alias("best")).select("best.*")
     tasks = materialize(_search_tasks(_families(classes), classes.select("node", "n_shingles")), "search_tasks")
-    grouped = rows.select("node", "text").filter(key_filter(tasks, "node")).join(tasks, "node")
-    links = grouped.groupBy("task").applyInArrow(_search(words, percent), "src long, dst long")
+    searched = rows.filter(key_filter(tasks, "node")).groupBy("node").agg(F.min("text").alias("text"))
+    links = searched.join(tasks, "node").groupBy("task").applyInArrow(_search(words, percent), "src long, dst long")
     components = connected_components(links)
 
     sets = sketches.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
-    rooted = sets.join(components, "node", "left").withColumn("root", F.coalesce("component", "node"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_set = rooted.select("set_id", "root").join(named, "root").select("set_id", "component_id")
-    return sketches.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    rooted = materialize(sets.join(components, "node", "left").withColumn("root", F.coalesce("component", "node")), "linked_sets")
+    named = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("sets")), "linked_groups")
+    by_set = materialize(join_groups(rooted, named, "root", "sets", "node").select(
+        "set_id", "rows", F.col("root").alias("component"), "component_id"), "sets_of_components")
+    return join_groups(sketches.select("doc_id", "node", "n_shingles", "set_id"), by_set, "set_id", "rows", "node").select(
+        "doc_id", "node", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       words: int = 5, percent: int = 75) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``.
+
+    ``component_id`` is the smallest id that links lead to, the row's own
+    included.  A text of fewer than ``words`` words has one shingle; a null text
+    or one without words has none and links with nothing.  Rows that repeat an
+    id are compared by their own texts; null ids never name a component unless
+    all its ids are null.  Other columns are ignored.
+    """
+    return linked_rows(docs, id_column, text_column, words, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +167,21 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_component(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each component one stays, that with the smallest id.
+    """The documents without near duplicates: of each component one row stays, that with the smallest id.
 
-    Of rows that repeat the staying id, one stays.  Rows without an id all stay.
+    Rows without an id come last, and rows that share an id are told apart by their texts.
+    Every text without words stays.
     """
-    found = jaccard_components(docs)
-    gone = materialize(found.filter("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
-    may_go = F.col("doc_id").isNotNull() & key_filter(gone, "doc_id")
-    return docs.filter(~may_go).unionByName(docs.filter(may_go).join(gone, "doc_id", "left_anti").select(docs.columns))
+    found = materialize(linked_rows(docs).filter("component is not null").select("component", "doc_id", "node"), "component_rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))["node"]
+    several = materialize(found.groupBy("component").agg(first.alias("stays"), F.count("*").alias("rows")).filter("rows > 1"), "components")
+    placed = materialize(join_groups(found, several, "component", "rows", "node").filter("stays is not null").select(
+        F.col("node").alias("_row_key"), (F.col("node") == F.col("stays")).alias("_stays")).distinct(), "near_copies")
+
+    keyed = docs.select(F.struct("*").alias("_doc"), _row_key("doc_id", "text").alias("_row_key"))
+    may_go = key_filter(placed, "_row_key")
+    left = keyed.filter(may_go).join(placed, "_row_key", "left").filter("_stays is null or _stays")
+    # Of repeated rows in a component one stays; rows outside of components are kept apart.
+    apart = F.when(F.col("_stays").isNull(), F.monotonically_increasing_id())
+    single = left.withColumn("_apart", apart).dropDuplicates(["_row_key", "_apart"])
+    return keyed.filter(~may_go).select("_doc.*").unionByName(single.select("_doc.*"))

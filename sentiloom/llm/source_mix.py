@@ -133,8 +133,9 @@ def with_copies(docs: DataFrame, sources: Column, size: Column, seed: int = 23)
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as many times as it is taken."""
-    taken = with_copies(docs, F.array("source"), n_words("text"))
-    return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("_doc"))
+    taken = with_copies(whole, F.array("_doc.source"), n_words("_doc.text"))
+    return taken.select("_doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("_doc.*")
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,10 +63,21 @@ def test_components_equal_all_pairs(spark, docs, monkeypatch):
     assert sorted((tuple(r) for r in jaccard_components(docs).collect()), key=str) == expected
     kept = keep_one_per_component(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {c for *_, c in expected} | {None}
+    last = lambda r: (r[0] is None, r[0] or 0)
+    firsts = [min((r for r, own in zip(rows, group, strict=True) if own == g), key=last)[0] for g in set(group)]
+    assert sorted(map(str, firsts)) == sorted(str(r["doc_id"]) for r in kept.collect())
     assert jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_near_copies_go_by_row_and_columns_stay(spark):
+    """Made-up rows that share an id, repeat or have none, with columns named like those in use."""
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text, 7), (2, text + " end", 7), (2, "a text of its own that must stay here", 7), (None, text, 7), (1, text, 7), (3, " ", 7), (3, " ", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, node long")
+    assert sorted((r["doc_id"], r["text"][:3], r["node"]) for r in keep_one_per_component(docs).collect()) == [
+        (1, "w0 ", 7), (2, "a t", 7), (3, " ", 7), (3, " ", 7)]
+
+
 def covered(rows):
     """Bytes left of each row, checking every 50-byte string against all earlier ids."""
     first = {}

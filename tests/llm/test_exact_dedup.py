@@ -32,6 +32,7 @@ def test_documents_keep_their_columns_and_an_empty_table_stays_empty(spark):
     assert without_copies(docs).columns == docs.columns
     assert without_copies(docs).count() == len({digest(text) for _, text, _ in ROWS})
     assert without_copies(docs.limit(0)).count() == 0
+    assert {tuple(r) for r in without_copies(docs).collect()} <= set(ROWS)  # keep_id is the caller's own column
 
 
 def test_a_large_group_and_many_single_rows(spark):

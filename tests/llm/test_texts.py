@@ -20,7 +20,7 @@ def test_pieces_give_the_tokens_back(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     texts = ["", None, "Hello  world\n\n it's\t5 <|endoftext|> ", "a<|endoftext|><|endoftext|>b",
-             "é ñ 漢字 🙂 " * 40, "word " * 3000, " ", "z" * 3000]
+             "é ñ 漢字 🙂 " * 40, "word " * 3000, " ", "z" * 3000, "a" + " " * 1_000_000 + "b\n"]
     docs = spark.createDataFrame([(i if i else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     pieces = defaultdict(list)
     rows = pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
@@ -60,9 +60,13 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     targets = source_targets({s: r["held"] for s, r in out.items()})
     assert all(abs(r["taken"] - targets[s]) <= 30 and r["most"] <= 3 for s, r in out.items())
     mixed = mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.count() == taken.agg(F.sum("copies")).first()[0]
+    assert mixed.columns == docs.columns
+    words = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum(n_words("text")).alias("n")).collect()}
+    assert all(abs(words.get(s, 0) - target) <= 30 for s, target in targets.items())
     assert sorted(mixed.collect(), key=str) == sorted(mixed_documents(docs).collect(), key=str)
     assert mixed_documents(docs.limit(0)).count() == 0
+    own = mixed_documents(docs.withColumn("copies", F.lit(7)))
+    assert own.count() == mixed.count() and not own.filter("copies <> 7").count()
 
 
 def test_whole_texts_and_lines_match_known_licenses(spark):
