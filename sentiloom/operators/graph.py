@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiloom.functions.dates import format_date
+from sentiloom.operators.skew import join_groups
 from sentiloom.session import materialize
 
 
@@ -47,40 +48,41 @@ def flatten(products: DataFrame, vertices: DataFrame, edges: DataFrame) -> DataF
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, component): each node labelled with the smallest node of its component.
+    """(node, component): each node with the smallest node of its component.
 
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours, then the label of its label.  Label messages are combined map-side
-    (``min``), so hub nodes do not concentrate raw rows in one task.  Each
-    round's labels are written out to keep the lineage short; the loop ends
-    when no label changes, so the result is exact for any graph.
+    The graph is contracted: in every round each node joins the one of lowest random
+    rank among itself and its neighbours, and only edges between joined nodes go on.
+    A star is one node after two rounds, and a path shrinks by a constant factor, so
+    there are few rounds and each is smaller than the last.  Then the joined nodes
+    are followed back from the last round to the first.  Hubs and giant
+    components are spread over all tasks.
     """
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    # One row turned into two, not a union: the input is computed once.
-    both = pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct()
-    both = materialize(both, "component_edges")
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node"))
-    while True:
-        msgs = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("component").alias("incoming"))
-        best = msgs.groupBy("node").agg(F.min("incoming").alias("incoming"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.col("component").alias("_before"),
-            F.least(F.col("component"), F.coalesce(F.col("incoming"), F.col("component"))).alias("component"),
-        )
-        # Pointer jumping: a node's label is itself a node of the same
-        # component, so adopting that node's label is safe and halves the
-        # number of rounds on long paths.
-        hop = stepped.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
-        jumped = stepped.join(hop, "component", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_hop"), F.col("component"))).alias("component"),
-            "_before",
-        )
-        updated = materialize(
-            jumped.withColumn("_changed", F.col("component") < F.col("_before")).drop("_before"),
-            "component_labels")
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a is not null and b is not null")
+    left = materialize(_undirected(pairs), "component_edges")
+    rounds = []
+    while count := left.count():
+        ends = left.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        lowest = F.min(F.struct(F.xxhash64("b"), "b"))
+        own = F.struct(F.xxhash64("a"), F.col("a").alias("b"))
+        joined = materialize(ends.groupBy("a").agg(lowest.alias("_near"), F.count("*").alias("degree")).select(
+            F.col("a").alias("node"), F.least("_near", own)["b"].alias("joins"), "degree"), "joined_nodes")
+        rounds.append(joined)
+        for end, other in (("a", "b"), ("b", "a")):
+            left = join_groups(left, joined.select(F.col("node").alias(end), F.col("joins").alias(f"_{end}"), "degree"),
+                               end, "degree", other, total=2 * count).drop("degree")
+        left = materialize(_undirected(left.select(F.col("_a").alias("a"), F.col("_b").alias("b")).filter("a <> b")), "component_edges")
+
+    found = pairs.select(F.col("a").alias("node"), F.col("a").alias("root")).limit(0)
+    for joined in reversed(rounds):
+        members = joined.groupBy("joins").agg(F.count("*").alias("members"))
+        roots = materialize(members.join(found.withColumnRenamed("node", "joins"), "joins", "left").select(
+            "joins", "members", F.coalesce("root", "joins").alias("root")), "component_roots")
+        found = join_groups(joined.select("node", "joins"), roots, "joins", "members", "node", total=joined.count()).select("node", "root")
+    found = materialize(found, "component_roots")
+    components = materialize(found.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("members")), "components")
+    return join_groups(found, components, "root", "members", "node", total=found.count()).select("node", "component")
+
+
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Each edge once, whichever way and however often it is given."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -9,16 +9,18 @@ MOST_LARGE_GROUPS = 1000
 SALTS = 1 << 20
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str, total: int | None = None) -> DataFrame:
     """The columns of ``rows``, and those of the group that has the same ``key`` (null if none has).
 
     ``groups`` has one row per key and, in ``size``, the number of its rows.  Fewer
     than ``MOST_LARGE_GROUPS`` groups can hold more than that fraction of all rows;
     only those are broadcast, and their rows are spread over all tasks by
-    ``spread``, a column that differs within a group.  ``groups`` is read three
-    times, so it should be a stored table.
+    ``spread``, a column that differs within a group.  ``total`` is the sum of the
+    sizes, if known.  ``groups`` is read up to three times, so it should be a stored table.
     """
-    limit = (groups.agg(F.sum(size)).first()[0] or 0) // MOST_LARGE_GROUPS
+    if total is None:
+        total = groups.agg(F.sum(size)).first()[0] or 0
+    limit = total // MOST_LARGE_GROUPS
     found = F.struct(*[c for c in groups.columns if c != key])
     large = groups.filter(F.col(size) > limit).select(F.col(key).alias("_large_key"), found.alias("_large"))
     small = groups.filter(F.col(size) <= limit).select(

@@ -41,10 +41,11 @@ class KeyedStore:
     def _commit(self) -> tuple[int, dict[int, str | None]]:
         """The last version, 0 before the first merge, and the current part of each bucket."""
         if path_exists(self.spark, f"{self.root}/commits"):
-            commits = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits")
-            last = commits.agg(F.max("version")).first()[0]
-            if last is not None:
-                return last, {r["bucket"]: r["part"] for r in commits.filter(F.col("version") == last).collect()}
+            # Every commit names all buckets, so the newest entry of each belongs to the last one.
+            newest = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits").groupBy("bucket").agg(
+                F.max("version").alias("version"), F.max_by("part", "version").alias("part")).collect()
+            if newest:
+                return newest[0]["version"], {r["bucket"]: r["part"] for r in newest}
         return 0, dict.fromkeys(range(self._new_buckets or 0))
 
     def _read(self, parts: dict[int, str | None], buckets=None) -> DataFrame:

@@ -171,6 +171,13 @@ def test_components_match_union_find(spark, small_dir):
     assert comps == expect
 
 
+def test_components_of_paths_stars_and_loops(spark):
+    links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 600)] + [(7, 7), (9, 8), (8, 9), (9, 8), (None, 3)]
+    found = {r["node"]: r["component"] for r in graph.connected_components(spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert found == {i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 600)} | {7: 7, 8: 8, 9: 8}
+    assert graph.connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
 class _Blocks(html.parser.HTMLParser):
     """Brute-force extraction with the standard library parser."""
 

@@ -142,7 +142,7 @@ def test_merge_equals_full_clean_and_is_idempotent(spark, small_dir, scratch):
     names = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
     cut = [names[: len(names) // 3], names[len(names) // 3: 2 * len(names) // 3], names[2 * len(names) // 3:]]
     root = f"{scratch}/table"
-    os.makedirs(f"{root}/loaded_files/commits/version=1")  # left by a first commit that failed before it wrote a file
+    os.makedirs(f"{root}/loaded_files")  # left by a first commit that failed before it wrote a file
     for part in cut:
         review_table.merge_batch(spark, root, raw.filter(F.col("source_file").isin(part)))
     before = rows(review_table.current_reviews(spark, root))
