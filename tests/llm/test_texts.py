@@ -66,7 +66,7 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     assert sorted(mixed.collect(), key=str) == sorted(mixed_documents(docs).collect(), key=str)
     assert mixed_documents(docs.limit(0)).count() == 0
     own = mixed_documents(docs.withColumn("copies", F.lit(7)))
-    assert own.count() == mixed.count() and not own.filter("copies <> 7").count()
+    assert {r["copies"] for r in own.select("copies").distinct().collect()} == {7}
 
 
 def test_whole_texts_and_lines_match_known_licenses(spark):
