@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sentiloom.functions import text as T
 from sentiloom.functions.labels import NEUTRAL, POSITIVE, label_name, sentiment
 from sentiloom.session import materialize
 
