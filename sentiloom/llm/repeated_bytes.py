@@ -12,6 +12,10 @@ follow the same byte are skipped beforehand, as the group one byte to the left
 covers them.  An occurrence is removed if its group has one in a document with a
 smaller id.
 
+An anchor may be so frequent that its segments would fill a task, or lie in text
+that repeats itself over and over.  Each string of such segments goes under its
+own hash instead, without its bytes, and meets only its equals.
+
 Texts that a document with a smaller id holds as a whole lose every byte.  Their
 digests tell, so they are settled before any text is shuffled.
 """
@@ -19,6 +23,7 @@ digests tell, so they are settled before any text is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +31,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiloom.llm.key_filter import key_filter
-from sentiloom.llm.text_blocks import NO_ID, document_blocks, shared_keys
-from sentiloom.llm.wordhash import batches, mix, span_hashes
+from sentiloom.llm.text_blocks import NO_ID, document_blocks
+from sentiloom.llm.wordhash import batches, span_hashes
 from sentiloom.session import materialize, read_table
 
 LENGTH = 50
-ANCHOR = 26
+ANCHOR = 20
 KEY_BITS = 48
 """Bits kept of an anchor's hash, as every anchor of the corpus is shuffled; a clash only adds a candidate."""
 SEARCH_BYTES = 1 << 20
+FREQUENT = 1 << 13
+"""An anchor is frequent if its blocks hold more than this many units of 128 bytes in different segments."""
 
-# ``row`` is a text's place in its block, ordered by id and text.
+# ``row`` is a text's place in its block, ordered by id and text.  A row has the bytes of a segment, or the second
+# hash of a single string (``check``), or neither if its range is known to repeat an earlier document.
 _SEGMENT = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("block", pa.int32()), ("row", pa.int32()),
-                      ("start", pa.int64()), ("end", pa.int64()), ("segment", pa.binary())])
+                      ("start", pa.int64()), ("end", pa.int64()), ("check", pa.int64()), ("segment", pa.binary())])
 _RANGE = pa.schema([("block", pa.int32()), ("row", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
+_SHARED = pa.schema([("key", pa.int64()), ("block", pa.int32()), ("frequent", pa.bool_())])
+
+
+def _heads(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    first = np.ones(len(columns[0]), dtype=bool)
+    if len(first):
+        first[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(first)
+
 
+def _earliest(owner: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """For each row, the smallest owner among the rows with equal values."""
+    least = np.zeros(len(owner), dtype=np.int64)
+    if len(owner):
+        order = np.lexsort(columns)
+        heads = _heads(*(c[order] for c in columns))
+        least[order] = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.append(heads, len(owner))))
+    return least
 
-def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with one anchor: anchor, text, first byte, and end of the last string."""
+
+def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring strings with one anchor: anchor, text, first byte, end of the last string, and hash."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     at = np.arange(len(data) - ANCHOR + 1)
     least, width, want = span_hashes(data, at, at + ANCHOR).view(np.int64), 1, LENGTH - ANCHOR + 1
     while 2 * width <= want:
@@ -61,9 +88,29 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     first[1:] &= ~whole[:-1] | (least[1:] != least[:-1]) | (text[1:] != text[:-1])
     last = whole.copy()
     last[:-1] &= ~whole[1:] | first[1:]
-    begins, ends = np.flatnonzero(first), np.flatnonzero(last)
+    begins, ends = np.flatnonzero(first), np.flatnonzero(last) + LENGTH
     owner = text[begins]
-    return least[begins] & ((1 << KEY_BITS) - 1), owner, begins - offsets[owner], ends + LENGTH - offsets[owner]
+    return (least[begins] & ((1 << KEY_BITS) - 1), owner, begins - offsets[owner], ends - offsets[owner],
+            span_hashes(data, begins, ends).view(np.int64))
+
+
+def single_strings(texts: list[bytes], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The strings of some runs: two hashes, text, and the range that equal, overlapping strings cover together."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    offsets = np.cumsum(sizes) - sizes
+    count = end - start - LENGTH + 1
+    at = np.repeat(offsets[text] + start - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    text = np.repeat(text, count)
+    key = span_hashes(data, at, at + LENGTH).view(np.int64)
+    order = np.lexsort((at, key, text))
+    at, key, text = at[order], key[order], text[order]
+    apart = np.concatenate(([0], np.cumsum(np.diff(at) > LENGTH)))
+    heads = _heads(text, key, apart)
+    tails = np.append(heads[1:], len(at)) - 1
+    begin, text = at[heads], text[heads]
+    check = span_hashes(~data, begin, begin + LENGTH).view(np.int64)
+    return key[heads], check, text, begin - offsets[text], at[tails] + LENGTH - offsets[text]
 
 
 def _ordered(group: pa.Table) -> pa.Table:
@@ -77,9 +124,49 @@ def _runs(group: pa.Table) -> Iterator[tuple[slice, list[bytes], tuple]]:
 
 
 def _anchors(group: pa.Table) -> pa.Table:
-    keys = np.sort(np.concatenate([runs[0] for _, _, runs in _runs(group)]))
-    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
-    return pa.table({"key": keys, "block": pa.array(np.full(len(keys), group.column("block")[0].as_py()), pa.int32())})
+    """Anchors of a block, and how much there is to search under each."""
+    found = [(key, end - start, segment) for _, _, (key, _, start, end, segment) in _runs(group)]
+    key, size, segment = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.lexsort((segment, key))
+    order = order[_heads(key[order], segment[order])]
+    key, size = key[order], size[order]
+    heads = _heads(key)
+    work = 1 + np.add.reduceat(size, heads) // 128 if len(key) else size
+    # Only text that repeats itself has segments of this length.
+    work[np.maximum.reduceat(size, heads) > 2 * LENGTH if len(key) else []] = FREQUENT + 1
+    block = np.full(len(heads), group.column("block")[0].as_py(), np.int32)
+    return pa.table({"key": key[heads], "block": block, "work": np.minimum(work, FREQUENT + 1).astype(np.int32)})
+
+
+def _shared(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchors of several blocks, and frequent ones; rows come ordered by anchor."""
+    key, block, work = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    known = None  # a frequent anchor whose first rows have been told
+    for batch in chain(rows, [None]):
+        if batch is not None:
+            key, block, work = (np.concatenate((held, batch.column(name).to_numpy()))
+                                for name, held in (("key", key), ("block", block), ("work", work)))
+        if not len(key):
+            continue
+        heads = _heads(key)
+        counts = np.diff(np.append(heads, len(key)))
+        frequent = (np.add.reduceat(work.astype(np.int64), heads) > FREQUENT) | (key[heads] == known)
+        cut = len(key) if batch is None or frequent[-1] else heads[-1]  # the last anchor may go on in the next batch
+        known = key[-1] if frequent[-1] else None
+        told = np.repeat((counts > 1) | frequent, counts)[:cut]
+        yield pa.record_batch([key[:cut][told], block[:cut][told], np.repeat(frequent, counts)[:cut][told]], schema=_SHARED)
+        key, block, work = key[cut:], block[cut:], work[cut:]
+
+
+def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes in as few ranges as possible."""
+    row = row.astype(np.int64) << 40
+    order = np.argsort(row + start, kind="stable")
+    start, reach = (row + start)[order], np.maximum.accumulate((row + end)[order])
+    heads = np.flatnonzero(np.concatenate(([True], start[1:] > reach[:-1]))) if len(start) else order
+    ends = reach[np.append(heads[1:], len(start)) - 1] if len(start) else reach
+    place = (1 << 40) - 1
+    return start[heads] >> 40, start[heads] & place, ends & place
 
 
 def _segments(shared: pa.Table, group: pa.Table) -> pa.Table:
@@ -87,29 +174,48 @@ def _segments(shared: pa.Table, group: pa.Table) -> pa.Table:
     if not len(group):
         return _SEGMENT.empty_table()
     group = _ordered(group)
-    ids = group.column("doc_id").to_numpy()
-    found = [(key, part.start + owner, start, end) for part, _, (key, owner, start, end) in _runs(group)]
-    key, row, start, end = (np.concatenate(column) for column in zip(*found, strict=True))
+    ids, texts = group.column("doc_id").to_numpy(), group.column("text")
+    anchors, frequent = shared.column("key").to_numpy(), shared.column("frequent").to_numpy()
+    frequent = anchors[frequent]
+    found, single = [], []
+    for part, own, (key, text, start, end, segment) in _runs(group):
+        alone = np.isin(key, frequent)
+        if alone.any():
+            key_, check, text_, *span = single_strings(own, text[alone], start[alone], end[alone])
+            single.append((key_, check, part.start + text_, *span))
+        found.append(tuple(c[~alone] for c in (key, part.start + text, start, end, segment)))
+    key, row, start, end, segment = (np.concatenate(column) for column in zip(*found, strict=True))
     order = np.lexsort((row, key))
     several = np.flatnonzero((key[order][1:] == key[order][:-1]) & (row[order][1:] != row[order][:-1]))
-    wanted = np.isin(key, np.union1d(shared.column("key").to_numpy(), key[order][several]))
-    key, row, start, end = key[wanted], row[wanted], start[wanted], end[wanted]
-    texts = group.column("text")
-    segments, held, text = [], None, b""
+    wanted = np.isin(key, np.union1d(anchors, key[order][several]))
+    key, row, start, end, segment = (c[wanted] for c in (key, row, start, end, segment))
+    settled = _earliest(ids[row], segment) < ids[row]
+    ranges = [(row[settled], start[settled], end[settled])]
+    key, row, start, end = (c[~settled] for c in (key, row, start, end))
+    bodies, held, text = [], None, b""
     for r, a, b in zip(row.tolist(), start.tolist(), end.tolist(), strict=True):
         if r != held:
             held, text = r, texts[r].as_py()
-        segments.append(text[a:b])
-    first: dict[bytes, int] = {}
-    owner = ids[row].tolist()
-    for segment, doc_id in zip(segments, owner, strict=True):
-        first[segment] = min(doc_id, first.get(segment, NO_ID))
-    settled = np.array([first[s] < d for s, d in zip(segments, owner, strict=True)], dtype=bool)
-    block = np.full(len(key), group.column("block")[0].as_py(), np.int32)
-    bodies = [None if done else s for s, done in zip(segments, settled, strict=True)]
-    # Nothing is left to search for settled ranges; any key will do, so they are spread evenly.
-    key[settled] = mix((ids[row] + start)[settled].astype(np.uint64)).view(np.int64)
-    return pa.table([key, ids[row], block, row.astype(np.int32), start, end, pa.array(bodies, pa.binary())], schema=_SEGMENT)
+        bodies.append(text[a:b])
+
+    block = group.column("block")[0].as_py()
+
+    def rows(key: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray,
+             check: np.ndarray | None = None, segment: list[bytes] | None = None) -> pa.Table:
+        return pa.table([key, ids[row], np.full(len(key), block, np.int32), row.astype(np.int32), start, end,
+                         pa.nulls(len(key), pa.int64()) if check is None else check,
+                         pa.nulls(len(key), pa.binary()) if segment is None else pa.array(segment, pa.binary())], schema=_SEGMENT)
+
+    out = [rows(key, row, start, end, segment=bodies)]
+    if single:
+        key, check, row, start, end = (np.concatenate(column) for column in zip(*single, strict=True))
+        settled = _earliest(ids[row], check, key) < ids[row]
+        ranges.append((row[settled], start[settled], end[settled]))
+        out.append(rows(*(c[~settled] for c in (key, row, start, end)), check=check[~settled]))
+    row, start, end = _merged(*(np.concatenate(column) for column in zip(*ranges, strict=True)))
+    # Nothing is left to search for these; any key will do that spreads them.
+    out.append(rows((block << 24) + np.arange(len(row)), row, start, end))
+    return pa.concat_tables(out)
 
 
 def covered_lengths(segments: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,16 +291,20 @@ def common_prefix(a: bytes, b: bytes) -> int:
 
 
 def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats within the segments of each anchor; rows come ordered by anchor."""
+    """Repeats within the segments of each anchor; rows come ordered by anchor and document."""
     held: list[pa.RecordBatch] = []
 
     def solve(table: pa.Table) -> pa.RecordBatch:
         owners = table.column("doc_id").to_numpy()
         block, place, start, end = (table.column(name).to_numpy() for name in _RANGE.names)
-        settled = table.column("segment").is_null().to_numpy()
-        open_rows = np.flatnonzero(~settled)
-        segments = table.column("segment").drop_null().to_pylist()
-        segment, begin, length = covered_lengths(segments, owners[open_rows])
+        single = table.column("check").is_valid().to_numpy()
+        bytes_known = table.column("segment").is_valid().to_numpy()
+        settled = ~single & ~bytes_known
+        strings = np.flatnonzero(single)
+        least = _earliest(owners[strings], table.column("check").drop_null().to_numpy(), table.column("key").to_numpy()[strings])
+        settled[strings[least < owners[strings]]] = True
+        open_rows = np.flatnonzero(bytes_known)
+        segment, begin, length = covered_lengths(table.column("segment").drop_null().to_pylist(), owners[open_rows])
         row = open_rows[segment]
         begin = start[row] + begin
         return pa.record_batch([np.concatenate(pair) for pair in (
@@ -210,6 +320,9 @@ def _search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if cut:
                 yield solve(table.slice(0, cut))
                 held = table.slice(cut).to_batches()
+            elif table.column("check").null_count == 0:  # one string in very many blocks: its first document decides
+                yield solve(table)
+                held = table.take(np.unique(table.column("check").to_numpy(), return_index=True)[1]).to_batches()
     if held and sum(b.num_rows for b in held):
         yield solve(pa.Table.from_batches(held))
 
@@ -265,11 +378,12 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     searched, copies = _split_copies(docs)
     blocks = document_blocks(searched)
     grouped = blocks.groupBy("block")
-    anchors = grouped.applyInArrow(_anchors, "key long, block int")
-    shared = shared_keys(anchors).groupBy("block")
+    anchors = grouped.applyInArrow(_anchors, "key long, block int, work int")
+    shared = anchors.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _shared, "key long, block int, frequent boolean").groupBy("block")
     segments = shared.cogroup(grouped).applyInArrow(
-        _segments, "key long, doc_id long, block int, row int, start long, end long, segment binary")
-    ranges = segments.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _segments, "key long, doc_id long, block int, row int, start long, end long, check long, segment binary")
+    ranges = segments.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(
         _search, "block int, row int, start long, end long")
     left = ranges.groupBy("block").cogroup(grouped).applyInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -8,10 +8,6 @@ blocks reuse that exchange.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,24 +24,3 @@ def document_blocks(docs: DataFrame) -> DataFrame:
     # Rows without an id are told apart by their text, so that they do not share one block.
     spread = F.xxhash64("doc_id", F.when(F.col("doc_id") == NO_ID, F.col("text")))
     return rows.withColumn("block", F.pmod(spread, F.lit(1 + total // BLOCK_BYTES)).cast("int"))
-
-
-def shared_keys(keys: DataFrame) -> DataFrame:
-    """Of distinct (key, block) rows, those whose key another block has as well."""
-    schema = pa.schema([("key", pa.int64()), ("block", pa.int32())])
-
-    def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_block, told = None, None, True
-        for batch in rows:
-            key, block = batch.column("key").to_numpy(), batch.column("block").to_numpy()
-            if not len(key):
-                continue
-            equal = np.concatenate(([key[0] == last_key], key[1:] == key[:-1]))
-            shared = equal.copy()
-            shared[:-1] |= equal[1:]
-            if equal[0] and not told:  # the row before, in an earlier batch, waited for this one
-                yield pa.record_batch([pa.array([last_key], pa.int64()), pa.array([last_block], pa.int32())], schema=schema)
-            last_key, last_block, told = key[-1], block[-1], bool(shared[-1])
-            yield pa.record_batch([pa.array(key[shared]), pa.array(block[shared])], schema=schema)
-
-    return keys.repartition("key").sortWithinPartitions("key", "block").mapInArrow(compare, "key long, block int")

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from sentiloom.llm import jaccard_join, repeated_bytes
@@ -109,6 +110,38 @@ def test_removed_bytes_equal_a_search_of_all_strings(spark, docs, monkeypatch, s
     assert without_repeated_bytes(docs.limit(0)).count() == 0
 
 
+def test_frequent_lines_and_long_runs_go(spark):
+    """Made-up texts: one line among different neighbours in thousands of texts, and long text that repeats itself."""
+    rng = random.Random(5)
+    line = "This line stands in every text, whatever comes before or after."
+    rows = [(i, f"{rng.getrandbits(160):x} {line} {rng.getrandbits(160):x}") for i in range(16_000)]
+    rows += [(20_000 + i, f"{i}{'-' * (30_000 + i)}{i}") for i in range(3)] + [(30_000 + i, f"{i} " + "ab, " * (900 + i)) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r["doc_id"]: [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))] for r in without_repeated_bytes(docs).collect()}
+    assert found == covered(rows)
+
+
+def test_frequent_anchors_are_told_to_all_their_blocks(monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "FREQUENT", 5)
+    rows = [(1, 0, 1), (2, 0, 1), (2, 1, 1), (3, 0, 6), *((4, b, 1) for b in range(9)), (5, 0, 3), (5, 1, 3), (6, 2, 1)]
+    key, block, work = (list(column) for column in zip(*rows, strict=True))
+    table = pa.table({"key": pa.array(key, pa.int64()), "block": pa.array(block, pa.int32()), "work": pa.array(work, pa.int32())})
+    expected = [(k, b, k > 2) for k, b, _ in rows if k not in (1, 6)]
+    for size in (1, 2, 3, 7, 100):
+        out = pa.Table.from_batches(repeated_bytes._shared(iter(table.to_batches(max_chunksize=size))))
+        told = list(zip(*(out.column(c).to_pylist() for c in ("key", "block", "frequent")), strict=True))
+        assert told == expected
+
+
+def test_one_string_in_very_many_blocks(monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "SEARCH_BYTES", 100)
+    n = 50
+    columns = [[-7] * n, list(range(n)), list(range(n)), [0] * n, [3] * n, [60] * n, [9] * n, [None] * n]
+    table = pa.table([pa.array(c, f.type) for c, f in zip(columns, repeated_bytes._SEGMENT, strict=True)], schema=repeated_bytes._SEGMENT)
+    out = pa.Table.from_batches(repeated_bytes._search(iter(table.to_batches(max_chunksize=4))))
+    assert out.column("block").to_pylist() == list(range(1, n))
+
+
 def test_only_later_spans_of_sentences_go(spark):
     passage = "The first sentence has some words. The second one has more of them! Is there a third one too?"
     rows = [(1, f"Alpha beta gamma delta. {passage} Omega psi chi."), (2, f"Another start here. {passage}\nAnd another end."),
