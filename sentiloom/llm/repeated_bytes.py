@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.key_filter import key_filter
 from sentiloom.llm.text_blocks import NO_ID, document_blocks
-from sentiloom.llm.wordhash import batches, span_hashes
+from sentiloom.llm.wordhash import batches, span_hasher, span_hashes
 from sentiloom.session import materialize, read_table
 
 LENGTH = 50
@@ -74,43 +74,41 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    at = np.arange(len(data) - ANCHOR + 1)
-    least, width, want = span_hashes(data, at, at + ANCHOR).view(np.int64), 1, LENGTH - ANCHOR + 1
+    hashes = span_hasher(data)
+    least, width, want = hashes(slice(-ANCHOR), slice(ANCHOR, None)).view(np.int64), 1, LENGTH - ANCHOR + 1
     while 2 * width <= want:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     if width < want:
         least = np.minimum(least[: width - want], least[want - width :])
     sizes = np.array([len(t) for t in texts])
     offsets = np.cumsum(sizes) - sizes
-    text = np.repeat(np.arange(len(texts)), sizes)[: len(least)]
-    whole = np.arange(len(least)) + LENGTH <= (offsets + sizes)[text]
+    # The last strings of a text would run into the next one; they also keep the runs of two texts apart.
+    whole = np.arange(LENGTH, len(least) + LENGTH) <= np.repeat(offsets + sizes, sizes)[: len(least)]
     first = whole.copy()
-    first[1:] &= ~whole[:-1] | (least[1:] != least[:-1]) | (text[1:] != text[:-1])
+    first[1:] &= ~whole[:-1] | (least[1:] != least[:-1])
     last = whole.copy()
     last[:-1] &= ~whole[1:] | first[1:]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + LENGTH
-    owner = text[begins]
+    owner = np.searchsorted(offsets, begins, side="right") - 1
     return (least[begins] & ((1 << KEY_BITS) - 1), owner, begins - offsets[owner], ends - offsets[owner],
-            span_hashes(data, begins, ends).view(np.int64))
+            hashes(begins, ends).view(np.int64))
 
 
-def single_strings(texts: list[bytes], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The strings of some runs: two hashes, text, and the range that equal, overlapping strings cover together."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(t) for t in texts])
-    offsets = np.cumsum(sizes) - sizes
-    count = end - start - LENGTH + 1
-    at = np.repeat(offsets[text] + start - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    text = np.repeat(text, count)
+def single_strings(segments: list[bytes], text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The strings of some segments: two hashes, text, and the range that equal, overlapping strings cover together."""
+    data = np.frombuffer(b"".join(segments), np.uint8)
+    sizes = np.array([len(s) for s in segments])
+    count = sizes - LENGTH + 1
+    inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(sizes) - sizes, count) + inside
+    place, text = np.repeat(start, count) + inside, np.repeat(text, count)
     key = span_hashes(data, at, at + LENGTH).view(np.int64)
-    order = np.lexsort((at, key, text))
-    at, key, text = at[order], key[order], text[order]
-    apart = np.concatenate(([0], np.cumsum(np.diff(at) > LENGTH)))
-    heads = _heads(text, key, apart)
+    order = np.lexsort((place, key, text))
+    at, place, key, text = (c[order] for c in (at, place, key, text))
+    heads = _heads(text, key, np.concatenate(([0], np.cumsum(np.diff(place) > LENGTH))))
     tails = np.append(heads[1:], len(at)) - 1
-    begin, text = at[heads], text[heads]
-    check = span_hashes(~data, begin, begin + LENGTH).view(np.int64)
-    return key[heads], check, text, begin - offsets[text], at[tails] + LENGTH - offsets[text]
+    check = span_hashes(~data, at[heads], at[heads] + LENGTH).view(np.int64)
+    return key[heads], check, text[heads], place[heads], place[tails] + LENGTH
 
 
 def _ordered(group: pa.Table) -> pa.Table:
@@ -127,9 +125,12 @@ def _anchors(group: pa.Table) -> pa.Table:
     """Anchors of a block, and how much there is to search under each."""
     found = [(key, end - start, segment) for _, _, (key, _, start, end, segment) in _runs(group)]
     key, size, segment = (np.concatenate(column) for column in zip(*found, strict=True))
-    order = np.lexsort((segment, key))
-    order = order[_heads(key[order], segment[order])]
-    key, size = key[order], size[order]
+    order = np.argsort(key)
+    key, size, segment = key[order], size[order], segment[order]
+    again = np.flatnonzero(key[1:] == key[:-1])
+    again = np.union1d(again, again + 1)
+    again = again[np.lexsort((segment[again], key[again]))]
+    size[np.delete(again, _heads(key[again], segment[again]))] = 0  # equal segments count once
     heads = _heads(key)
     work = 1 + np.add.reduceat(size, heads) // 128 if len(key) else size
     # Only text that repeats itself has segments of this length.
@@ -181,8 +182,8 @@ def _segments(shared: pa.Table, group: pa.Table) -> pa.Table:
     for part, own, (key, text, start, end, segment) in _runs(group):
         alone = np.isin(key, frequent)
         if alone.any():
-            key_, check, text_, *span = single_strings(own, text[alone], start[alone], end[alone])
-            single.append((key_, check, part.start + text_, *span))
+            pieces = [own[t][a:b] for t, a, b in zip(*(c[alone].tolist() for c in (text, start, end)), strict=True)]
+            single.append(single_strings(pieces, part.start + text[alone], start[alone]))
         found.append(tuple(c[~alone] for c in (key, part.start + text, start, end, segment)))
     key, row, start, end, segment = (np.concatenate(column) for column in zip(*found, strict=True))
     order = np.lexsort((row, key))

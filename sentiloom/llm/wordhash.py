@@ -7,8 +7,9 @@ so the numpy overhead is paid once per batch and not once per text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -17,6 +18,7 @@ _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
+BATCH_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -41,11 +43,32 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+@cache
+def _batch_powers(base: int) -> np.ndarray:
+    return powers(base, BATCH_BYTES + 8)
+
+
+def _first_powers(base: int, n: int) -> np.ndarray:
+    """``powers``, kept for batches of the usual size."""
+    return _batch_powers(base)[:n] if n <= BATCH_BYTES + 8 else powers(base, n)
+
+
+def range_hasher(values: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function from starts and ends to the hashes of these ranges; slices name neighbouring ranges."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _first_powers(_BASE, len(values)), out=sums[1:])
+    unshift = _first_powers(_BASE_INVERSE, len(values) + 1)
+    return lambda start, end: mix((sums[end] - sums[start]) * unshift[start])
+
+
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each range of 64-bit values; equal ranges have equal hashes wherever they lie."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * powers(_BASE_INVERSE, len(values) + 1)[start])
+    return range_hasher(values)(start, end)
+
+
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """``range_hasher`` for byte ranges of ``data``."""
+    return range_hasher(_BYTE[data])
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -53,7 +76,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return range_hashes(_BYTE[data], start, end)
 
 
-def batches(sizes: list[int], limit: int = 1 << 20) -> Iterator[slice]:
+def batches(sizes: list[int], limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of consecutive texts that hold about ``limit`` bytes, one text at least."""
     start, held = 0, 0
     for i, size in enumerate(sizes):
