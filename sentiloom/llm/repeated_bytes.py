@@ -42,6 +42,8 @@ KEY_BITS = 48
 SEARCH_BYTES = 1 << 20
 FREQUENT = 1 << 13
 """An anchor is frequent if its blocks hold more than this many units of 128 bytes in different segments."""
+LONG = 256
+"""A longer segment makes its anchor frequent at once: only text that repeats itself has any, and all their suffixes are sorted."""
 
 # ``row`` is a text's place in its block, ordered by id and text.  A row has the bytes of a segment, or the second
 # hash of a single string (``check``), or neither if its range is known to repeat an earlier document.
@@ -133,8 +135,7 @@ def _anchors(group: pa.Table) -> pa.Table:
     size[np.delete(again, _heads(key[again], segment[again]))] = 0  # equal segments count once
     heads = _heads(key)
     work = 1 + np.add.reduceat(size, heads) // 128 if len(key) else size
-    # Only text that repeats itself has segments of this length.
-    work[np.maximum.reduceat(size, heads) > 2 * LENGTH if len(key) else []] = FREQUENT + 1
+    work[np.maximum.reduceat(size, heads) > LONG if len(key) else []] = FREQUENT + 1
     block = np.full(len(heads), group.column("block")[0].as_py(), np.int32)
     return pa.table({"key": key[heads], "block": block, "work": np.minimum(work, FREQUENT + 1).astype(np.int32)})
 
@@ -352,7 +353,7 @@ def _remove(ranges: pa.Table, group: pa.Table) -> pa.Table:
 
 def _split_copies(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows to search, and (doc_id, n_bytes) of those whose whole text a smaller id has."""
-    digest = F.sha2(F.col("text").cast("binary"), 256)
+    digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumns({
         "order": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
         "digest": F.when(F.octet_length("text") >= LENGTH, digest)})
