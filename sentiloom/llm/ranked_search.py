@@ -30,6 +30,8 @@ from sentiloom.session import materialize, read_table
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_BYTES = 1 << 22
 PIECE_BYTES = 1 << 20
+BLOCKS_AT_ONCE = 4
+"""Index rows, each larger than its block's texts, that a task holds while it writes or reads them."""
 TERMS_PER_PASS = 200_000
 """Query terms that every task holds at a time; with more, the index is read several times."""
 
@@ -114,7 +116,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     indexed = rows.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         partial(_index, totals["docs"], totals["terms"] or 0),
         ", ".join(f"`{f.name}` {'int' if f.name == 'height' else 'binary'}" for f in _INDEX))
-    return materialize(indexed.withColumn("n_docs", F.lit(totals["docs"])), "impact_index")
+    return materialize(indexed.withColumn("n_docs", F.lit(totals["docs"])), "impact_index", BLOCKS_AT_ONCE)
 
 
 def _query_terms(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sentiloom.llm import impact_treap, ranked_search
 
@@ -79,3 +81,11 @@ def test_search_over_given_documents(spark, small_dir):
 def test_nothing_to_find(spark, texts):
     index = ranked_search.build_index(spark.createDataFrame([(*t, 0) for t in texts], DOCS))
     assert ranked_search.best_documents(index, spark.createDataFrame(ITEMS, "item_id long, text string")).count() == 0
+
+
+def test_an_index_is_stored_a_few_blocks_at_a_time(spark):
+    # Tasks that hold many blocks together, of several megabytes each, run out of memory.
+    texts = spark.range(6, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a"), ranked_search.BLOCK_BYTES).alias("text"))
+    index = ranked_search.build_index(texts)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in index.inputFiles()]
+    assert [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)] == [ranked_search.BLOCKS_AT_ONCE, 2]
