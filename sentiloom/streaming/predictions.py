@@ -1,7 +1,7 @@
 """Structured Streaming over batch predictions replayed as JSON files.
 
-The source reads prediction files with a declared schema, one file per
-micro-batch.  Stateless filters (positive / negative reviews, topic routing)
+The source reads prediction files with a declared schema, as many per
+micro-batch as fit a size.  Stateless filters (positive / negative reviews, topic routing)
 serve the stream and a batch table alike.
 """
 
@@ -16,14 +16,21 @@ from sentiloom.streaming.runner import latest_version, previous_version, run_ava
 PREDICTION_SCHEMA = ("pred_id BIGINT, review_id BIGINT, model STRING, Review STRING, "
                      "prediction DOUBLE, scored_at TIMESTAMP")
 
+BATCH_BYTES = 1 << 28
+
 POSITIVE_TOPIC, NEGATIVE_TOPIC = "positiveReviews", "negativeReviews"
 
 
-def prediction_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Prediction files as a stream, ``files_per_trigger`` files per micro-batch."""
+def prediction_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Prediction files as a stream, oldest first.
+
+    A micro-batch has ``files_per_trigger`` files, or by default ``BATCH_BYTES`` of
+    them: each costs seconds however little it holds, so many small files share one.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
     return (
         spark.readStream.schema(PREDICTION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .json(source_dir)
     )

@@ -129,6 +129,14 @@ def test_hourly_counts_equal_batch(spark, small_dir, scratch):
     assert rows(got) == rows(expect)
 
 
+def test_small_prediction_files_share_a_batch(spark, small_dir, scratch):
+    preds = read_table(spark, small_dir, "review_predictions")
+    land(preds.drop("file_name"), "pred_id", f"{scratch}/src", "json", 5)
+    got = predictions.run_hourly_counts(spark, f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt")
+    assert rows(got) == rows(predictions.hourly_counts(preds).select(*got.columns))
+    assert [name for name in os.listdir(f"{scratch}/table") if name.startswith("v=")] == ["v=0"]
+
+
 def test_stream_clean_equals_batch(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "review_rows")
     land(raw, "source_file", f"{scratch}/src", "parquet", 3)
