@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sentiloom.functions import text as T
@@ -180,14 +180,32 @@ def oversample(df: DataFrame, label: str = "Sentiment", majority=POSITIVE, minor
     return out
 
 
-def oversample_with_size(df: DataFrame, label: str = "Sentiment", majority=POSITIVE, minority=NEGATIVE,
-                         copy_col: str | None = None) -> tuple[DataFrame, int]:
-    """:func:`oversample` and the number of rows it yields (from the same aggregate)."""
-    counts = df.agg(
+def oversample_weights(df: DataFrame, weight_col: str, label: str = "Sentiment", majority=POSITIVE,
+                       minority=NEGATIVE) -> tuple[DataFrame, int]:
+    """:func:`oversample` with each row once and the number of its copies in ``weight_col``; and the number of rows.
+
+    A fit that weights its rows learns the same from these as from repeated ones, and holds fewer.
+    """
+    counts = _label_counts(df, label, majority, minority)
+    ratio = counts["maj"] // counts["min"] if counts["min"] else 0
+    if ratio <= 1:
+        return df.withColumn(weight_col, F.lit(1.0)), counts["all"]
+    weight = F.when(F.col(label) == minority, F.lit(float(ratio))).otherwise(F.lit(1.0))
+    return df.filter(F.col(label).isin(majority, minority)).withColumn(weight_col, weight), counts["maj"] + counts["min"]
+
+
+def _label_counts(df: DataFrame, label: str, majority, minority) -> Row:
+    return df.agg(
         F.count_if(F.col(label) == majority).alias("maj"),
         F.count_if(F.col(label) == minority).alias("min"),
         F.count("*").alias("all"),
     ).first()
+
+
+def oversample_with_size(df: DataFrame, label: str = "Sentiment", majority=POSITIVE, minority=NEGATIVE,
+                         copy_col: str | None = None) -> tuple[DataFrame, int]:
+    """:func:`oversample` and the number of rows it yields (from the same aggregate)."""
+    counts = _label_counts(df, label, majority, minority)
     maj, mino = counts["maj"], counts["min"]
     ratio = maj // mino if mino else 0
     if mino == 0 or ratio <= 1:

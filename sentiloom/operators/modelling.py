@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from sentiloom.operators.features import NUM_FEATURES
 from sentiloom.session import materialize
 
-# Rows per task for iterative fitting: every optimiser iteration is one job,
-# so tasks are sized by rows rather than fixed in number.
-ROWS_PER_FIT_TASK = 500_000
+# Rows per task for iterative fitting, at least and at most.  Every optimiser iteration is
+# one job, and sends gradients as wide as the model to the driver, so more tasks than
+# cores are used only where their rows would be too many to keep in memory.
+ROWS_PER_FIT_TASK = 100_000, 2_000_000
 
 # The three compared feature sets, in model order.
 FEATURE_SETS = {
@@ -61,12 +62,17 @@ def class_thresholds(train: DataFrame, label: str = "Sentiment") -> list[float]
 
 
 def train_classifier(train: DataFrame, feature_cols: Sequence[str], label: str = "Sentiment",
-                     thresholds: list[float] | None = None, regularisation: float = 0.0) -> PipelineModel:
-    """Assemble features unscaled and fit a multinomial logistic regression, by default without regularisation."""
+                     thresholds: list[float] | None = None, regularisation: float = 0.0, weight: str | None = None) -> PipelineModel:
+    """Assemble features unscaled and fit a multinomial logistic regression, by default without regularisation.
+
+    A row counts as often as its ``weight`` says, or once.
+    """
     classifier = LogisticRegression(featuresCol="combinedFeatures", labelCol=label, maxIter=100,
                                     regParam=regularisation, tol=1e-6, family="multinomial")
     if thresholds is not None:
         classifier.setThresholds(thresholds)
+    if weight is not None:
+        classifier.setWeightCol(weight)
     return Pipeline(stages=[VectorAssembler(inputCols=list(feature_cols), outputCol="combinedFeatures"), classifier]).fit(train)
 
 
@@ -87,8 +93,10 @@ def variant_vectors(index: DataFrame) -> OneHotEncoderModel:
     return OneHotEncoder(inputCols=["SkuInfo_index"], outputCols=["variant"]).fit(index.select(F.col("index").alias("SkuInfo_index")))
 
 
-def fit_partitions(rows: int) -> int:
-    return max(1, -(-rows // ROWS_PER_FIT_TASK))
+def fit_partitions(rows: int, cores: int) -> int:
+    """How many tasks share the rows of a fit: one per core, unless these would have too few or too many rows."""
+    least, most = ROWS_PER_FIT_TASK
+    return max(1, min(cores, -(-rows // least)), -(-rows // most))
 
 
 def confusion_counts(scored: DataFrame, label: str, prediction: str, group: Sequence[str] = ()) -> DataFrame:

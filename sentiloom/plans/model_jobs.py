@@ -8,7 +8,7 @@ shared folder so later scoring jobs and streams can load them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -159,10 +159,14 @@ class FittedModels:
         return self.test.sparkSession.read.parquet(f"{self.folder}/metrics")
 
 
-def _balanced(train: DataFrame) -> DataFrame:
-    """Vectorised rows with the rarer label repeated; rows move to their tasks before they are repeated."""
-    _, size = features.oversample_with_size(train, "Sentiment", 2, 0)
-    return features.oversample(train.repartition(modelling.fit_partitions(size)), "Sentiment", 2, 0)
+def _balanced(train: DataFrame, feature_sets: Iterable[list[str]]) -> DataFrame:
+    """Label and features of vectorised rows, the rarer label oversampled by way of the weight ``copies``.
+
+    Texts and tokens stay behind: fits keep these rows in memory, next to their own copy.
+    """
+    rows = train.select("Sentiment", *sorted({column for columns in feature_sets for column in columns}))
+    balanced, size = features.oversample_weights(rows, "copies", "Sentiment", 2, 0)
+    return balanced.repartition(modelling.fit_partitions(size, train.sparkSession.sparkContext.defaultParallelism))
 
 
 def _fit_models(spark: SparkSession, data_dir: str, feature_sets: dict[str, list[str]] = modelling.FEATURE_SETS) -> FittedModels:
@@ -172,11 +176,11 @@ def _fit_models(spark: SparkSession, data_dir: str, feature_sets: dict[str, list
     weights = modelling.fit_term_weights(train)
     if any("variant" in columns for columns in feature_sets.values()):
         weights = PipelineModel(stages=[*weights.stages, modelling.variant_vectors(index)])
-    balanced = _balanced(weights.transform(train)).persist()
+    balanced = _balanced(weights.transform(train), feature_sets.values()).persist()
     try:
         thresholds = modelling.class_thresholds(train)
         models = modelling.train_classifiers(balanced, {
-            name: {"feature_cols": columns, "thresholds": thresholds} for name, columns in feature_sets.items()})
+            name: {"feature_cols": columns, "thresholds": thresholds, "weight": "copies"} for name, columns in feature_sets.items()})
     finally:
         balanced.unpersist()
     return FittedModels(weights, models, weights.transform(rows.filter(F.col("split") == "test")), index, base)
@@ -216,10 +220,10 @@ def _full_models(train: DataFrame, strengths: Sequence[float]) -> dict[float, Pi
     """Per strength a pipeline like the saved third model; it learns everything from ``train`` alone."""
     weights = modelling.fit_term_weights(train)
     thresholds = modelling.class_thresholds(train)
-    balanced = _balanced(weights.transform(train)).persist()
+    balanced = _balanced(weights.transform(train), [modelling.FEATURE_SETS["Model3"]]).persist()
     try:
         models = modelling.train_classifiers(balanced, {strength: {
-            "feature_cols": modelling.FEATURE_SETS["Model3"], "thresholds": thresholds, "regularisation": strength} for strength in strengths})
+            "feature_cols": modelling.FEATURE_SETS["Model3"], "thresholds": thresholds, "regularisation": strength, "weight": "copies"} for strength in strengths})
     finally:
         balanced.unpersist()
     return {strength: PipelineModel(stages=[*weights.stages, *model.stages]) for strength, model in models.items()}
@@ -280,7 +284,8 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full-feature model on training rows; one row per class of its fit."""
     rows, _, _ = _materialised_training_set(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
-    model = modelling.train_classifier(_balanced(modelling.fit_term_weights(train).transform(train)), modelling.FEATURE_SETS["Model3"])
+    columns = modelling.FEATURE_SETS["Model3"]
+    model = modelling.train_classifier(_balanced(modelling.fit_term_weights(train).transform(train), [columns]), columns, weight="copies")
     lr = model.stages[-1]
     matrix = lr.coefficientMatrix.toArray()
     intercepts = list(lr.interceptVector.toArray())

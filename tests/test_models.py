@@ -5,7 +5,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sentiloom.functions.labels import sentiment
-from sentiloom.operators import lookups, modelling
+from sentiloom.operators import features, lookups, modelling
 from sentiloom.plans import inputs, model_jobs, page_jobs
 from sentiloom.session import read_table
 from sentiloom.sources.model_registry import current_model
@@ -102,3 +102,18 @@ def test_themes_group_by_wording(spark):
     assert found == {0: 1, 1: 1, 2: 1, 3: 2, 4: 2, 6: 1}
     assert {r["theme"]: (r["reviews"], set(r["words"])) for r in themes.collect()} == {1: (4, {"late", "parcel"}), 2: (2, {"torn", "box"})}
     assert modelling.wording_themes(rows.filter("Review = ''"))[0].count() == 0
+
+
+def test_fits_weight_the_rarer_label_instead_of_repeating_it(spark):
+    train = spark.createDataFrame([(Vectors.dense([float(i % 7)]), 0 if i % 5 == 0 else 2, "text") for i in range(40)], ["features", "Sentiment", "Review"])
+    balanced = model_jobs._balanced(train, [["features"]])
+    assert balanced.columns == ["Sentiment", "features", "copies"]
+    assert {tuple(r) for r in balanced.groupBy("Sentiment", "copies").count().collect()} == {(0, 4.0, 8), (2, 1.0, 32)}
+    weighted = modelling.train_classifier(balanced, ["features"], weight="copies")
+    repeated = modelling.train_classifier(features.oversample(train), ["features"])
+    found, expected = ([r["probability"][0] for r in m.transform(train).collect()] for m in (weighted, repeated))
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
+def test_fits_have_a_task_for_each_core_within_limits():
+    assert [modelling.fit_partitions(rows, 12) for rows in (0, 90_000, 450_000, 15_000_000, 60_000_000)] == [1, 1, 5, 12, 30]
