@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiloom.llm.wordhash import IS_SPACE, batches, mix, windows, words
+from sentiloom.llm.wordhash import IS_SPACE, mix, text_parts, windows, words
 from sentiloom.session import read_table
 
 CHUNK_BYTES = 4096
@@ -105,7 +105,7 @@ def _ratios(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in rows:
         found = [(chunk, length_class(len(piece)), int.from_bytes(blake2b(piece, digest_size=8).digest(), "little", signed=True),
                   round(len(compressor.compress(piece)) / len(piece), 4))
-                 for text in batch.column("text").to_pylist() if text
+                 for _, texts in text_parts(batch.column("text").fill_null(b"")) for text in texts if text
                  for chunk, pieces in ((False, [text]), (True, chunks_of(text))) for piece in pieces]
         columns = zip(*found, strict=True) if found else [[]] * 4
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, _RATIOS.types, strict=True)], schema=_RATIOS)
@@ -141,11 +141,10 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor, limit
 def _judge(rows: Iterator[pa.RecordBatch], limits: Limits) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=3)
     for batch in rows:
-        texts = batch.column("text").to_pylist()
-        for part in batches([len(t) for t in texts]):
-            counts = text_counts(texts[part])
+        for part, texts in text_parts(batch.column("text")):
+            counts = text_counts(texts)
             failed = (counts[0] < MIN_WORDS) | (100 * counts[-1] > MAX_REPEATED_PERCENT * counts[0])
-            verdicts = [compression_verdict(t, compressor, limits) for t in texts[part]]
+            verdicts = [compression_verdict(t, compressor, limits) for t in texts]
             ratio, bad, fits = (np.array(column) for column in zip(*verdicts, strict=True))
             yield pa.record_batch([batch.column("doc_id")[part], *map(pa.array, counts), pa.array(failed),
                                    pa.array(ratio), pa.array(bad), pa.array(fits & ~failed)], schema=_SCHEMA)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sentiloom.llm.key_filter import key_filter
 from sentiloom.llm.overlap_search import linked_groups
-from sentiloom.llm.wordhash import batches, mix, shingle_sets
+from sentiloom.llm.wordhash import mix, shingle_sets, text_parts
 from sentiloom.operators.graph import connected_components
 from sentiloom.operators.skew import join_groups
 from sentiloom.session import materialize, read_table
@@ -55,9 +55,8 @@ def _sketches(words: int):
 
     def sketch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            texts = batch.column("text").to_pylist()
-            for part in batches([len(t) for t in texts]):
-                sets = shingle_sets(texts[part], words)
+            for part, texts in text_parts(batch.column("text")):
+                sets = shingle_sets(texts, words)
                 filled = np.array([len(s) > 0 for s in sets])
                 ids, bands = np.zeros(len(sets), np.int64), [None] * len(sets)
                 if filled.any():
@@ -78,8 +77,8 @@ def _search(words: int, percent: int):
     schema = pa.schema([("src", pa.int64()), ("dst", pa.int64())])
 
     def search(group: pa.Table) -> pa.Table:
-        texts, nodes = group.column("text").to_pylist(), group.column("node").to_numpy()
-        sets = [s for part in batches([len(t) for t in texts]) for s in shingle_sets(texts[part], words)]
+        nodes = group.column("node").to_numpy()
+        sets = [s for _, texts in text_parts(group.column("text")) for s in shingle_sets(texts, words)]
         first = linked_groups(sets, percent)
         linked = np.flatnonzero(first != np.arange(len(first)))
         return pa.table([nodes[linked], nodes[first[linked]]], schema=schema)

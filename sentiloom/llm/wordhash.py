@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _rng = np.random.default_rng(20_240_803)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -19,6 +21,7 @@ _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 BATCH_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -88,6 +91,16 @@ def batches(sizes: list[int], limit: int = BATCH_BYTES) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def text_parts(texts: pa.Array | pa.ChunkedArray, limit: int = PART_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
+    """Consecutive texts of about ``limit`` bytes with their place in ``texts``.
+
+    Only one part at a time is held as Python objects and hashes: a batch of rows may
+    be tens of megabytes, and hashing takes some thirty times the size of the texts.
+    """
+    for part in batches(pc.binary_length(texts).to_pylist(), limit):
+        yield part, texts[part].to_pylist()
+
+
 @dataclass
 class Words:
     """The words of a batch: byte range in ``data``, hash, and position of their text."""

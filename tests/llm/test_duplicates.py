@@ -1,10 +1,11 @@
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
-from sentiloom.llm import jaccard_join, repeated_bytes
+from sentiloom.llm import compression_rules, jaccard_join, repeated_bytes
 from sentiloom.llm.jaccard_join import jaccard_components, keep_one_per_component
 from sentiloom.llm.repeated_bytes import without_repeated_bytes
 from sentiloom.llm.sentence_spans import without_repeated_spans
@@ -171,3 +172,17 @@ def test_passages_without_three_whole_sentences_go(spark):
     left = set(out[21].split()) & set(middle.split())
     assert len(left) < 40 and set(rows[13][1].split()[:4]) <= set(out[21].split())
     assert len(out[22]) < len(rows[14][1]) - 50
+
+
+@pytest.mark.parametrize("task", [jaccard_join._sketches(5), lambda rows: compression_rules._judge(rows, {})])
+def test_large_batches_are_hashed_in_small_parts(task):
+    rng = random.Random(4)
+    texts = ["".join(prose(rng, 250)).encode() for _ in range(3000)]
+    batch = pa.record_batch({"doc_id": range(3000), "node": range(3000), "text": pa.array(texts, pa.binary())})
+    list(task(iter([batch[:10]])))  # sets up what every batch shares
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in task(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 16e6
+    finally:
+        tracemalloc.stop()
