@@ -50,16 +50,22 @@ def lowercase(c: Column | str) -> Column:
 
 
 def strip_numeric_words(c: Column | str) -> Column:
-    """Delete each maximal run of ASCII word characters that holds a digit."""
-    return F.regexp_replace(_col(c), f"[{WORD_CLASS}]*[0-9][{WORD_CLASS}]*", "")
+    """Delete each maximal run of ASCII word characters that holds a digit.
+
+    Words without one are matched too, and put back, so that none is searched again from each of its letters.
+    """
+    words = "([A-Za-z_]++(?![0-9]))|[A-Za-z_]*+[0-9]\\w*+"
+    return bind(c, lambda text: F.when(text.rlike("[0-9]"), F.regexp_replace(text, words, "$1")).otherwise(text))
 
 
 def strip_punctuation(c: Column | str) -> Column:
-    """Inner underscores, then every non-word, non-space code point, to spaces."""
-    inner_underscore = F.regexp_replace(
-        _col(c), f"(?<=[{WORD_CLASS}])_(?=[{WORD_CLASS}])", " "
-    )
-    return F.regexp_replace(inner_underscore, f"[^{WORD_CLASS}{ASCII_SPACE_CLASS}]", " ")
+    """Inner underscores, then every non-word, non-space code point, to spaces.
+
+    The underscore comes first in its pattern: looking back from every character takes
+    longer than all other rules together.
+    """
+    inner_underscore = F.regexp_replace(_col(c), "_(?<=\\w_)(?=\\w)", " ")
+    return F.regexp_replace(inner_underscore, "[^\\w\\s]", " ")
 
 
 def collapse_spaces(c: Column | str) -> Column:
@@ -147,7 +153,7 @@ def tokenize(c: Column | str) -> Column:
         from_end = F.array_position(F.transform(F.reverse(parts), lambda t: t != ""), True)
         keep = F.size(parts) - from_end + 1
         return (
-            F.when(F.size(parts) <= 1, parts)
+            F.when((F.size(parts) <= 1) | (F.element_at(parts, -1) != ""), parts)
             .when(from_end == 0, F.array().cast("array<string>"))
             .otherwise(F.slice(parts, 1, keep))
         )

@@ -125,3 +125,10 @@ def test_json_object_layout(spark):
 def test_json_string_line_ends(spark):
     values = ["\n", "ab\n", "a\r\n", " x", "tab\t"]
     assert one_col(spark, values, json_string) == [json.dumps(v) for v in values]
+
+
+def test_long_words_take_time_in_proportion_to_their_length(spark):
+    """A made-up word of a million letters: searched again from each of them, it would take hours."""
+    long = "a" * 1_000_000
+    texts = spark.createDataFrame([(f"{long} b2c_ d_",)], "text string")
+    assert texts.select(T.strip_numeric_words("text")).first()[0] == f"{long}  d_"
