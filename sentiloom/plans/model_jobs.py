@@ -9,6 +9,7 @@ shared folder so later scoring jobs and streams can load them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -214,6 +215,9 @@ def variant_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 # L2 regularisation strengths that are compared; 0 is the default.
 STRENGTHS = (0.0, 0.01, 0.1)
 FOLDS = 5
+# Fits that share the cluster.  Each runs hundreds of short jobs one after another, which leave
+# most cores idle, but also keeps its rows in memory.
+FITS_AT_ONCE = 5
 
 
 def _full_models(train: DataFrame, strengths: Sequence[float]) -> dict[float, PipelineModel]:
@@ -232,9 +236,11 @@ def _full_models(train: DataFrame, strengths: Sequence[float]) -> dict[float, Pi
 def _scored_by_others(rows: DataFrame, strengths: Sequence[float]) -> DataFrame:
     """Every row with the prediction of models, one per strength, that saw neither it nor a row of equal text."""
     fold = F.pmod(F.xxhash64("Review"), F.lit(FOLDS)).cast("int")
+    with ThreadPoolExecutor(max_workers=max(1, FITS_AT_ONCE // len(strengths))) as pool:
+        fitted = list(pool.map(lambda part: _full_models(rows.filter(fold != part), strengths), range(FOLDS)))
     scored = [model.transform(rows.filter(fold == part)).select(
         "review_id", "Review", "Sentiment", "prediction", "probability", F.lit(part).alias("fold"), F.lit(strength).alias("regularisation"))
-        for part in range(FOLDS) for strength, model in _full_models(rows.filter(fold != part), strengths).items()]
+        for part, models in enumerate(fitted) for strength, model in models.items()]
     return materialize(reduce(DataFrame.unionByName, scored), "cross_scored_reviews")
 
 

@@ -1,5 +1,7 @@
 """Saved models are found again, and the compared models see what they should."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -93,6 +95,18 @@ def test_labels_are_judged_by_models_that_never_saw_the_text(spark, small_dir, m
         assert sum(r["Review"] not in texts for texts in seen) == 1
 
 
+def test_models_of_all_parts_are_fitted_at_the_same_time(spark, small_dir, monkeypatch):
+    started, fit = Barrier(model_jobs.FOLDS), model_jobs._full_models
+
+    def fit_together(train, strengths):
+        started.wait(timeout=60)  # raises an error if the other fits wait for this one
+        return fit(train, strengths)
+
+    monkeypatch.setattr(model_jobs, "_full_models", fit_together)
+    rows, _ = model_jobs.training_set(spark, small_dir)
+    assert model_jobs._scored_by_others(rows, [0.0]).count() == rows.count()
+
+
 def test_themes_group_by_wording(spark):
     """Made-up complaints about two things, one of them more often."""
     texts = ["late parcel", "late late parcel", "parcel late today", "torn box", "box torn badly", "", "late parcel"]
