@@ -337,8 +337,14 @@ def predict_sentiment(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def score_page_reviews(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Extract, clean, normalise and score the reviews of the newest page fetches; write JSON Lines."""
-    scored = review_scorer(spark, data_dir, model_dir)(page_jobs.normalized_page_reviews(spark, data_dir))
+    """Extract, clean, normalise and score the reviews of the newest page fetches; write JSON Lines.
+
+    The reviews are prepared while the model is loaded, or trained if there is none: fits leave cores idle.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        prepared = pool.submit(page_jobs.normalized_page_reviews, spark, data_dir)
+        score = review_scorer(spark, data_dir, model_dir)
+    scored = score(prepared.result())
     path = new_output_dir(spark, "page_predictions")
     scored.select("review_id.*", "Review", "StarCount", "prediction").write.json(path)
     return spark.read.schema("page_id BIGINT, position INT, Review STRING, StarCount INT, prediction DOUBLE").json(path)

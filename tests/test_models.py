@@ -38,6 +38,20 @@ def test_new_session_scores_without_training(spark, small_dir, scratch, monkeypa
     assert rows(streamed.select("Review", "prediction")) == expected
 
 
+def test_page_reviews_are_prepared_while_the_model_is(spark, small_dir, monkeypatch):
+    started = Barrier(2)
+
+    def together(job):
+        def run(*args):
+            started.wait(timeout=60)  # raises an error if one waits for the other
+            return job(*args)
+        return run
+
+    monkeypatch.setattr(page_jobs, "normalized_page_reviews", together(page_jobs.normalized_page_reviews))
+    monkeypatch.setattr(model_jobs, "review_scorer", together(model_jobs.review_scorer))
+    assert model_jobs.score_page_reviews(spark, small_dir).count() > 0
+
+
 def test_variants_as_numbers_and_as_vectors(spark, small_dir):
     found = {r["encoding"]: r for r in model_jobs.variant_encoding_comparison(spark, small_dir).collect()}
     k = model_jobs.training_set(spark, small_dir)[1].count()
